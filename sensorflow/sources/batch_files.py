@@ -11,36 +11,49 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.json import array_elements, is_valid_json, reading_elements
 from ..functions.text import all_finite, float32_from_text, is_blank
 from ..schema import MEASUREMENTS, READING_KEYS
 
+# The columns of Spark's binary-file source.
+BINARY_FILE = T.StructType([
+    T.StructField("path", T.StringType(), False),
+    T.StructField("modificationTime", T.TimestampType(), False),
+    T.StructField("length", T.LongType(), False),
+    T.StructField("content", T.BinaryType(), True),
+])
 
-def read_batch_folder(spark: SparkSession, folder: str, glob: str = "*.json", relative_to: str | None = None
-                      ) -> DataFrame:
+
+def read_batch_folder(spark: SparkSession, folder: str, glob: str = "*.json", relative_to: str | None = None,
+                      streaming: bool = False, files_per_trigger: int = 1) -> DataFrame:
     """Read a folder of batch files as ``path, modified_at, size_bytes, body``.
 
-    Each file is one row (whole-file text).  ``path`` is the file path,
-    made relative to ``relative_to`` when given.
+    Each file is one row, empty files included.  With ``streaming=True``
+    the folder is a stream source taking ``files_per_trigger`` new files
+    per micro-batch, oldest modification time first; the query's checkpoint
+    records which files were taken.  ``path`` is made relative to
+    ``relative_to`` when given.
     """
-    df = (spark.read.format("text").option("wholetext", True).option("pathGlobFilter", glob)
-          .option("recursiveFileLookup", True).load(folder))
-    return _file_columns(df, relative_to)
+    reader = spark.readStream if streaming else spark.read
+    reader = (reader.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True))
+    if streaming:
+        reader = reader.schema(BINARY_FILE).option("maxFilesPerTrigger", files_per_trigger)
+    return file_columns(reader.load(folder), relative_to)
 
 
-def _file_columns(df: DataFrame, relative_to: str | None) -> DataFrame:
-    full = F.col("_metadata.file_path")
-    path = full
+def file_columns(df: DataFrame, relative_to: str | None = None) -> DataFrame:
+    """``path, modified_at, size_bytes, body`` from a binary-file frame."""
+    path = F.regexp_replace(F.col("path"), r"^file:(//)?", "")
     if relative_to:
         prefix = relative_to.rstrip("/") + "/"
-        path = F.regexp_replace(full, r"^file:(//)?", "")
         path = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
     return df.select(
         path.alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("_metadata.file_size").alias("size_bytes"),
-        F.col("value").alias("body"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("length").alias("size_bytes"),
+        F.col("content").cast("string").alias("body"),
     )
 
 
