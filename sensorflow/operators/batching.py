@@ -20,7 +20,6 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schema import BATCH_MAX_ROWS, BATCH_MAX_SECONDS
@@ -140,8 +139,3 @@ def assign_batches(df: DataFrame, time_col: str, order: Sequence[str] = (), keys
 
     return ordered.mapInPandas(run, schema)
 
-
-def batch_file_name(batch_id: F.Column, closed_at: F.Column) -> F.Column:
-    """``batch_<n>_<YYYYMMDD>_<HHMMSS>.json`` for a batch number and close time (UTC)."""
-    return F.concat(F.lit("batch_"), batch_id.cast("string"), F.lit("_"),
-                    F.date_format(closed_at, "yyyyMMdd_HHmmss"), F.lit(".json"))

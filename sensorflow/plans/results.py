@@ -9,7 +9,7 @@ from ..operators.clustering import silhouette
 from ..operators.models import collect_latest
 from ..operators.query import filter_ranges, recommend, select_tier
 from ..operators.scoring import predict_for_tier, version_for_tier
-from ..schema import RESULT_COLUMNS
+from ..schema import RESULT_COLUMNS, TIERS
 from ..session import read_table
 from ..sources.results import parse_result_files, scan_result_files
 
@@ -97,3 +97,112 @@ def prediction_consistency_job(spark: SparkSession, folder: str) -> DataFrame:
                        F.coalesce(F.col("prediction") != expected, F.lit(True)).alias("_miss")
                        ).groupBy("tier", "model_version").agg(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("_miss"), F.lit(1))).alias("mismatches"))
+
+
+def tier_select_job(spark: SparkSession, folder: str, tier: str = "model_1") -> DataFrame:
+    """One tier's stored rows (an unknown tier name is an error); the scan reads only that tier."""
+    return select_tier(stored_rows(spark, folder, tiers=[tier]), tier).select(*RESULT_COLUMNS)
+
+
+def union_tiers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored rows of all tiers in one scan, each with its tier."""
+    return stored_rows(spark, folder, tiers=TIERS).select(*RESULT_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables registered as views by name).  Stored lines:
+# the lines of ``.json`` result files (a final line break adds no line); a
+# file with any blank or non-object line gives none under the service's rule.
+_LINES = r"""
+files AS (
+  SELECT path, tier, regexp_extract(path, '([^/]+?)(\.[^./]*)?$', 1) AS source,
+         CASE WHEN body = '' THEN []
+              WHEN suffix(body, chr(10)) THEN string_split(left(body, length(body) - 1), chr(10))
+              ELSE string_split(body, chr(10)) END AS lines
+  FROM result_files WHERE suffix(path, '.json')
+), lines AS (
+  SELECT path, tier, source, u.line, u.n,
+         CASE WHEN json_valid(u.line) THEN json_type(u.line) = 'OBJECT' ELSE false END AS ok
+  FROM files, unnest(lines) WITH ORDINALITY AS u(line, n)
+), good AS (SELECT path FROM lines GROUP BY path HAVING bool_and(ok))
+"""
+
+_VALUES = """tier, source, json_extract_string(line, '$.ts') AS ts, json_extract_string(line, '$.device') AS device,
+  json_extract(line, '$.co')::DOUBLE AS co, json_extract(line, '$.humidity')::DOUBLE AS humidity,
+  json_extract(line, '$.light')::INTEGER AS light, json_extract(line, '$.lpg')::DOUBLE AS lpg,
+  json_extract(line, '$.motion')::INTEGER AS motion, json_extract(line, '$.smoke')::DOUBLE AS smoke,
+  json_extract(line, '$.temp')::DOUBLE AS temp, json_extract(line, '$.features.values')::DOUBLE[] AS features,
+  json_extract(line, '$.prediction')::INTEGER AS prediction"""
+
+STORED_ROWS_SQL = f"WITH {_LINES}, stored AS (SELECT path, n, {_VALUES} FROM lines WHERE ok AND path IN (SELECT path FROM good))"
+
+RESULTS_SCAN_SQL = f"""{STORED_ROWS_SQL}
+SELECT tier, source, ts, device, co, humidity, light, lpg, motion, smoke, temp, features, prediction FROM stored
+"""
+
+RESULTS_SCAN_DROP_ROW_SQL = f"""WITH {_LINES}
+SELECT {_VALUES} FROM lines WHERE ok
+"""
+
+RANGE_FILTER_SQL = f"""{STORED_ROWS_SQL}
+SELECT prediction FROM stored
+WHERE tier = 'model_1' AND coalesce(temp, 'inf'::DOUBLE) BETWEEN 19.8 AND 22.3
+  AND coalesce(humidity, 'inf'::DOUBLE) BETWEEN 50.7 AND 76.2
+"""
+
+WEATHER_RECOMMENDATIONS_SQL = f"""{STORED_ROWS_SQL}
+SELECT device, humidity, temp FROM stored
+WHERE coalesce(temp, 'inf'::DOUBLE) BETWEEN 20 AND 25 AND coalesce(humidity, 'inf'::DOUBLE) <= 60
+"""
+
+RESULTS_BY_FILE_SQL = f"""{STORED_ROWS_SQL}
+SELECT source, ts, device, co, humidity, lpg, smoke, temp, light, motion, prediction FROM stored
+WHERE tier = 'model_3'
+"""
+
+CLUSTER_SIZES_BY_TIER_SQL = f"""{STORED_ROWS_SQL}
+SELECT tier, prediction, count(*) AS rows, avg(temp) AS mean_temp, avg(humidity) AS mean_humidity
+FROM stored GROUP BY tier, prediction
+"""
+
+DEVICE_CLUSTERS_SQL = f"""{STORED_ROWS_SQL}
+SELECT tier, device, prediction, count(*) AS rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY tier, device) AS share
+FROM stored GROUP BY tier, device, prediction
+"""
+
+SILHOUETTE_SQL = f"""{STORED_ROWS_SQL}, pts AS (
+  SELECT tier, prediction AS c, features AS x, row_number() OVER () AS id FROM stored
+), pairs AS (
+  SELECT a.id, a.tier, a.c AS own, b.c AS other,
+         sum(list_sum(list_transform(list_zip(a.x, b.x), lambda p: (p[1] - p[2]) ^ 2))) AS dsum, count(*) AS n
+  FROM pts a JOIN pts b ON a.tier = b.tier GROUP BY a.id, a.tier, a.c, b.c
+), per_row AS (
+  SELECT id, tier,
+         max(CASE WHEN own = other THEN n END) AS n_own,
+         max(CASE WHEN own = other THEN dsum END) AS a_sum,
+         min(CASE WHEN own <> other THEN dsum / n END) AS b,
+         count(*) AS k
+  FROM pairs GROUP BY id, tier
+), scored AS (
+  SELECT tier, k, CASE WHEN n_own = 1 THEN 0.0
+                       WHEN a_sum = 0 AND b = 0 THEN 0.0
+                       ELSE (b - a_sum / (n_own - 1)) / greatest(a_sum / (n_own - 1), b) END AS s
+  FROM per_row
+)
+SELECT tier, count(*) AS rows, CASE WHEN max(k) > 1 THEN avg(s) END AS silhouette FROM scored GROUP BY tier
+"""
+
+PREDICTION_CONSISTENCY_SQL = f"""{STORED_ROWS_SQL}, latest AS (
+  SELECT tier, version, centers FROM model_versions
+  WHERE centers IS NOT NULL AND len(centers) > 0
+  QUALIFY row_number() OVER (PARTITION BY tier ORDER BY version DESC) = 1
+), scored AS (
+  SELECT s.tier, l.version, s.prediction,
+         list_transform(l.centers, lambda c: list_sum(list_transform(list_zip(c, s.features),
+                                                                       lambda p: (p[1] - p[2]) ^ 2))) AS d
+  FROM stored s JOIN latest l USING (tier)
+)
+SELECT tier, version AS model_version, count(*) AS rows,
+       count(*) FILTER (WHERE prediction IS NULL OR prediction <> list_position(d, list_min(d)) - 1) AS mismatches
+FROM scored GROUP BY tier, version
+"""

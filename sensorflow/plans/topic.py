@@ -43,3 +43,9 @@ def topic_to_batch_files_job(spark: SparkSession, folder: str) -> DataFrame:
     return topic_batches(spark, folder).select("partition", "offset", "batch_id", "batch_rows")
 
 
+
+
+def count_or_time_batches_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All decodable messages cut into batches, with each batch's size and close time."""
+    return topic_batches(spark, folder).select("partition", "offset", "timestamp", "batch_id", "batch_rows",
+                                               "closed_at")

@@ -112,3 +112,41 @@ def quarantine(files: DataFrame) -> DataFrame:
     """Broken or half-written batch files with the reason: ``path, size_bytes, reason``."""
     return (files.select("path", "size_bytes", quarantine_reason(F.col("body")).alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+def utc_text(ts: Column, fmt: str) -> Column:
+    """A timestamp's UTC wall-clock text, whatever the session time zone."""
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), fmt)
+
+
+def batch_bodies(batched: DataFrame, order: tuple[str, ...], keys: tuple[str, ...] = ()) -> DataFrame:
+    """One row per batch: ``file`` (``batch_<n>_<YYYYMMDD>_<HHMMSS>.json``) and ``body``.
+
+    ``batched`` holds the nine reading keys plus ``batch_id`` and
+    ``closed_at`` (see ``assign_batches``); ``order`` gives the readings'
+    order inside a batch.  A batch holds at most the batch row limit, so
+    gathering one batch's readings into its body is bounded.
+    """
+    obj = F.to_json(F.struct(*[F.col(k) for k in READING_KEYS]), {"ignoreNullFields": "false"})
+    name = F.concat(F.lit("batch_"), F.col("batch_id").cast("string"), F.lit("_"),
+                    utc_text(F.col("closed_at"), "yyyyMMdd_HHmmss"), F.lit(".json"))
+    grouped = batched.groupBy(*keys, "batch_id", "closed_at").agg(
+        F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in order], obj.alias("_json")))).alias("_items"))
+    body = F.concat(F.lit("["), F.array_join(F.transform("_items", lambda x: x["_json"]), ", "), F.lit("]"))
+    return grouped.select(*keys, "batch_id", name.alias("file"), body.alias("body"))
+
+
+def write_batch_files(bodies: DataFrame, out: str) -> None:
+    """Write each batch body as its own file under ``<out>/file=<batch file name>/``.
+
+    Batches are keyed by name, so writing the same batches again replaces
+    them (dynamic partition overwrite) instead of adding copies.
+    """
+    (bodies.select("file", "body").repartition("file").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("file").text(out))
+
+
+def read_written_batches(spark: SparkSession, out: str) -> DataFrame:
+    """Batch files written by ``write_batch_files``: ``path`` (the batch file name) and ``body``."""
+    return (spark.read.option("wholetext", True).text(out)
+            .select(F.col("file").alias("path"), F.col("value").alias("body")))
