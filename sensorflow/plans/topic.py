@@ -49,3 +49,67 @@ def count_or_time_batches_job(spark: SparkSession, folder: str) -> DataFrame:
     """All decodable messages cut into batches, with each batch's size and close time."""
     return topic_batches(spark, folder).select("partition", "offset", "timestamp", "batch_id", "batch_rows",
                                                "closed_at")
+
+
+# Reference SQL (DuckDB, tables registered as views by name).  Batching is a
+# recursive walk over the ordered messages, one message per step.
+_DECODED = """
+texts AS (
+  SELECT partition, "offset", timestamp, value, try(decode(value)) AS txt FROM topic_messages
+), decoded AS (
+  SELECT partition, "offset", timestamp, txt FROM texts
+  WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+)"""
+
+TOPIC_DECODE_SQL = f"""WITH {_DECODED}
+SELECT partition, "offset" AS offset,
+  json_extract_string(txt, '$.ts') AS ts, json_extract_string(txt, '$.device') AS device,
+  json_extract_string(txt, '$.co') AS co, json_extract_string(txt, '$.humidity') AS humidity,
+  json_extract_string(txt, '$.light') AS light, json_extract_string(txt, '$.lpg') AS lpg,
+  json_extract_string(txt, '$.motion') AS motion, json_extract_string(txt, '$.smoke') AS smoke,
+  json_extract_string(txt, '$.temp') AS temp
+FROM decoded
+"""
+
+MESSAGE_QUARANTINE_SQL = """
+SELECT partition, "offset" AS offset, timestamp, reason FROM (
+  SELECT partition, "offset", timestamp,
+    CASE WHEN value IS NULL OR octet_length(value) = 0 THEN 'empty'
+         WHEN try(decode(value)) IS NULL THEN 'not_utf8'
+         WHEN NOT json_valid(decode(value)) THEN 'not_json'
+         WHEN json_type(decode(value)) <> 'OBJECT' THEN 'not_object' END AS reason
+  FROM topic_messages
+) WHERE reason IS NOT NULL
+"""
+
+
+def _batched_sql(key: str) -> str:
+    return f"""WITH RECURSIVE {_DECODED}, seq AS (
+  SELECT {key} AS k, partition, "offset", epoch_us(timestamp) AS t,
+         row_number() OVER (PARTITION BY {key} ORDER BY timestamp, partition, "offset") AS rn
+  FROM decoded
+), walk AS (
+  SELECT k, rn, partition, "offset", t, 1 AS batch_id, 1 AS cnt, t AS clock, false AS closed
+  FROM seq WHERE rn = 1
+  UNION ALL
+  SELECT s.k, s.rn, s.partition, s."offset", s.t,
+         CASE WHEN w.closed THEN w.batch_id + 1 ELSE w.batch_id END,
+         CASE WHEN w.closed THEN 1 ELSE w.cnt + 1 END,
+         CASE WHEN w.closed THEN w.t ELSE w.clock END,
+         (CASE WHEN w.closed THEN 1 ELSE w.cnt + 1 END) >= 1000
+           OR s.t - (CASE WHEN w.closed THEN w.t ELSE w.clock END) >= 300000000
+  FROM walk w JOIN seq s ON s.k IS NOT DISTINCT FROM w.k AND s.rn = w.rn + 1
+)"""
+
+
+TOPIC_TO_BATCH_FILES_SQL = f"""{_batched_sql("0")}
+SELECT partition, "offset" AS offset, batch_id::BIGINT AS batch_id,
+       (count(*) OVER (PARTITION BY batch_id))::INTEGER AS batch_rows
+FROM walk
+"""
+
+COUNT_OR_TIME_BATCHES_BY_DEVICE_SQL = f"""{_batched_sql("json_extract_string(txt, '$.device')")}
+SELECT partition, "offset" AS offset, k AS device, batch_id::BIGINT AS batch_id,
+       (count(*) OVER (PARTITION BY k, batch_id))::INTEGER AS batch_rows
+FROM walk
+"""
