@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from ..functions.vectors import euclidean_distance
 
 
-def has_centers(centers: Column = F.col("centers")) -> Column:
+def has_centers(centers: Column | None = None) -> Column:
     """True when a save still holds at least one centre."""
+    centers = F.col("centers") if centers is None else centers
     return centers.isNotNull() & (F.size(centers) > 0)
 
 
@@ -27,10 +28,10 @@ def latest_models(models: DataFrame) -> DataFrame:
     """
     usable = models.where(has_centers())
     w = Window.partitionBy("tier").orderBy(F.col("version").desc())
+    head = [c for c in ("tier", "model_id", "version", "saved_at") if c in models.columns]
+    rest = [c for c in models.columns if c not in (*head, "centers")]
     return (usable.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .select("tier", "model_id", "version", "saved_at", F.size("centers").cast("int").alias("n_centers"),
-                    "centers", *[c for c in models.columns
-                                 if c not in ("tier", "model_id", "version", "saved_at", "centers")]))
+            .select(*head, F.size("centers").cast("int").alias("n_centers"), "centers", *rest))
 
 
 def collect_latest(models: DataFrame, max_tiers: int = 1000) -> list[dict]:
