@@ -27,19 +27,22 @@ BINARY_FILE = T.StructType([
 
 
 def read_batch_folder(spark: SparkSession, folder: str, glob: str = "*.json", relative_to: str | None = None,
-                      streaming: bool = False, files_per_trigger: int = 1) -> DataFrame:
+                      streaming: bool = False, files_per_trigger: int | None = 1) -> DataFrame:
     """Read a folder of batch files as ``path, modified_at, size_bytes, body``.
 
     Each file is one row, empty files included.  With ``streaming=True``
     the folder is a stream source taking ``files_per_trigger`` new files
-    per micro-batch, oldest modification time first; the query's checkpoint
+    per micro-batch (all new files when None), oldest modification time
+    first; the query's checkpoint
     records which files were taken.  ``path`` is made relative to
     ``relative_to`` when given.
     """
     reader = spark.readStream if streaming else spark.read
     reader = (reader.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True))
     if streaming:
-        reader = reader.schema(BINARY_FILE).option("maxFilesPerTrigger", files_per_trigger)
+        reader = reader.schema(BINARY_FILE)
+        if files_per_trigger is not None:
+            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return file_columns(reader.load(folder), relative_to)
 
 

@@ -40,12 +40,13 @@ class LiveScoring:
 
 
 def start_scoring(spark: SparkSession, folder: str, models: Callable[[SparkSession], DataFrame], out: str,
-                  checkpoint: str, relative_to: str | None = None, files_per_trigger: int = 1,
+                  checkpoint: str, relative_to: str | None = None, files_per_trigger: int | None = None,
                   available_now: bool = True) -> StreamingQuery:
     """Start the one scoring query for all tiers over a folder of batch files.
 
     ``models`` returns the model log (``tier, version, centers``) when
-    called with the session; it is called once per micro-batch.
+    called with the session; it is called once per micro-batch.  By
+    default a trigger takes every file that has arrived since the last.
     """
     writer = (stream_batch_files(spark, folder, files_per_trigger, relative_to).writeStream
               .foreachBatch(LiveScoring(models, out)).option("checkpointLocation", checkpoint))

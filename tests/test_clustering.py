@@ -89,3 +89,13 @@ def test_fit_per_row_runs_one_fit_per_point_set(spark):
     out = fit_per_row(df, "path", "points").collect()
     assert {r["path"] for r in out} == {"f1"}
     assert sorted(r["n_rows"] for r in out) == [2, 2, 2]
+
+
+def test_silhouette_from_model_sums_equals_the_grouped_form(spark):
+    df, _ = planted(spark)
+    model = fit_kmeans(df.select("features"))
+    scored = df.withColumn("prediction", model.predict(F.col("features")))
+    from sensorflow.operators.clustering import silhouette_from_stats
+
+    want = silhouette(scored).collect()[0]["silhouette"]
+    assert silhouette_from_stats(scored, model.extra["stats"]) == pytest.approx(want, rel=1e-9)
