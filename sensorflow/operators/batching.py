@@ -1,25 +1,42 @@
-"""Count-or-time batching: cut an ordered sequence into batches.
+"""Count-or-time batching: cut ordered sequences into batches, in parallel.
 
 A batch closes when it holds ``max_rows`` rows, or on the first row whose
 time is ``max_seconds`` or more after the batch clock started; that row
 belongs to the closing batch and the next clock starts at its time.  The
-first clock starts at the first row; the last open batch closes at the end.
-Batches are numbered from 1 per key.
+first clock starts at the key's first row; the last open batch closes at the
+end.  Batches are numbered from 1 per key.
 
 Each boundary depends on the one before, so this is a scan, not a window.
-Rows are hash-partitioned by key and sorted; each task walks its keys in
-one streaming pass, jumping from boundary to boundary with a binary search
-on the times (a loop per batch, not per row) and holding back at most one
-open batch (``max_rows`` rows) until its size is known.
+It still runs in parallel, and a key holding a large share of the rows is
+split over many tasks:
+
+1. Rows are range-partitioned on ``(keys, time, order)`` and sorted, so each
+   partition holds a contiguous stretch of the global order and a hot key
+   spreads over many partitions.
+2. Each task summarises the key segment its partition starts with.  A batch
+   entering a partition is fully described by its row count (below
+   ``max_rows``) and its clock, and it closes within the first ``max_rows``
+   rows or not at all.  So the summary is: the times of the first
+   ``max_rows`` rows and, for a fresh batch starting at each of those rows,
+   how many batches close before the segment ends and which batch is left
+   open (pointer doubling: O(n log n) vectorised work).  The key segment a
+   partition ends with starts inside it, so its outcome is computed outright.
+3. The driver chains the summaries in partition order: a few array look-ups
+   per partition, no rows.  Summaries are binary and at most a few
+   ``max_rows``-long arrays per partition.
+4. Each task labels its rows from the entering state it is handed.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schema import BATCH_MAX_ROWS, BATCH_MAX_SECONDS
@@ -31,7 +48,8 @@ def batch_bounds(t: np.ndarray, max_rows: int, max_us: int, count: int = 0, cloc
 
     ``count`` and ``clock`` describe the batch already open before
     ``start``.  Returns the positions of the rows that close a batch, and
-    the open batch's count and clock after the last row.
+    the open batch's count and clock after the last row.  One binary
+    search per batch.
     """
     closes = []
     i, n = start, len(t)
@@ -52,90 +70,218 @@ def batch_bounds(t: np.ndarray, max_rows: int, max_us: int, count: int = 0, cloc
     return closes, count, clock
 
 
+def fresh_starts(t: np.ndarray, max_rows: int, max_us: int, upto: int) -> dict[str, np.ndarray]:
+    """Outcome at the segment's end of a fresh batch starting at rows 1..upto.
+
+    A fresh batch starting at row ``q`` has the clock ``t[q-1]``, the time
+    of the row that closed the batch before it.  Entry ``q-1`` of each
+    returned array describes it: ``closes`` (batches closed before the
+    end), ``open_rows`` and ``open_clock`` (the batch left open).
+    """
+    n = len(t)
+    q = np.arange(1, n + 1)
+    nxt = np.minimum(q + max_rows - 1, np.searchsorted(t, t[q - 1] + max_us, side="left"))
+    closes_here = nxt < n
+    jump = np.concatenate([[0], np.where(closes_here, nxt + 1, q)])   # 1-based; a node without a close is final
+    count = np.concatenate([[0], closes_here.astype(np.int64)])
+    for _ in range(int(np.ceil(np.log2(n + 1))) + 1):
+        count = count + count[jump]
+        jump = jump[jump]
+    final = jump[1:upto + 1]
+    return {"closes": count[1:upto + 1], "open_rows": np.where(final >= n, 0, n - final),
+            "open_clock": t[final - 1]}
+
+
+def enter(seg: dict, rows: int, clock: int, max_rows: int, max_us: int) -> tuple[int, int, int, int | None]:
+    """Run a summarised segment from an entering batch of ``rows`` rows and ``clock``.
+
+    Returns ``(closes, open_rows, open_clock, first_close)``;
+    ``first_close`` is the segment row closing the entering batch, or None
+    when it stays open to the end.
+    """
+    head, n = seg["head"], int(seg["rows"])
+    e = min(max_rows - rows - 1, int(np.searchsorted(head, clock + max_us, side="left")))
+    if e >= n:
+        return 0, rows + n, clock, None
+    if e + 1 >= n:
+        return 1, 0, int(head[e]), e
+    return 1 + int(seg["closes"][e]), int(seg["open_rows"][e]), int(seg["open_clock"][e]), e
+
+
+def _segments(keys: list[str]) -> list[tuple[int, int]]:
+    n = len(keys)
+    k = np.asarray(keys, dtype=object)
+    starts = [0] + (np.flatnonzero(k[1:] != k[:-1]) + 1).tolist()
+    return list(zip(starts, starts[1:] + [n]))
+
+
+def summarise_partition(t: np.ndarray, keys: list[str], max_rows: int, max_us: int) -> bytes:
+    """The binary summary of one partition (see the module notes)."""
+    segs = _segments(keys)
+    a, b = segs[0]
+    ts = t[a:b]
+    upto = min(b - a, max_rows)
+    fresh = fresh_starts(ts, max_rows, max_us, upto)
+    parts = {"head": ts[:upto], "first_rows": np.array([b - a]), "first_last": np.array([ts[-1]]),
+             "closes": fresh["closes"], "open_rows": fresh["open_rows"], "open_clock": fresh["open_clock"],
+             "segments": np.array([len(segs)])}
+    if len(segs) > 1:
+        a2, b2 = segs[-1]
+        closes, open_rows, open_clock = batch_bounds(t[a2:b2], max_rows, max_us)
+        parts["last_outcome"] = np.array([len(closes), open_rows, open_clock, t[b2 - 1]], dtype=np.int64)
+    buf = io.BytesIO()
+    np.savez_compressed(buf, **parts)
+    return buf.getvalue()
+
+
+def chain_partitions(summaries: list[tuple[int, str, str, bytes]], max_rows: int, max_us: int) -> dict:
+    """Hand every partition the state its first key segment starts in.
+
+    ``summaries`` holds ``(partition, first key, last key, summary)``.
+    Returns per partition ``first_rows``, ``first_clock``, ``first_ids``
+    (the entering batch and the batches its key closed before) and, for
+    batches that cross a partition edge, their final size and close time
+    (``first_total``/``first_closed_at`` for the partition's first batch,
+    ``last_total``/``last_closed_at`` for its last).
+    """
+    states: dict[int, dict] = {}
+    prev_key, carry, open_b = None, None, None
+
+    def flush(batch, total, closed_at):
+        for part, side in batch["members"]:
+            states[part][f"{side}_total"] = int(total)
+            states[part][f"{side}_closed_at"] = int(closed_at)
+
+    for part, first_key, last_key, blob in sorted(summaries, key=lambda s: s[0]):
+        with np.load(io.BytesIO(blob)) as z:
+            seg = {"head": z["head"], "rows": int(z["first_rows"][0]), "last": int(z["first_last"][0]),
+                   "closes": z["closes"], "open_rows": z["open_rows"], "open_clock": z["open_clock"]}
+            last_outcome = z["last_outcome"] if "last_outcome" in z.files else None
+        st = states.setdefault(part, {})
+        if carry is not None and first_key == prev_key:
+            rows, clock, ids = carry
+        else:
+            if open_b is not None:
+                flush(open_b, open_b["rows"], open_b["last"])
+                open_b = None
+            rows, clock, ids = 0, int(seg["head"][0]), 0
+        st.update(first_rows=rows, first_clock=clock, first_ids=ids)
+        only = last_outcome is None
+        closes, o_rows, o_clock, e = enter(seg, rows, clock, max_rows, max_us)
+        if e is not None:
+            if open_b is not None:
+                open_b["members"].append((part, "first"))
+                flush(open_b, rows + e + 1, seg["head"][e])
+                open_b = None
+            if o_rows > 0 and only:
+                open_b = {"rows": o_rows, "last": seg["last"], "members": [(part, "last")]}
+        elif open_b is not None:
+            open_b["members"].append((part, "first"))
+            open_b["rows"] += seg["rows"]
+            open_b["last"] = seg["last"]
+            if only:
+                open_b["members"].append((part, "last"))
+            else:
+                flush(open_b, open_b["rows"], open_b["last"])
+                open_b = None
+        elif only:
+            open_b = {"rows": seg["rows"], "last": seg["last"], "members": [(part, "first"), (part, "last")]}
+        carry, prev_key = (o_rows, o_clock, ids + closes), first_key
+        if not only:
+            n_closes, o_rows, o_clock, last_t = (int(v) for v in last_outcome)
+            carry, prev_key = (o_rows, o_clock, n_closes), last_key
+            if o_rows > 0:
+                open_b = {"rows": o_rows, "last": last_t, "members": [(part, "last")]}
+    if open_b is not None:
+        flush(open_b, open_b["rows"], open_b["last"])
+    return states
+
+
+def label_partition(t: np.ndarray, keys: list[str], state: dict, max_rows: int, max_us: int):
+    """Batch number, size and close time (µs) of every row of one partition."""
+    n = len(t)
+    batch_id = np.zeros(n, dtype=np.int64)
+    size = np.zeros(n, dtype=np.int64)
+    closed = np.zeros(n, dtype=np.int64)
+    segs = _segments(keys)
+    for s_idx, (a, b) in enumerate(segs):
+        if s_idx == 0:
+            rows, clock, ids = state["first_rows"], state["first_clock"], state["first_ids"]
+        else:
+            rows, clock, ids = 0, None, 0
+        closes, _, _ = batch_bounds(t[a:b], max_rows, max_us, rows, clock)
+        edges = [a] + [a + e + 1 for e in closes]
+        if edges[-1] < b:
+            edges.append(b)
+        open_tail = not closes or a + closes[-1] < b - 1
+        for j, (lo, hi) in enumerate(zip(edges[:-1], edges[1:])):
+            batch_id[lo:hi] = ids + 1 + j
+            size[lo:hi] = hi - lo
+            closed[lo:hi] = t[hi - 1]
+            if s_idx == 0 and j == 0 and "first_total" in state:
+                size[lo:hi] = state["first_total"]
+                closed[lo:hi] = state["first_closed_at"]
+            if s_idx == len(segs) - 1 and hi == b and open_tail and "last_total" in state:
+                size[lo:hi] = state["last_total"]
+                closed[lo:hi] = state["last_closed_at"]
+    return batch_id, size, closed
+
+
 def assign_batches(df: DataFrame, time_col: str, order: Sequence[str] = (), keys: Sequence[str] = (),
-                   max_rows: int = BATCH_MAX_ROWS, max_seconds: float = BATCH_MAX_SECONDS) -> DataFrame:
+                   max_rows: int = BATCH_MAX_ROWS, max_seconds: float = BATCH_MAX_SECONDS,
+                   partitions: int | None = None) -> DataFrame:
     """Add ``batch_id`` (from 1 per key), ``batch_rows`` and ``closed_at`` to every row.
 
-    Rows are ordered by ``time_col`` then ``order`` within each key.
-    ``closed_at`` is the time of the batch's last row.
+    Rows are ordered by ``time_col`` then ``order`` within each key; the
+    order must identify rows uniquely, so that both passes see the same
+    sequence.  ``closed_at`` is the time of the batch's last row.
     """
-    keys = list(keys)
-    sort_cols = [*keys, time_col, *order]
-    parts = df.repartition(*keys) if keys else df.repartition(1)
-    ordered = parts.sortWithinPartitions(*sort_cols)
+    keys, order = list(keys), list(order)
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col(c).asc_nulls_first() for c in (*keys, time_col, *order)]
+    key_text = F.to_json(F.struct(*[F.col(k) for k in keys])) if keys else F.lit("")
+    ranged = (df.repartitionByRange(n_parts, *sort).sortWithinPartitions(*sort)
+              .withColumns({"_part": F.spark_partition_id(), "_key": key_text,
+                            "_t": F.unix_micros(F.col(time_col))})
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    max_us = int(round(max_seconds * 1_000_000))
+
+    def whole(batches):
+        frames = [pdf for pdf in batches if len(pdf)]
+        return pd.concat(frames, ignore_index=True) if frames else None
+
+    def summarise(batches):
+        pdf = whole(batches)
+        if pdf is not None:
+            keys_ = pdf["_key"].tolist()
+            blob = summarise_partition(pdf["_t"].to_numpy(dtype=np.int64), keys_, max_rows, max_us)
+            yield pd.DataFrame({"_part": [int(pdf["_part"].iloc[0])], "first_key": [keys_[0]],
+                                "last_key": [keys_[-1]], "summary": [blob]})
+
+    rows = ranged.select("_part", "_key", "_t").mapInPandas(
+        summarise, "_part int, first_key string, last_key string, summary binary").collect()
+    states = chain_partitions([(r["_part"], r["first_key"], r["last_key"], bytes(r["summary"])) for r in rows],
+                              max_rows, max_us)
+
     schema = T.StructType(list(df.schema.fields) + [
         T.StructField("batch_id", T.LongType(), False),
         T.StructField("batch_rows", T.IntegerType(), False),
         T.StructField("closed_at", T.TimestampType(), False),
     ])
-    max_us = int(round(max_seconds * 1_000_000))
     cols = list(df.columns)
 
-    def run(batches):
-        # ``held`` are the rows of the batch still open at the end of the last
-        # Arrow batch; ``state`` is their key, the number of batches that key
-        # has closed and the clock of its open batch.
-        held = None
-        state = {"key": object(), "closed": 0, "clock": None}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if held is not None:
-                pdf = pd.concat([held, pdf], ignore_index=True)
-            out, held = label(pdf, state, final=False)
-            if out is not None:
-                yield out
-        if held is not None:
-            out, _ = label(held, state, final=True)
-            if out is not None:
-                yield out
-
-    def label(pdf, state, final):
-        n = len(pdf)
-        t = pdf[time_col].values.astype("datetime64[us]").astype("int64")
-        if keys:
-            kv = pdf[keys].astype(object).where(pdf[keys].notna(), None)
-            tuples = list(kv.itertuples(index=False, name=None))
-            starts = [0] + [i for i in range(1, n) if tuples[i] != tuples[i - 1]]
-        else:
-            tuples = [()] * n
-            starts = [0]
-        bounds = starts + [n]
-        batch_id = np.zeros(n, dtype="int64")
-        batch_seq = np.zeros(n, dtype="int64")
-        last_row = np.zeros(n, dtype="int64")
-        keep = n
-        seen = 0
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            if tuples[a] != state["key"]:
-                state.update(key=tuples[a], closed=0, clock=None)
-            closes, _, clock = batch_bounds(t[a:b], max_rows, max_us, 0, state["clock"])
-            ends = [a + e for e in closes]
-            tail = (ends[-1] + 1) if ends else a
-            if tail < b:
-                if b == n and not final:
-                    keep = tail
-                else:
-                    ends.append(b - 1)
-            if ends:
-                idx = np.arange(a, min(b, keep))
-                ends_arr = np.asarray(ends, dtype="int64")
-                pos = np.searchsorted(ends_arr, idx, side="left")
-                batch_id[idx] = state["closed"] + 1 + pos
-                batch_seq[idx] = seen + pos
-                last_row[idx] = ends_arr[pos]
-            seen += len(ends)
-            state["closed"] += len(ends)
-            state["clock"] = clock
-        held = pdf.iloc[keep:].reset_index(drop=True) if keep < n else None
-        if keep == 0:
-            return None, held
-        head = pdf.iloc[:keep].copy()
-        seq = batch_seq[:keep]
-        head["batch_id"] = batch_id[:keep]
-        head["batch_rows"] = np.bincount(seq)[seq].astype("int32")
-        head["closed_at"] = pdf[time_col].values[last_row[:keep]]
-        return head[cols + ["batch_id", "batch_rows", "closed_at"]], held
-
-    return ordered.mapInPandas(run, schema)
+    def label(batches):
+        pdf = whole(batches)
+        if pdf is None:
+            return
+        state = states[int(pdf["_part"].iloc[0])]
+        ids, sizes, closed = label_partition(pdf["_t"].to_numpy(dtype=np.int64), pdf["_key"].tolist(), state,
+                                             max_rows, max_us)
+        out = pdf[cols].copy()
+        out["batch_id"] = ids
+        out["batch_rows"] = sizes.astype("int32")
+        out["closed_at"] = pd.to_datetime(closed, unit="us", utc=True)
+        yield out
 
+    return ranged.mapInPandas(label, schema)

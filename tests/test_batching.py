@@ -61,3 +61,23 @@ def test_random_sequences_per_key_match_the_loop_across_arrow_batches(spark):
         assert [got[r[0]] for r in mine] == want
     ordered = sorted(rows, key=lambda r: (r[2], r[0]))
     assert [whole[r[0]] for r in ordered] == loop([r[2] for r in ordered], 7, 120)
+
+
+def test_batches_spanning_many_small_partitions_match_the_loop(spark):
+    rnd = random.Random(5)
+    rows, t = [], T0
+    for i in range(300):
+        t = t + dt.timedelta(seconds=rnd.choice([0, 1, 2, 30]))
+        rows.append((i, "hot" if rnd.random() < 0.8 else "cold", t))
+    df = spark.createDataFrame(rows, "n long, k string, ts timestamp")
+    got = {r["n"]: (r["batch_id"], r["batch_rows"], r["closed_at"]) for r in
+           assign_batches(df, "ts", order=("n",), keys=("k",), max_rows=50, max_seconds=600,
+                          partitions=100).collect()}
+    for key in ("hot", "cold"):
+        mine = sorted((r for r in rows if r[1] == key), key=lambda r: (r[2], r[0]))
+        want = loop([r[2] for r in mine], 50, 600)
+        assert [got[r[0]][:2] for r in mine] == want
+        ends = {}
+        for r in mine:
+            ends[got[r[0]][0]] = r[2]
+        assert all(got[r[0]][2] == ends[got[r[0]][0]] for r in mine)
