@@ -115,8 +115,13 @@ def _segments(keys: list[str]) -> list[tuple[int, int]]:
     return list(zip(starts, starts[1:] + [n]))
 
 
-def summarise_partition(t: np.ndarray, keys: list[str], max_rows: int, max_us: int) -> bytes:
-    """The binary summary of one partition (see the module notes)."""
+def summarise_partition(t: np.ndarray, keys: list[str], max_rows: int, max_us: int,
+                        start: dict | None = None) -> bytes:
+    """The binary summary of one partition (see the module notes).
+
+    ``start`` may give, per key, the clock and closed-batch count the key
+    had before these rows; it applies to keys that start in this partition.
+    """
     segs = _segments(keys)
     a, b = segs[0]
     ts = t[a:b]
@@ -127,30 +132,36 @@ def summarise_partition(t: np.ndarray, keys: list[str], max_rows: int, max_us: i
              "segments": np.array([len(segs)])}
     if len(segs) > 1:
         a2, b2 = segs[-1]
-        closes, open_rows, open_clock = batch_bounds(t[a2:b2], max_rows, max_us)
+        before = (start or {}).get(keys[a2])
+        closes, open_rows, open_clock = batch_bounds(t[a2:b2], max_rows, max_us, 0,
+                                                     int(before[0]) if before else None)
         parts["last_outcome"] = np.array([len(closes), open_rows, open_clock, t[b2 - 1]], dtype=np.int64)
     buf = io.BytesIO()
     np.savez_compressed(buf, **parts)
     return buf.getvalue()
 
 
-def chain_partitions(summaries: list[tuple[int, str, str, bytes]], max_rows: int, max_us: int) -> dict:
+def chain_partitions(summaries: list[tuple[int, str, str, bytes]], max_rows: int, max_us: int,
+                     start: dict | None = None) -> dict:
     """Hand every partition the state its first key segment starts in.
 
     ``summaries`` holds ``(partition, first key, last key, summary)``.
     Returns per partition ``first_rows``, ``first_clock``, ``first_ids``
     (the entering batch and the batches its key closed before) and, for
     batches that cross a partition edge, their final size and close time
-    (``first_total``/``first_closed_at`` for the partition's first batch,
-    ``last_total``/``last_closed_at`` for its last).
+    (``first_total``/``first_closed_at``/``first_closed`` for the
+    partition's first batch, ``last_...`` for its last).  ``start`` may give
+    a key's clock and closed-batch count from before these rows.
     """
     states: dict[int, dict] = {}
     prev_key, carry, open_b = None, None, None
+    start = start or {}
 
-    def flush(batch, total, closed_at):
+    def flush(batch, total, closed_at, by_rule=False):
         for part, side in batch["members"]:
             states[part][f"{side}_total"] = int(total)
             states[part][f"{side}_closed_at"] = int(closed_at)
+            states[part][f"{side}_closed"] = by_rule
 
     for part, first_key, last_key, blob in sorted(summaries, key=lambda s: s[0]):
         with np.load(io.BytesIO(blob)) as z:
@@ -164,14 +175,15 @@ def chain_partitions(summaries: list[tuple[int, str, str, bytes]], max_rows: int
             if open_b is not None:
                 flush(open_b, open_b["rows"], open_b["last"])
                 open_b = None
-            rows, clock, ids = 0, int(seg["head"][0]), 0
+            before = start.get(first_key)
+            rows, clock, ids = (0, int(before[0]), int(before[1])) if before else (0, int(seg["head"][0]), 0)
         st.update(first_rows=rows, first_clock=clock, first_ids=ids)
         only = last_outcome is None
         closes, o_rows, o_clock, e = enter(seg, rows, clock, max_rows, max_us)
         if e is not None:
             if open_b is not None:
                 open_b["members"].append((part, "first"))
-                flush(open_b, rows + e + 1, seg["head"][e])
+                flush(open_b, rows + e + 1, seg["head"][e], True)
                 open_b = None
             if o_rows > 0 and only:
                 open_b = {"rows": o_rows, "last": seg["last"], "members": [(part, "last")]}
@@ -189,6 +201,7 @@ def chain_partitions(summaries: list[tuple[int, str, str, bytes]], max_rows: int
         carry, prev_key = (o_rows, o_clock, ids + closes), first_key
         if not only:
             n_closes, o_rows, o_clock, last_t = (int(v) for v in last_outcome)
+            n_closes += int(start[last_key][1]) if last_key in start else 0
             carry, prev_key = (o_rows, o_clock, n_closes), last_key
             if o_rows > 0:
                 open_b = {"rows": o_rows, "last": last_t, "members": [(part, "last")]}
@@ -197,18 +210,21 @@ def chain_partitions(summaries: list[tuple[int, str, str, bytes]], max_rows: int
     return states
 
 
-def label_partition(t: np.ndarray, keys: list[str], state: dict, max_rows: int, max_us: int):
-    """Batch number, size and close time (µs) of every row of one partition."""
+def label_partition(t: np.ndarray, keys: list[str], state: dict, max_rows: int, max_us: int,
+                    start: dict | None = None):
+    """Batch number, size, close time (µs) and closed-by-rule flag of every row of one partition."""
     n = len(t)
     batch_id = np.zeros(n, dtype=np.int64)
     size = np.zeros(n, dtype=np.int64)
     closed = np.zeros(n, dtype=np.int64)
+    by_rule = np.zeros(n, dtype=bool)
     segs = _segments(keys)
     for s_idx, (a, b) in enumerate(segs):
         if s_idx == 0:
             rows, clock, ids = state["first_rows"], state["first_clock"], state["first_ids"]
         else:
-            rows, clock, ids = 0, None, 0
+            before = (start or {}).get(keys[a])
+            rows, clock, ids = (0, int(before[0]), int(before[1])) if before else (0, None, 0)
         closes, _, _ = batch_bounds(t[a:b], max_rows, max_us, rows, clock)
         edges = [a] + [a + e + 1 for e in closes]
         if edges[-1] < b:
@@ -218,31 +234,47 @@ def label_partition(t: np.ndarray, keys: list[str], state: dict, max_rows: int,
             batch_id[lo:hi] = ids + 1 + j
             size[lo:hi] = hi - lo
             closed[lo:hi] = t[hi - 1]
+            by_rule[lo:hi] = not (open_tail and hi == b)
             if s_idx == 0 and j == 0 and "first_total" in state:
                 size[lo:hi] = state["first_total"]
                 closed[lo:hi] = state["first_closed_at"]
+                by_rule[lo:hi] = state["first_closed"]
             if s_idx == len(segs) - 1 and hi == b and open_tail and "last_total" in state:
                 size[lo:hi] = state["last_total"]
                 closed[lo:hi] = state["last_closed_at"]
-    return batch_id, size, closed
+                by_rule[lo:hi] = state["last_closed"]
+    return batch_id, size, closed, by_rule
+
+
+def key_text(keys: Sequence[str]) -> F.Column:
+    """The text that identifies a key's rows in batching states."""
+    return F.to_json(F.struct(*[F.col(k) for k in keys])) if keys else F.lit("")
 
 
 def assign_batches(df: DataFrame, time_col: str, order: Sequence[str] = (), keys: Sequence[str] = (),
                    max_rows: int = BATCH_MAX_ROWS, max_seconds: float = BATCH_MAX_SECONDS,
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None, start: dict | None = None,
+                   with_closed: bool = False) -> DataFrame:
     """Add ``batch_id`` (from 1 per key), ``batch_rows`` and ``closed_at`` to every row.
 
     Rows are ordered by ``time_col`` then ``order`` within each key; the
     order must identify rows uniquely, so that both passes see the same
     sequence.  ``closed_at`` is the time of the batch's last row.
+
+    To continue an earlier run, ``start`` maps a key (``key_text`` of its
+    values) to ``(clock, closed batches)`` in microseconds and count, and
+    the rows of that key's still-open batch are included in ``df``.  With
+    ``with_closed`` a ``closed`` column tells batches closed by the count
+    or time rule from those merely ended by the end of the rows.
     """
     keys, order = list(keys), list(order)
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(c).asc_nulls_first() for c in (*keys, time_col, *order)]
-    key_text = F.to_json(F.struct(*[F.col(k) for k in keys])) if keys else F.lit("")
+    key_col = key_text(keys)
+    start = start or {}
     ranged = (df.repartitionByRange(n_parts, *sort).sortWithinPartitions(*sort)
-              .withColumns({"_part": F.spark_partition_id(), "_key": key_text,
+              .withColumns({"_part": F.spark_partition_id(), "_key": key_col,
                             "_t": F.unix_micros(F.col(time_col))})
               .persist(StorageLevel.MEMORY_AND_DISK))
     max_us = int(round(max_seconds * 1_000_000))
@@ -255,20 +287,20 @@ def assign_batches(df: DataFrame, time_col: str, order: Sequence[str] = (), keys
         pdf = whole(batches)
         if pdf is not None:
             keys_ = pdf["_key"].tolist()
-            blob = summarise_partition(pdf["_t"].to_numpy(dtype=np.int64), keys_, max_rows, max_us)
+            blob = summarise_partition(pdf["_t"].to_numpy(dtype=np.int64), keys_, max_rows, max_us, start)
             yield pd.DataFrame({"_part": [int(pdf["_part"].iloc[0])], "first_key": [keys_[0]],
                                 "last_key": [keys_[-1]], "summary": [blob]})
 
     rows = ranged.select("_part", "_key", "_t").mapInPandas(
         summarise, "_part int, first_key string, last_key string, summary binary").collect()
     states = chain_partitions([(r["_part"], r["first_key"], r["last_key"], bytes(r["summary"])) for r in rows],
-                              max_rows, max_us)
+                              max_rows, max_us, start)
 
     schema = T.StructType(list(df.schema.fields) + [
         T.StructField("batch_id", T.LongType(), False),
         T.StructField("batch_rows", T.IntegerType(), False),
         T.StructField("closed_at", T.TimestampType(), False),
-    ])
+    ] + ([T.StructField("closed", T.BooleanType(), False)] if with_closed else []))
     cols = list(df.columns)
 
     def label(batches):
@@ -276,12 +308,14 @@ def assign_batches(df: DataFrame, time_col: str, order: Sequence[str] = (), keys
         if pdf is None:
             return
         state = states[int(pdf["_part"].iloc[0])]
-        ids, sizes, closed = label_partition(pdf["_t"].to_numpy(dtype=np.int64), pdf["_key"].tolist(), state,
-                                             max_rows, max_us)
+        ids, sizes, closed, by_rule = label_partition(pdf["_t"].to_numpy(dtype=np.int64), pdf["_key"].tolist(),
+                                                      state, max_rows, max_us, start)
         out = pdf[cols].copy()
         out["batch_id"] = ids
         out["batch_rows"] = sizes.astype("int32")
         out["closed_at"] = pd.to_datetime(closed, unit="us", utc=True)
+        if with_closed:
+            out["closed"] = by_rule
         yield out
 
     return ranged.mapInPandas(label, schema)

@@ -119,3 +119,47 @@ def test_live_scoring_uses_each_tiers_latest_model_and_resumes(spark, tmp_path):
                  for r in read_scores(spark, out).collect())
     assert got == [("batch_1.json", 0, "model_1", 2, 0), ("batch_1.json", 1, "model_1", 2, 0),
                    ("batch_2.json", 0, "model_1", 2, 1)]
+
+
+def test_topic_consumer_matches_the_whole_topic_batched_at_once(spark, tmp_path):
+    import datetime as dt
+
+    from sensorflow.operators.batching import assign_batches
+    from sensorflow.sources.topic import decode_messages
+    from sensorflow.streaming.topic import TOPIC_FRAME, start_consumer
+
+    t0 = dt.datetime(2025, 3, 3)
+    frames = []
+    for i in range(120):
+        # Made-up messages for the test, with one broken value.
+        value = b"ping" if i == 7 else json.dumps(reading(0.003, 50 + i % 7, 20)).encode()
+        frames.append((None, value, "telemetry-raw", i % 3, i // 3, t0 + dt.timedelta(seconds=40 * i), 0))
+    root = str(tmp_path)
+    src = os.path.join(root, "topic")
+    df = spark.createDataFrame(frames, TOPIC_FRAME)
+    for j in range(3):
+        part = os.path.join(src, f"chunk={j}")
+        df.where(f"offset >= {j * 13} AND offset < {(j + 1) * 13 + (100 if j == 2 else 0)}").coalesce(1) \
+            .write.parquet(part)
+        for name in os.listdir(part):
+            os.utime(os.path.join(part, name), (BASE + j, BASE + j))
+    stream = spark.readStream.schema(TOPIC_FRAME).option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", True).parquet(src)
+    out, ck = os.path.join(root, "out"), os.path.join(root, "ck")
+    query, consumer = start_consumer(stream, out, ck, max_rows=10, max_seconds=300)
+    query.awaitTermination()
+    query, consumer = start_consumer(spark.readStream.schema(TOPIC_FRAME).option("maxFilesPerTrigger", 1)
+                                     .option("recursiveFileLookup", True).parquet(src), out, ck,
+                                     max_rows=10, max_seconds=300)
+    query.awaitTermination()
+    consumer.close_open(spark)
+    got = sorted(tuple(r) for r in consumer.assignments(spark).select("partition", "offset", "batch_id",
+                                                                       "batch_rows").collect())
+    whole = assign_batches(decode_messages(df, keep=("partition", "offset", "timestamp")), "timestamp",
+                           order=("partition", "offset"), max_rows=10, max_seconds=300)
+    want = sorted(tuple(r) for r in whole.select("partition", "offset", "batch_id", "batch_rows").collect())
+    assert got == want and len(got) == 119
+    assert [(r["partition"], r["offset"], r["reason"]) for r in consumer.set_aside(spark).collect()] == [
+        (1, 2, "not_json")]
+    files = spark.read.option("wholetext", True).text(os.path.join(out, "batches"))
+    assert files.count() == len({r[2] for r in want})
