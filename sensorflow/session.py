@@ -50,6 +50,11 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def has_shared_dir(spark: SparkSession) -> bool:
+    """True when the session names a shared checkpoint folder."""
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared folder, unique to this run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
