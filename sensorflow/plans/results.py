@@ -10,7 +10,7 @@ from ..operators.models import collect_latest
 from ..operators.query import filter_ranges, recommend, select_tier
 from ..operators.scoring import predict_for_tier, version_for_tier
 from ..schema import RESULT_COLUMNS, TIERS
-from ..session import read_table
+from ..session import read_table, spread_small
 from ..sources.results import parse_result_files, scan_result_files
 
 # The standing range question over tier model_1.
@@ -23,7 +23,7 @@ RESULT_ROW = ["ts", "device", "co", "humidity", "lpg", "smoke", "temp", "light",
 
 
 def result_files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "result_files")
+    return spread_small(read_table(spark, folder, "result_files"))
 
 
 def stored_rows(spark: SparkSession, folder: str, on_corrupt: str = "drop_file", tiers=None) -> DataFrame:

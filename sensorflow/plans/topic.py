@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from ..operators.batching import assign_batches
-from ..session import read_table
+from ..session import read_table, spread_small
 from ..sources.topic import decode_messages, quarantine_messages
 
 
 def topic(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "topic_messages")
+    return spread_small(read_table(spark, folder, "topic_messages"))
 
 
 def topic_decode_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,6 +65,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread an input that has fewer partitions than the session has cores.
+
+    A small table stored as one row group scans as a single task; parsing it
+    then runs on one core.  Such inputs are spread round-robin once.  Large
+    inputs already have more splits than cores and pass through unchanged,
+    so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Hint a broadcast only when the side is proven small by counting it.
 
