@@ -6,11 +6,11 @@ A request is ``method``, ``route`` and a JSON ``body``.  Routes are
 with Spark's variant type (``try_parse_json``), so malformed text never
 fails a job.
 
-Answering many logged requests at once: the valid requests are gathered
-as parameters (the log is small) and turned into one predicate each; the
-stored rows are scanned once per chunk of requests and every row emits the
-ids of the requests it matches, which are then counted.  No join pairs
-every row with every request.
+Answering many logged requests at once: the valid requests' parameters
+stream to the driver and become one predicate each; the stored rows are
+scanned once per chunk of requests and every row emits the ids of the
+requests it matches, which are then counted.  No join pairs every row with
+every request, and any number of requests is answered.
 """
 
 from __future__ import annotations
@@ -120,48 +120,52 @@ def weather_bounds(requests: DataFrame) -> DataFrame:
                         for k in WEATHER_KEYS])
 
 
-def _collect_bounded(df: DataFrame, max_rows: int) -> list:
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"more than {max_rows} requests to answer in one job")
-    return rows
+def _matches(rows: DataFrame, predicates, keys: Sequence[str], per_pass: int) -> DataFrame:
+    """Count, per request and ``keys``, the rows each request's predicate accepts.
 
-
-def _matches(rows: DataFrame, predicates: list[tuple[int, Column]], keys: Sequence[str],
-             per_pass: int) -> DataFrame:
-    """Count, per request and ``keys``, the rows each request's predicate accepts."""
+    ``predicates`` yields ``(request_id, Column)``; they are taken
+    ``per_pass`` at a time, each group answered by one pass over ``rows``.
+    """
     schema = T.StructType([T.StructField("request_id", T.LongType())] +
                           [rows.schema[k] for k in keys] + [T.StructField("matches", T.LongType(), False)])
-    if not predicates:
-        return rows.sparkSession.createDataFrame([], schema)
-    parts = []
-    for i in range(0, len(predicates), per_pass):
-        chunk = predicates[i:i + per_pass]
+    out, chunk = None, []
+
+    def answer(chunk):
         ids = F.array(*[F.when(p, F.lit(rid).cast("long")) for rid, p in chunk])
         hit = rows.select(*keys, F.explode(F.filter(ids, lambda x: x.isNotNull())).alias("request_id"))
-        parts.append(hit.groupBy("request_id", *keys).agg(F.count(F.lit(1)).alias("matches")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def answer_filters(requests: DataFrame, rows: DataFrame, max_requests: int = 100_000,
-                   per_pass: int = REQUESTS_PER_PASS) -> DataFrame:
-    """Per answerable filter request and stored cluster: the count of matching rows."""
-    preds = []
-    for r in _collect_bounded(filter_criteria(requests), max_requests):
-        ranges = {c["name"]: {"min": c["min"], "max": c["max"]} for c in r["criteria"]}
-        pred = (F.col("tier") == F.lit(r["tier"])) & range_predicate(ranges, RANGE_COLUMNS, unknown="infinite")
-        preds.append((r["request_id"], pred))
-    return _matches(rows, preds, ["prediction"], per_pass)
-
-
-def answer_weather(requests: DataFrame, rows: DataFrame, max_requests: int = 100_000,
-                   per_pass: int = REQUESTS_PER_PASS) -> DataFrame:
+        return hit.groupBy("request_id", *keys).agg(F.count(F.lit(1)).alias("matches"))
+
+    for item in predicates:
+        chunk.append(item)
+        if len(chunk) == per_pass:
+            part = answer(chunk)
+            out = part if out is None else out.unionByName(part)
+            chunk = []
+    if chunk:
+        part = answer(chunk)
+        out = part if out is None else out.unionByName(part)
+    return out if out is not None else rows.sparkSession.createDataFrame([], schema)
+
+
+def answer_filters(requests: DataFrame, rows: DataFrame, per_pass: int = REQUESTS_PER_PASS) -> DataFrame:
+    """Per answerable filter request and stored cluster: the count of matching rows.
+
+    Request parameters stream to the driver a partition at a time; they
+    become one predicate each.
+    """
+    def predicates():
+        for r in filter_criteria(requests).toLocalIterator():
+            ranges = {c["name"]: {"min": c["min"], "max": c["max"]} for c in r["criteria"]}
+            yield r["request_id"], (F.col("tier") == F.lit(r["tier"])) & range_predicate(
+                ranges, RANGE_COLUMNS, unknown="infinite")
+
+    return _matches(rows, predicates(), ["prediction"], per_pass)
+
+
+def answer_weather(requests: DataFrame, rows: DataFrame, per_pass: int = REQUESTS_PER_PASS) -> DataFrame:
     """Per answerable weather request and device: the count of stored rows in bounds."""
-    preds = [(r["request_id"], weather_predicate(*[r[k] for k in WEATHER_KEYS]))
-             for r in _collect_bounded(weather_bounds(requests), max_requests)]
+    preds = ((r["request_id"], weather_predicate(*[r[k] for k in WEATHER_KEYS]))
+             for r in weather_bounds(requests).toLocalIterator())
     return _matches(rows, preds, ["device"], per_pass)
 
 
