@@ -32,9 +32,14 @@ def dense_values(vector: Column) -> Column:
     ).otherwise(vector["values"])
 
 
+def item(features: Column, i: int) -> Column:
+    """The i-th (0-based) value of a vector, null when the vector is shorter."""
+    return F.try_element_at(features, F.lit(i + 1))
+
+
 def squared_distance_to(features: Column, center: Sequence[float]) -> Column:
     """Squared Euclidean distance from each row's features to one fixed centre."""
-    terms = [(features.getItem(i) - F.lit(float(v))) * (features.getItem(i) - F.lit(float(v)))
+    terms = [(item(features, i) - F.lit(float(v))) * (item(features, i) - F.lit(float(v)))
              for i, v in enumerate(center)]
     out = terms[0]
     for t in terms[1:]:
