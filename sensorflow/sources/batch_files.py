@@ -143,9 +143,13 @@ def write_batch_files(bodies: DataFrame, out: str) -> None:
     """Write each batch body as its own file under ``<out>/file=<batch file name>/``.
 
     Batches are keyed by name, so writing the same batches again replaces
-    them (dynamic partition overwrite) instead of adding copies.
+    them (dynamic partition overwrite) instead of adding copies.  The
+    writing is spread over ``spark.sql.shuffle.partitions`` tasks by name,
+    each batch in one task; a fixed count keeps adaptive execution from
+    merging all writers into one task when the bodies are small.
     """
-    (bodies.select("file", "body").repartition("file").write.mode("overwrite")
+    n = int(bodies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (bodies.select("file", "body").repartition(n, "file").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("file").text(out))
 
 
