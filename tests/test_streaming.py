@@ -78,7 +78,7 @@ def test_training_routes_refits_and_survives_a_replay(spark, tmp_path):
     assert [ledger[f"batch_{i}.json"]["running_total"] for i in range(2, 7)] == [9, 17, 20, 26, 35]
     assert ledger["batch_2.json"]["silhouette"] > 0.5
     models = spark.read.parquet(os.path.join(state, "models")).collect()
-    assert sorted((m["tier"], m["version"]) for m in models) == [("model_1", 1), ("model_2", 1)]
+    assert sorted((m["tier"], m["version"]) for m in models) == [("model_1", 2), ("model_2", 3)]
     scored = spark.read.json(os.path.join(state, "results"))
     assert {r["tier"]: r["count"] for r in scored.groupBy("tier").count().collect()} == {"model_1": 9, "model_2": 8}
     before = sorted(tuple(r) for r in read_ledger(spark, state).drop("epoch").collect())
