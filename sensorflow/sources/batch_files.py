@@ -136,12 +136,18 @@ def batch_bodies(batched: DataFrame, order: tuple[str, ...], keys: tuple[str, ..
     grouped = batched.groupBy(*keys, "batch_id", "closed_at").agg(
         F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in order], obj.alias("_json")))).alias("_items"))
     body = F.concat(F.lit("["), F.array_join(F.transform("_items", lambda x: x["_json"]), ", "), F.lit("]"))
-    return grouped.select(*keys, "batch_id", name.alias("file"), body.alias("body"))
+    out = grouped.select(*keys, "batch_id", name.alias("file"), body.alias("body"))
+    if keys:
+        # Batches are numbered per key: a folder per key keeps names apart.
+        out = out.withColumn("key", F.substring(F.sha1(F.to_json(F.struct(*[F.col(k) for k in keys]))), 1, 16))
+    return out
 
 
 def write_batch_files(bodies: DataFrame, out: str) -> None:
     """Write each batch body as its own file under ``<out>/file=<batch file name>/``.
 
+    Per-key batches (see ``batch_bodies``) go under ``<out>/key=<key digest>/``.
+
     Batches are keyed by name, so writing the same batches again replaces
     them (dynamic partition overwrite) instead of adding copies.  The
     writing is spread over ``spark.sql.shuffle.partitions`` tasks by name,
@@ -149,11 +155,13 @@ def write_batch_files(bodies: DataFrame, out: str) -> None:
     merging all writers into one task when the bodies are small.
     """
     n = int(bodies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (bodies.select("file", "body").repartition(n, "file").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("file").text(out))
+    cols = ["key", "file"] if "key" in bodies.columns else ["file"]
+    (bodies.select(*cols, "body").repartition(n, *cols).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).text(out))
 
 
 def read_written_batches(spark: SparkSession, out: str) -> DataFrame:
     """Batch files written by ``write_batch_files``: ``path`` (the batch file name) and ``body``."""
-    return (spark.read.option("wholetext", True).text(out)
-            .select(F.col("file").alias("path"), F.col("value").alias("body")))
+    df = spark.read.option("wholetext", True).text(out)
+    path = F.concat_ws("/", F.col("key"), F.col("file")) if "key" in df.columns else F.col("file")
+    return df.select(path.alias("path"), F.col("value").alias("body"))

@@ -81,3 +81,21 @@ def test_batches_spanning_many_small_partitions_match_the_loop(spark):
         for r in mine:
             ends[got[r[0]][0]] = r[2]
         assert all(got[r[0]][2] == ends[got[r[0]][0]] for r in mine)
+
+
+def test_per_key_batch_files_do_not_collide(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from sensorflow.sources.batch_files import batch_bodies, read_written_batches, write_batch_files
+
+    # Made-up readings for the test: two devices whose batch numbers and close times coincide.
+    rows = [(i, dev, T0 + dt.timedelta(seconds=i // 2)) for i, dev in enumerate(["a", "b"] * 4)]
+    df = spark.createDataFrame(rows, "n long, device string, ts timestamp").select(
+        "n", "device", "ts", *[F.lit(None).cast("string").alias(k)
+                              for k in ("co", "humidity", "light", "lpg", "motion", "smoke", "temp")],
+        F.col("ts").cast("string").alias("ts_text"))
+    batched = assign_batches(df, "ts", order=("n",), keys=("device",), max_rows=2, max_seconds=60)
+    out = str(tmp_path / "batches")
+    write_batch_files(batch_bodies(batched, order=("ts", "n"), keys=("device",)), out)
+    files = read_written_batches(spark, out).collect()
+    assert len(files) == 4 and len({f["path"] for f in files}) == 4
