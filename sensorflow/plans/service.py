@@ -14,7 +14,7 @@ def requests_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def request_validation_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every logged request with its kind, tier and the service's verdict."""
+    """Every logged request with its kind, tier and the service's answer status."""
     return classify(requests_log(spark, folder))
 
 
