@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..schema import RAW_READING, READING_KEYS
+from ..schema import RAW_READING
 
 CORRUPT = "_corrupt_record"
 _CORRUPT_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
@@ -48,12 +48,6 @@ def is_object_parse(parsed: Column, text: Column) -> Column:
     )
 
 
-def is_json_object_text(text: Column) -> Column:
-    """True when the text is one JSON object (white space around it allowed)."""
-    plain = F.from_json(text, _ONLY_CORRUPT, _CORRUPT_OPTIONS)
-    return F.coalesce(text.rlike(_STARTS_AS_OBJECT) & plain.isNotNull() & plain[CORRUPT].isNull(), F.lit(False))
-
-
 def is_valid_json(text: Column) -> Column:
     """True when the text parses as one JSON value."""
     return F.try_parse_json(text).isNotNull()
@@ -85,8 +79,3 @@ def reading_elements(body: Column) -> Column:
         ),
     )
     return F.when(body.rlike(_ENDS_AS_ARRAY), F.coalesce(fast, slow))
-
-
-def reading_fields(reading: Column) -> list[Column]:
-    """The nine reading keys of a parsed reading struct, as named columns."""
-    return [reading[k].alias(k) for k in READING_KEYS]
