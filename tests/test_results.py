@@ -19,6 +19,7 @@ def line(temp=20.0, humidity=60.0, prediction=0, device="d1", **extra):
 
 
 def files(spark, tier="model_1"):
+    # Made-up result files for the test: good, cut-off, blank-line, empty and non-object lines.
     good = line(20.0) + "\n" + line(21.0, prediction=1) + "\n"
     broken = line(20.0) + "\n" + '{"ts": "1.7E9", "dev' + "\n"
     blank = line(20.0) + "\n\n" + line(22.0) + "\n"

@@ -51,6 +51,7 @@ def bodies(spark, items):
 
 
 def test_quarantine_names_the_first_problem(spark):
+    # Made-up batch bodies for the test, most of them deliberately broken.
     items = ["", "   ", "[]", '[{"co": "1"}', "ping", '{"co": "1"}', "5", '[1, {"co": "1"}]', "[null]",
              '  [ {"co": "1"} ]  ', '[{"co": "1"}] tail']
     got = {r["path"]: r["reason"] for r in quarantine(bodies(spark, items)).collect()}

@@ -45,6 +45,7 @@ def test_stream_equals_static_read_and_resumes(spark, tmp_path):
     write_batch(root, "batch_2.json", batch_body(group(1, 2) + [7]), 2)
     src, out, ck = os.path.join(root, "batches"), os.path.join(root, "rows"), os.path.join(root, "ck")
     start_reading_stream(spark, src, out, ck, relative_to=root).awaitTermination()
+    # A made-up, deliberately cut-off batch file.
     write_batch(root, "batch_3.json", '[{"co": "1"', 3)
     write_batch(root, "batch_4.json", batch_body(group(2, 4)), 4)
     start_reading_stream(spark, src, out, ck, relative_to=root).awaitTermination()
@@ -56,6 +57,7 @@ def test_stream_equals_static_read_and_resumes(spark, tmp_path):
 
 
 def training_files(root):
+    # Made-up batch files for the test, starting with an empty one.
     write_batch(root, "batch_1.json", "", 1)
     write_batch(root, "batch_2.json", batch_body(group(0, 3) + group(1, 3) + group(2, 3)), 2)
     write_batch(root, "batch_3.json", batch_body(group(0, 4) + group(1, 4)), 3)
