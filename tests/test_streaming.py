@@ -139,21 +139,29 @@ def test_topic_consumer_matches_the_whole_topic_batched_at_once(spark, tmp_path)
     root = str(tmp_path)
     src = os.path.join(root, "topic")
     df = spark.createDataFrame(frames, TOPIC_FRAME)
-    for j in range(3):
+
+    def add_chunk(j):
         part = os.path.join(src, f"chunk={j}")
         df.where(f"offset >= {j * 13} AND offset < {(j + 1) * 13 + (100 if j == 2 else 0)}").coalesce(1) \
             .write.parquet(part)
         for name in os.listdir(part):
             os.utime(os.path.join(part, name), (BASE + j, BASE + j))
-    stream = spark.readStream.schema(TOPIC_FRAME).option("maxFilesPerTrigger", 1) \
-        .option("recursiveFileLookup", True).parquet(src)
-    out, ck = os.path.join(root, "out"), os.path.join(root, "ck")
-    query, consumer = start_consumer(stream, out, ck, max_rows=10, max_seconds=300)
-    query.awaitTermination()
-    query, consumer = start_consumer(spark.readStream.schema(TOPIC_FRAME).option("maxFilesPerTrigger", 1)
-                                     .option("recursiveFileLookup", True).parquet(src), out, ck,
-                                     max_rows=10, max_seconds=300)
-    query.awaitTermination()
+
+    def consume():
+        stream = spark.readStream.schema(TOPIC_FRAME).option("maxFilesPerTrigger", 1) \
+            .option("recursiveFileLookup", True).parquet(src)
+        query, consumer = start_consumer(stream, os.path.join(root, "out"), os.path.join(root, "ck"),
+                                         max_rows=10, max_seconds=300)
+        query.awaitTermination()
+        return consumer
+
+    # Stop after two chunks, resume when the third has arrived, then resume again with nothing new.
+    add_chunk(0)
+    add_chunk(1)
+    consume()
+    add_chunk(2)
+    consume()
+    consumer = consume()
     consumer.close_open(spark)
     got = sorted(tuple(r) for r in consumer.assignments(spark).select("partition", "offset", "batch_id",
                                                                        "batch_rows").collect())
@@ -163,5 +171,5 @@ def test_topic_consumer_matches_the_whole_topic_batched_at_once(spark, tmp_path)
     assert got == want and len(got) == 119
     assert [(r["partition"], r["offset"], r["reason"]) for r in consumer.set_aside(spark).collect()] == [
         (1, 2, "not_json")]
-    files = spark.read.option("wholetext", True).text(os.path.join(out, "batches"))
+    files = spark.read.option("wholetext", True).text(os.path.join(root, "out", "batches"))
     assert files.count() == len({r[2] for r in want})
