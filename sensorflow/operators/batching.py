@@ -22,8 +22,8 @@ split over many tasks:
    open (pointer doubling: O(n log n) vectorised work).  The key segment a
    partition ends with starts inside it, so its outcome is computed outright.
 3. The driver chains the summaries in partition order: a few array look-ups
-   per partition, no rows.  Summaries are binary and at most a few
-   ``max_rows``-long arrays per partition.
+   per partition, no rows.  Summaries are binary, at most a few
+   ``max_rows``-long arrays per partition, and stream in ordered chunks.
 4. Each task labels its rows from the entering state it is handed.
 """
 
@@ -41,6 +41,9 @@ from pyspark.sql import types as T
 
 from ..schema import BATCH_MAX_ROWS, BATCH_MAX_SECONDS
 
+# Partitions whose summaries the driver fetches at a time (at most ~8 MB).
+SUMMARIES_PER_FETCH = 256
+
 
 def batch_bounds(t: np.ndarray, max_rows: int, max_us: int, count: int = 0, clock: int | None = None,
                  start: int = 0) -> tuple[list[int], int, int | None]:
@@ -141,11 +144,11 @@ def summarise_partition(t: np.ndarray, keys: list[str], max_rows: int, max_us: i
     return buf.getvalue()
 
 
-def chain_partitions(summaries: list[tuple[int, str, str, bytes]], max_rows: int, max_us: int,
-                     start: dict | None = None) -> dict:
+def chain_partitions(summaries, max_rows: int, max_us: int, start: dict | None = None) -> dict:
     """Hand every partition the state its first key segment starts in.
 
-    ``summaries`` holds ``(partition, first key, last key, summary)``.
+    ``summaries`` yields ``(partition, first key, last key, summary)`` in
+    partition order; each is used once and dropped, so they may stream in.
     Returns per partition ``first_rows``, ``first_clock``, ``first_ids``
     (the entering batch and the batches its key closed before) and, for
     batches that cross a partition edge, their final size and close time
@@ -163,7 +166,11 @@ def chain_partitions(summaries: list[tuple[int, str, str, bytes]], max_rows: int
             states[part][f"{side}_closed_at"] = int(closed_at)
             states[part][f"{side}_closed"] = by_rule
 
-    for part, first_key, last_key, blob in sorted(summaries, key=lambda s: s[0]):
+    last_part = -1
+    for part, first_key, last_key, blob in summaries:
+        if part <= last_part:
+            raise ValueError("partition summaries must arrive in partition order")
+        last_part = part
         with np.load(io.BytesIO(blob)) as z:
             seg = {"head": z["head"], "rows": int(z["first_rows"][0]), "last": int(z["first_last"][0]),
                    "closes": z["closes"], "open_rows": z["open_rows"], "open_clock": z["open_clock"]}
@@ -291,10 +298,23 @@ def assign_batches(df: DataFrame, time_col: str, order: Sequence[str] = (), keys
             yield pd.DataFrame({"_part": [int(pdf["_part"].iloc[0])], "first_key": [keys_[0]],
                                 "last_key": [keys_[-1]], "summary": [blob]})
 
-    rows = ranged.select("_part", "_key", "_t").mapInPandas(
-        summarise, "_part int, first_key string, last_key string, summary binary").collect()
-    states = chain_partitions([(r["_part"], r["first_key"], r["last_key"], bytes(r["summary"])) for r in rows],
-                              max_rows, max_us, start)
+    summaries = ranged.select("_part", "_key", "_t").mapInPandas(
+        summarise, "_part int, first_key string, last_key string, summary binary"
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    # The driver takes the summaries in ranges of partition ids, one range at
+    # a time, instead of all at once.
+    step = SUMMARIES_PER_FETCH
+
+    def in_order():
+        for lo in range(0, n_parts, step):
+            rows = summaries.where((F.col("_part") >= lo) & (F.col("_part") < lo + step)).collect()
+            for r in sorted(rows, key=lambda r: r["_part"]):
+                yield r["_part"], r["first_key"], r["last_key"], bytes(r["summary"])
+
+    try:
+        states = chain_partitions(in_order(), max_rows, max_us, start)
+    finally:
+        summaries.unpersist()
 
     schema = T.StructType(list(df.schema.fields) + [
         T.StructField("batch_id", T.LongType(), False),
