@@ -111,9 +111,10 @@ def recommend(df: DataFrame, temperature_min=None, temperature_max=None, humidit
 def results_by_file(df: DataFrame, nested: bool = False) -> DataFrame:
     """A tier's rows labelled by the stem of their file.
 
-    ``nested=True`` gives one row per file holding its rows in line order.
-    The list of a file is bounded by the file's lines, which the writer
-    caps; files are read whole anyway.
+    ``nested=True`` gives one row per file holding its rows in line order;
+    it needs the ``line`` numbers that the whole-file scan
+    (``scan_result_files``) provides.  The list of a file is bounded by the
+    file's lines, which the writer caps; such files are read whole anyway.
     """
     cols = ["ts", "device", "co", "humidity", "lpg", "smoke", "temp", "light", "motion", "prediction"]
     if not nested:
