@@ -123,16 +123,33 @@ def weather_bounds(requests: DataFrame) -> DataFrame:
 def _matches(rows: DataFrame, predicates, keys: Sequence[str], per_pass: int) -> DataFrame:
     """Count, per request and ``keys``, the rows each request's predicate accepts.
 
-    ``predicates`` yields ``(request_id, Column)``; they are taken
-    ``per_pass`` at a time, each group answered by one pass over ``rows``.
+    ``predicates`` yields ``(request_id, tier or None, Column)``; they are
+    taken ``per_pass`` at a time, each group answered by one pass over
+    ``rows``.  Predicates of a tier are evaluated only on that tier's rows.
     """
     schema = T.StructType([T.StructField("request_id", T.LongType())] +
                           [rows.schema[k] for k in keys] + [T.StructField("matches", T.LongType(), False)])
     out, chunk = None, []
 
     def answer(chunk):
-        ids = F.array(*[F.when(p, F.lit(rid).cast("long")) for rid, p in chunk])
-        hit = rows.select(*keys, F.explode(F.filter(ids, lambda x: x.isNotNull())).alias("request_id"))
+        def ids(items):
+            return F.array(*[F.when(p, F.lit(rid).cast("long")) for rid, _, p in items])
+
+        anywhere = [c for c in chunk if c[1] is None]
+        by_tier: dict[str, list] = {}
+        for c in chunk:
+            if c[1] is not None:
+                by_tier.setdefault(c[1], []).append(c)
+        empty = F.array().cast("array<bigint>")
+        routed = empty
+        if by_tier:
+            case = None
+            for tier, items in by_tier.items():
+                cond = F.col("tier") == F.lit(tier)
+                case = F.when(cond, ids(items)) if case is None else case.when(cond, ids(items))
+            routed = case.otherwise(empty)
+        matched = F.concat(ids(anywhere), routed) if anywhere else routed
+        hit = rows.select(*keys, F.explode(F.filter(matched, lambda x: x.isNotNull())).alias("request_id"))
         return hit.groupBy("request_id", *keys).agg(F.count(F.lit(1)).alias("matches"))
 
     for item in predicates:
@@ -156,15 +173,14 @@ def answer_filters(requests: DataFrame, rows: DataFrame, per_pass: int = REQUEST
     def predicates():
         for r in filter_criteria(requests).toLocalIterator():
             ranges = {c["name"]: {"min": c["min"], "max": c["max"]} for c in r["criteria"]}
-            yield r["request_id"], (F.col("tier") == F.lit(r["tier"])) & range_predicate(
-                ranges, RANGE_COLUMNS, unknown="infinite")
+            yield r["request_id"], r["tier"], range_predicate(ranges, RANGE_COLUMNS, unknown="infinite")
 
     return _matches(rows, predicates(), ["prediction"], per_pass)
 
 
 def answer_weather(requests: DataFrame, rows: DataFrame, per_pass: int = REQUESTS_PER_PASS) -> DataFrame:
     """Per answerable weather request and device: the count of stored rows in bounds."""
-    preds = ((r["request_id"], weather_predicate(*[r[k] for k in WEATHER_KEYS]))
+    preds = ((r["request_id"], None, weather_predicate(*[r[k] for k in WEATHER_KEYS]))
              for r in weather_bounds(requests).toLocalIterator())
     return _matches(rows, preds, ["device"], per_pass)
 
