@@ -261,7 +261,7 @@ def key_text(keys: Sequence[str]) -> F.Column:
 def assign_batches(df: DataFrame, time_col: str, order: Sequence[str] = (), keys: Sequence[str] = (),
                    max_rows: int = BATCH_MAX_ROWS, max_seconds: float = BATCH_MAX_SECONDS,
                    partitions: int | None = None, start: dict | None = None,
-                   with_closed: bool = False) -> DataFrame:
+                   with_closed: bool = False, cached: list | None = None) -> DataFrame:
     """Add ``batch_id`` (from 1 per key), ``batch_rows`` and ``closed_at`` to every row.
 
     Rows are ordered by ``time_col`` then ``order`` within each key; the
@@ -273,6 +273,10 @@ def assign_batches(df: DataFrame, time_col: str, order: Sequence[str] = (), keys
     the rows of that key's still-open batch are included in ``df``.  With
     ``with_closed`` a ``closed`` column tells batches closed by the count
     or time rule from those merely ended by the end of the rows.
+
+    The sorted rows are persisted for the two passes; when ``cached`` is a
+    list the persisted frame is appended to it, so a caller that runs this
+    repeatedly can release it once the result is written.
     """
     keys, order = list(keys), list(order)
     spark = df.sparkSession
@@ -284,6 +288,8 @@ def assign_batches(df: DataFrame, time_col: str, order: Sequence[str] = (), keys
               .withColumns({"_part": F.spark_partition_id(), "_key": key_col,
                             "_t": F.unix_micros(F.col(time_col))})
               .persist(StorageLevel.MEMORY_AND_DISK))
+    if cached is not None:
+        cached.append(ranged)
     max_us = int(round(max_seconds * 1_000_000))
 
     def whole(batches):

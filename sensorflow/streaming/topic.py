@@ -125,11 +125,14 @@ class TopicConsumer:
         start = {r["_key"]: (r["clock"], r["closed"]) for r in state_rows}
         state = spark.createDataFrame(state_rows, STATE_VALUES) if state_rows else None
         rows = decoded if pending is None else decoded.unionByName(pending)
+        cached: list = []
         batched = assign_batches(rows, "timestamp", order=ORDER, keys=self.keys, max_rows=self.max_rows,
-                                 max_seconds=self.max_seconds, start=start, with_closed=True)
+                                 max_seconds=self.max_seconds, start=start, with_closed=True, cached=cached)
         # Cut the lineage to the open rows read back from the pending table,
-        # which this micro-batch rewrites.
+        # which this micro-batch rewrites, and release the batching cache.
         batched = batched.withColumn("_key", key_text(self.keys)).checkpoint(eager=True)
+        for frame in cached:
+            frame.unpersist()
         try:
             closed = batched.where("closed")
             write_batch_files(batch_bodies(closed, order=("timestamp", *ORDER), keys=tuple(self.keys)),
@@ -167,8 +170,11 @@ class TopicConsumer:
             return
         state_rows = state.collect()
         start = {r["_key"]: (r["clock"], r["closed"]) for r in state_rows}
+        cached: list = []
         batched = assign_batches(pending, "timestamp", order=ORDER, keys=self.keys, max_rows=self.max_rows,
-                                 max_seconds=self.max_seconds, start=start).checkpoint(eager=True)
+                                 max_seconds=self.max_seconds, start=start, cached=cached).checkpoint(eager=True)
+        for frame in cached:
+            frame.unpersist()
         try:
             write_batch_files(batch_bodies(batched, order=("timestamp", *ORDER), keys=tuple(self.keys)),
                               self.path("batches"))
