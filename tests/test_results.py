@@ -120,3 +120,12 @@ def test_folder_reader_drops_damaged_files(spark, tmp_path):
     assert [r["temp"] for r in read_results(spark, str(root)).collect()] == [20.0]
     assert sorted(r["temp"] for r in read_results(spark, str(root), on_corrupt="drop_row").collect()) == [
         20.0, 21.0, 22.0]
+
+
+def test_sparse_stored_vectors_read_as_dense(spark):
+    # A made-up stored line whose vector was written in sparse form.
+    sparse = json.dumps({"ts": "1", "device": "d", "temp": 20.0, "humidity": 60.0, "prediction": 0,
+                         "features": {"type": 0, "size": 5, "indices": [1, 4], "values": [60.0, 20.0]}})
+    rows = scan_result_files(spark.createDataFrame([("results/model_1/a.json", "model_1", sparse + "\n")],
+                                                   "path string, tier string, body string")).collect()
+    assert rows[0]["features"] == [0.0, 60.0, 0.0, 0.0, 20.0]
