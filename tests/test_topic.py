@@ -51,3 +51,13 @@ def test_encoded_messages_round_trip(spark):
                    "motion": "false", "smoke": "y", "temp": "19.8"}
     back = decode_messages(to_messages(df, keep=()).selectExpr("0 AS partition", "0L AS offset", "value"))
     assert back.collect()[0]["co"] == " 0.1 "
+
+
+def test_white_space_only_is_not_json_and_padded_objects_decode(spark):
+    # Made-up message values for the test.
+    rows = [(0, 0, b"   "), (0, 1, b'\n {"device": "d9"}\t'), (0, 2, b"{}")]
+    df = spark.createDataFrame(rows, "partition int, offset long, value binary").selectExpr(
+        "partition", "offset", "value", "timestamp'2025-03-03 00:00:00' AS timestamp")
+    assert [(r["offset"], r["reason"]) for r in quarantine_messages(df).collect()] == [(0, "not_json")]
+    got = {r["offset"]: r["device"] for r in decode_messages(df).collect()}
+    assert got == {1: "d9", 2: None}
