@@ -129,3 +129,14 @@ def test_sparse_stored_vectors_read_as_dense(spark):
     rows = scan_result_files(spark.createDataFrame([("results/model_1/a.json", "model_1", sparse + "\n")],
                                                    "path string, tier string, body string")).collect()
     assert rows[0]["features"] == [0.0, 60.0, 0.0, 0.0, 20.0]
+
+
+def test_parquet_copy_replaces_only_the_tiers_written(spark, tmp_path):
+    from sensorflow.sources.results import to_parquet
+
+    out = str(tmp_path / "table")
+    both = scan_result_files(files(spark, "model_1")).unionByName(scan_result_files(files(spark, "model_2")))
+    to_parquet(both, out)
+    to_parquet(scan_result_files(files(spark, "model_2")).limit(1), out)
+    counts = {r["tier"]: r["count"] for r in spark.read.parquet(out).groupBy("tier").count().collect()}
+    assert counts == {"model_1": 2, "model_2": 1}
