@@ -21,7 +21,8 @@ def map_rows(frame: DataFrame, start: Callable[[], Callable[..., Iterable[tuple]
 
     ``start()`` runs once in each task and returns the function.  That takes
     a row's values in column order and returns any number of output rows.
-    Only one row at a time is turned into Python objects.
+    Only one row at a time is turned into Python objects.  If the function
+    has a method ``end``, that gives the rows to add after a task's last one.
     """
     fields = StructType.fromDDL(schema)
     arrow = to_arrow_schema(fields)
@@ -39,6 +40,8 @@ def map_rows(frame: DataFrame, start: Callable[[], Callable[..., Iterable[tuple]
                     rows, chars = [], 0
             if rows:
                 yield as_batch(rows, arrow)
+        if hasattr(each, "end") and (rows := list(each.end())):
+            yield as_batch(rows, arrow)
 
     return frame.mapInArrow(run, fields)
 
