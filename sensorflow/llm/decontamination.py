@@ -8,7 +8,7 @@ with Myers' bit-parallel edit distance.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.session import read_table
 
-from .tasks import map_rows
+from .tasks import map_rows, text_test
 
 #: Characters of an item for each edit allowed, and the least length of items that are looked for.
 CHARS_PER_EDIT, MIN_CHARS = 16, 32
@@ -95,18 +95,36 @@ def quotations(docs: DataFrame, items: DataFrame) -> DataFrame:
     looked for.  Repeated documents and items give repeated rows.  Items go to the
     tasks in blocks of bounded size, with a pass over the documents for each.
     """
-    long = items.select("item_id", "text").where(F.length("text") >= MIN_CHARS)
-    total = long.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = total // BLOCK_CHARS + 1
     found = None
-    for block in range(blocks):
-        part = long.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        known = [(r.item_id, t) for r in part if len(t := plain(r.text)) >= MIN_CHARS]
+    for known in _blocks(items):
         passed = map_rows(docs.select("doc_id", "text"), _start(known), "doc_id long, item_id long, edits int, end int")
         found = passed if found is None else found.union(passed)
     return found
 
 
+def drop_quoting(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents that quote no item, with all their columns."""
+    for known in _blocks(items):
+        docs = docs.where(~text_test(_quotes(known))("text"))
+    return docs
+
+
+def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
+    long = items.select("item_id", "text").where(F.length("text") >= MIN_CHARS)
+    blocks = (long.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
+    for block in range(blocks):
+        part = long.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        yield [(r.item_id, t) for r in part if len(t := plain(r.text)) >= MIN_CHARS]
+
+
+def _quotes(items: list[tuple[int, str]]) -> Callable:
+    def start():
+        find = _start(items)()
+        return lambda text: bool(find(None, text))
+
+    return start
+
+
 def _start(items: list[tuple[int, str]]) -> Callable:
     return lambda: Finder(items) if items else lambda key, text: []
 

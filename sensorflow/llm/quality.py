@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.session import read_table
 
-from .tasks import map_rows, stored
+from .tasks import map_rows, stored, text_test
 
 MIN_WORDS = 50
 #: Most words, in per cent, in repeated three-word windows.
@@ -144,20 +144,28 @@ def judge(docs: DataFrame, model: QualityModel | None, min_probability: float =
     Without a model the base limits decide alone.  Repeated rows are judged alike.
     """
 
-    def start() -> Callable:
-        def each(key, text):
-            found = measure(text)
-            failed = found[0] < MIN_WORDS or 100 * found[4] > MAX_REPEATED * found[0]
-            p = None if failed or model is None else model.probability(*features(text))
-            return [(key, *found, failed, not failed and (p is None or p >= min_probability), p)]
-
-        return each
-
-    return map_rows(docs.select("doc_id", "text"), start,
+    verdict = _verdict(model, min_probability)
+    return map_rows(docs.select("doc_id", "text"), lambda: lambda key, text: [(key, *verdict(text))],
                     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
                     "n_repeat_words long, base_failed boolean, kept boolean, probability double")
 
 
+def _verdict(model: QualityModel | None, min_probability: float) -> Callable[[str | None], tuple]:
+    def verdict(text: str | None) -> tuple:
+        found = measure(text)
+        failed = found[0] < MIN_WORDS or 100 * found[4] > MAX_REPEATED * found[0]
+        p = None if failed or model is None else model.probability(*features(text))
+        return (*found, failed, not failed and (p is None or p >= min_probability), p)
+
+    return verdict
+
+
+def keep_good(docs: DataFrame, model: QualityModel | None, min_probability: float = MIN_PROBABILITY) -> DataFrame:
+    """The documents that ``judge`` keeps, with all their columns."""
+    verdict = _verdict(model, min_probability)
+    return docs.where(text_test(lambda: lambda text: verdict(text)[6])("text"))
+
+
 def quality_rules_query(spark: SparkSession, folder: str) -> DataFrame:
     """Judge all documents with a classifier trained on the labelled ones."""
     docs = read_table(spark, folder, "documents")

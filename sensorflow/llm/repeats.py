@@ -14,9 +14,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.session import read_table
@@ -164,21 +165,22 @@ def _repeated(block: dict[bytes, list]) -> Iterator[tuple]:
         base += len(data) + 1
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, *others: str) -> DataFrame:
     """Every document without its repeated bytes.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
     runs) and ``kept`` (the bytes left, which may cut a character).  All copies of a
     repeated string go, the first one too.  Null and short texts stay as they are, a
     null one as no bytes; every row gives a row, repeated rows and null ids included.
+    ``others`` names columns to pass on.
     """
     spans = repeated_spans(docs).groupBy("one", "two").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
     text = F.coalesce("text", F.lit(""))
-    found = (docs.select("doc_id", "text", F.xxhash64(text).alias("one"), F.xxhash64(F.lit(1), text).alias("two"))
-             .join(spans, ["one", "two"], "left").select("doc_id", "text", "spans"))
+    found = (docs.select("doc_id", "text", *others, F.xxhash64(text).alias("one"), F.xxhash64(F.lit(1), text).alias("two"))
+             .join(spans, ["one", "two"], "left").select("doc_id", "text", "spans", *others))
 
     def start():
-        def each(key, value, cut):
+        def each(key, value, cut, *rest):
             raw = (value or "").encode()
             gone = np.zeros(len(raw) + 1, np.int64)
             for span in cut or []:
@@ -188,11 +190,22 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     gone[end] -= 1
             removed = np.cumsum(gone[:-1]) > 0
             runs = int(np.count_nonzero(np.diff(removed, prepend=False) & removed))
-            return [(key, len(raw), int(removed.sum()), runs, np.frombuffer(raw, np.uint8)[~removed].tobytes())]
+            return [(key, len(raw), int(removed.sum()), runs, np.frombuffer(raw, np.uint8)[~removed].tobytes(), *rest)]
 
         return each
 
-    return map_rows(found, start, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return map_rows(found, start, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+                    + "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in others))
+
+
+def whole_characters(kept: str) -> Column:
+    """The bytes of a column as text, without characters that were cut."""
+
+    @F.pandas_udf("string")
+    def decode(column: pd.Series) -> pd.Series:
+        return column.map(lambda b: bytes(b).decode(errors="ignore"))
+
+    return decode(kept)
 
 
 def repeats_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -46,6 +48,18 @@ def map_rows(frame: DataFrame, start: Callable[[], Callable[..., Iterable[tuple]
     return frame.mapInArrow(run, fields)
 
 
+def text_test(start: Callable[[], Callable[[str | None], bool]]) -> Callable[..., Column]:
+    """A Python test of a text as a column function; ``start()`` runs once in each task and returns the test."""
+
+    @F.pandas_udf("boolean")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        test = start()
+        for texts in batches:
+            yield pd.Series([test(t) for t in texts], dtype=bool)
+
+    return run
+
+
 def as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     """Rows as one Arrow batch."""
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
