@@ -1,6 +1,6 @@
 """Benchmark items that documents quote, with a limited share of edits.
 
-An item of m characters may differ in m / 16.  Cut into one piece more than it may
+An item of m characters may differ in m / 12.  Cut into one piece more than it may
 have edits, at least one piece of every quotation is untouched.  So one pass over
 a document finds all pieces at once, and only the places around hits are compared,
 with Myers' bit-parallel edit distance.
@@ -19,7 +19,7 @@ from sensorflow.session import read_table
 from .tasks import map_rows, text_test
 
 #: Characters of an item for each edit allowed, and the least length of items that are looked for.
-CHARS_PER_EDIT, MIN_CHARS = 16, 32
+CHARS_PER_EDIT, MIN_CHARS = 12, 32
 #: Characters of items that one pass over the documents looks for.
 BLOCK_CHARS = 4_000_000
 

@@ -24,7 +24,7 @@ def test_quotations_equal_a_full_comparison(spark):
     docs = [(0, None, "x"), (1, "", "x"), (None, items[0][1], "x"), (2, items[10][1].upper(), "x")]
     for key in range(3, 60):
         item = list(items[key % 8][1])
-        for _ in range(rng.randint(0, len(item) // 12)):
+        for _ in range(rng.randint(0, len(item) // 9)):
             at = rng.randrange(len(item))
             item[at:at + rng.randint(0, 1)] = rng.choice(["", "q", "\n"])
         docs.append((key, text(rng.randint(0, 200)) + "".join(item) + text(rng.randint(0, 50)), "x"))

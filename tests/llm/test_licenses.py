@@ -22,7 +22,7 @@ def test_statements_are_found_and_ordinary_text_is_not(spark, data_root):
     assert got == {(i, 3, f) for i, (f, _) in enumerate(STATEMENTS)} | {(None, 1, "MIT")}
     assert licenses.find_licenses(frame.limit(0), model).count() == 0
 
-    known = docs.where("text rlike '(?i)licen[sc]ed? |all rights reserved'").select("doc_id").distinct().count()
+    known = docs.where("text rlike '(?i)licen[sc]ed?[ .]|all rights reserved'").select("doc_id").distinct().count()
     assert licenses.find_licenses(docs, model).select("doc_id").distinct().count() == known
 
 
