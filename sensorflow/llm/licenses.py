@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.session import read_table
 
-from .tasks import map_rows
+from .tasks import hashed_sample, map_rows
 
 #: Statements by which works name their licence.
 TEMPLATES = {
@@ -115,9 +115,10 @@ def _variants(text: str, rng: random.Random, extra: Sequence[str]) -> list[str]:
 
 
 def train(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES) -> LicenseModel:
-    """Fit the classifier on template variants and on at most 4000 paragraphs of the corpus, chosen by hash."""
-    lines = (docs.select(F.explode(F.split("text", "\n")).alias("line")).where("length(line) between 1 and 2000")
-             .select("line", F.xxhash64("line").alias("order")).orderBy("order").limit(PARAGRAPHS))
+    """Fit the classifier on template variants and on about 4000 paragraphs of the corpus, chosen by hash."""
+    lines = (hashed_sample(docs.select("doc_id", "text"), PARAGRAPHS, "doc_id")
+             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).where("length(line) between 1 and 2000"))
+    lines = hashed_sample(lines, PARAGRAPHS, "at", "doc_id").limit(2 * PARAGRAPHS)
     known = [t for family in templates.values() for t in family]
     plain = [r.line for r in lines.collect() if _likeness(r.line, known) < MIN_SHARE / 2] or ["text"]
     rng = random.Random(1)

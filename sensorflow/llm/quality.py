@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.session import read_table
 
-from .tasks import map_rows, stored, text_test
+from .tasks import hashed_sample, map_rows, stored, text_test
 
 MIN_WORDS = 50
 #: Most words, in per cent, in repeated three-word windows.
@@ -102,7 +102,7 @@ def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel | None:
     """Fit and calibrate the classifier; None if the labelled documents are not of both classes.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1: good).  Of each class at most
+    ``labels`` has ``doc_id`` and ``quality`` (1: good).  Of each class about
     ``sample`` labels are used, chosen by a hash of the id; a quarter of them
     calibrates.  Labels without an id, a class or a document are left out.
     """
@@ -110,8 +110,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMo
     sizes = {r.quality: r["count"] for r in known.groupBy("quality").count().collect()}
     if len(sizes) < 2:
         return None
-    order = F.xxhash64("doc_id")
-    chosen = [known.where(F.col("quality") == q).orderBy(order, "doc_id").limit(sample) for q in (0, 1)]
+    chosen = [hashed_sample(known.where(F.col("quality") == q), sample, "doc_id") for q in (0, 1)]
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
     rows = stored(map_rows(texts, lambda: lambda key, text, quality: [(key, quality, *map(np.ndarray.tolist, features(text)))],
                            "doc_id long, quality int, buckets array<int>, shares array<double>"), "quality-sample")

@@ -65,6 +65,12 @@ def as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
 
+def hashed_sample(frame: DataFrame, size: int, *keys: str) -> DataFrame:
+    """About ``size`` rows, the same ones each time, by a hash of key columns that tell rows apart; all rows if there are fewer."""
+    share = size / max(frame.count(), 1)
+    return frame if share >= 1 else frame.where(F.xxhash64(*keys) < int(share * (1 << 64)) - (1 << 63))
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write a table to the cluster's shared folder and read it back, so that lost executors cost no recomputation."""
     spark = frame.sparkSession
