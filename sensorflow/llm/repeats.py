@@ -28,7 +28,7 @@ from .tasks import as_batch, map_rows, stored
 WINDOW = 400
 ANCHOR = 100
 #: Window starts examined at a time, and bytes sorted at a time.
-PIECE, BLOCK = 1 << 18, 1 << 21
+PIECE, BLOCK = 1 << 18, 1 << 19
 #: An anchor with more occurrences has its windows compared by name, which spreads them over all tasks.
 HOT = 4000
 _BITS = np.uint64(PIECE.bit_length())
