@@ -43,20 +43,27 @@ def is_object_parse(parsed: Column, text: Column) -> Column:
     return F.coalesce(
         parsed.isNotNull()
         & text.rlike(_STARTS_AS_OBJECT)
+        & is_valid_json(text)
         & F.when(parsed[CORRUPT].isNull(), F.lit(True)).otherwise(plain[CORRUPT].isNull()),
         F.lit(False),
     )
 
 
 def is_valid_json(text: Column) -> Column:
-    """True when the text parses as one JSON value."""
-    return F.try_parse_json(text).isNotNull()
+    """True when the text is one complete JSON value and nothing else.
+
+    Spark's parser stops after the first value.  With the text as a member of an
+    object, followed by another member, anything left over breaks that object.
+    """
+    framed = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"z9":0}')), "map<string,string>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce((F.size(framed) == 2) & (F.try_element_at(framed, F.lit("z9")) == "0"), F.lit(False))
 
 
 def array_elements(body: Column) -> Column:
     """The elements of a JSON array body as text, or null if it is not one array."""
     arr = F.from_json(body, T.ArrayType(T.StringType()))
-    return F.when(body.rlike(_ENDS_AS_ARRAY), arr)
+    return F.when(body.rlike(_ENDS_AS_ARRAY) & is_valid_json(body), arr)
 
 
 def reading_elements(body: Column) -> Column:
@@ -78,4 +85,4 @@ def reading_elements(body: Column) -> Column:
             F.from_json(e, RAW_READING).alias("reading"),
         ),
     )
-    return F.when(body.rlike(_ENDS_AS_ARRAY), F.coalesce(fast, slow))
+    return F.when(body.rlike(_ENDS_AS_ARRAY) & is_valid_json(body), F.coalesce(fast, slow))

@@ -44,7 +44,7 @@ def running_total(df: DataFrame, order: Sequence[str], value: str, out: str = "r
             yield pdf
 
     local = ranged.mapInPandas(local_sums, schema).persist(StorageLevel.MEMORY_AND_DISK)
-    totals = local.groupBy("_part").agg(F.max("_local").alias("t")).collect()
+    totals = local.groupBy("_part").agg(F.coalesce(F.sum(value), F.lit(0)).alias("t")).collect()
     offsets, acc = [], 0
     for r in sorted(totals, key=lambda r: r["_part"]):
         offsets += [F.lit(r["_part"]), F.lit(acc).cast("long")]

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.json import is_valid_json
 from ..functions.text import is_blank
 from ..operators.query import RANGE_COLUMNS, range_predicate, weather_predicate
 from ..schema import TIERS
@@ -83,7 +84,7 @@ def request_status(kind: Column, tier: Column, body: Column, tiers: Sequence[str
     return (F.when(kind == "unknown", F.lit("unknown_route"))
             .when(tier.isNotNull() & ~tier.isin(list(tiers)), F.lit("unknown_tier"))
             .when(has_body & is_blank(body), F.lit("no_criteria"))
-            .when(has_body & v.isNull(), F.lit("bad_json"))
+            .when(has_body & (v.isNull() | ~is_valid_json(body)), F.lit("bad_json"))
             .when(has_body & (obj.isNull() | (F.size(obj) == 0)), F.lit("no_criteria"))
             .when((kind == "filter") & bad_filter, F.lit("bad_bound"))
             .when((kind == "weather") & bad_weather, F.lit("bad_bound"))

@@ -30,7 +30,7 @@ def read_batch_folder(spark: SparkSession, folder: str, glob: str = "*.json", re
                       streaming: bool = False, files_per_trigger: int | None = 1) -> DataFrame:
     """Read a folder of batch files as ``path, modified_at, size_bytes, body``.
 
-    Each file is one row, empty files included.  With ``streaming=True``
+    Each file is one row; Spark's file source passes over files of zero bytes.  With ``streaming=True``
     the folder is a stream source taking ``files_per_trigger`` new files
     per micro-batch (all new files when None), oldest modification time
     first; the query's checkpoint
@@ -40,7 +40,8 @@ def read_batch_folder(spark: SparkSession, folder: str, glob: str = "*.json", re
     reader = spark.readStream if streaming else spark.read
     reader = (reader.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True))
     if streaming:
-        reader = reader.schema(BINARY_FILE)
+        # A file counts however much older it is than the newest one seen.
+        reader = reader.schema(BINARY_FILE).option("maxFileAge", "36500d")
         if files_per_trigger is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return file_columns(reader.load(folder), relative_to)

@@ -190,7 +190,8 @@ class TopicConsumer:
 
     def set_aside(self, spark: SparkSession) -> DataFrame:
         """Messages that did not decode: partition, offset, timestamp and reason."""
-        return spark.read.parquet(self.path("quarantine")).drop("epoch")
+        return (spark.read.schema("partition int, offset long, timestamp timestamp, reason string")
+                .parquet(self.path("quarantine")))
 
 
 def start_consumer(frames: DataFrame, root: str, checkpoint: str, keys: Sequence[str] = (),
