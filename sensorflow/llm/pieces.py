@@ -24,7 +24,7 @@ from .tasks import map_rows
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
 #: Chunks and characters of a chunk that a task's table holds at most; when full it starts anew.
-TABLE_SIZE, CHUNK_SIZE = 300_000, 64
+TABLE_SIZE, CHUNK_SIZE = 150_000, 64
 _CHUNK = re.compile(f"{MARK}+[^{MARK}]*")
 
 

@@ -30,7 +30,7 @@ ANCHOR = 100
 #: Window starts examined at a time, and bytes sorted at a time.
 PIECE, BLOCK = 1 << 18, 1 << 19
 #: An anchor with more occurrences has its windows compared by name, which spreads them over all tasks.
-HOT = 4000
+HOT = 2000
 _BITS = np.uint64(PIECE.bit_length())
 _BASE = 0x9E3779B97F4A7C15
 _UP, _DOWN = (np.cumprod(np.array([1] + [b] * (PIECE + WINDOW), np.uint64)) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
