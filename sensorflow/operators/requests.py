@@ -187,7 +187,7 @@ def answer_weather(requests: DataFrame, rows: DataFrame, per_pass: int = REQUEST
 
 
 def answer_all_results(requests: DataFrame, rows: DataFrame) -> DataFrame:
-    """Per answerable all-results request: each stored file of its tier and its row count."""
+    """Per answerable all-results request: each source stored in its tier and its row count."""
     asked = classify(requests).where((F.col("kind") == "all") & (F.col("status") == "ok")).select("request_id", "tier")
-    per_file = rows.groupBy("tier", "path", "source").agg(F.count(F.lit(1)).alias("rows"))
+    per_file = rows.groupBy("tier", "source").agg(F.count(F.lit(1)).alias("rows"))
     return asked.join(per_file, "tier").select("request_id", "source", "rows")

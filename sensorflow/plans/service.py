@@ -126,5 +126,5 @@ ALL_RESULTS_REQUESTS_SQL = f"""{_with_stored()}
 SELECT c.request_id, s.source, count(*) AS rows
 FROM classified c JOIN stored s ON s.tier = c.tier
 WHERE c.kind = 'all' AND c.status = 'ok'
-GROUP BY c.request_id, s.path, s.source
+GROUP BY c.request_id, s.source
 """
