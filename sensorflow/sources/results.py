@@ -14,7 +14,9 @@ service's rule: one blank or non-object line discards the whole file),
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.json import is_object_parse, parse_object
@@ -111,8 +113,27 @@ def read_results(spark: SparkSession, root: str, on_corrupt: str = "drop_file",
             .select("tier", "source", "path", *line_columns(F.col("_l.line"))))
 
 
-def write_results(df: DataFrame, root: str, max_records_per_file: int = 1_000_000) -> None:
-    """Replace the results of the tiers present in ``df``; other tiers stay.
+def _replace_tiers(df: DataFrame, root: str, kind: str, tiers: Sequence[str], **options) -> None:
+    """Replace the folders of the tiers present in ``df`` and of those named in ``tiers``; other tiers stay.
+
+    Dynamic partition overwrite leaves a tier without rows as it was, so a
+    named tier that turns out to have none is replaced by an empty table.
+    Rows are counted while they are written.
+    """
+    seen = Observation()
+    counted = df.observe(seen, *[F.count(F.when(F.col("tier") == t, 1)).alias(t) for t in tiers]) if tiers else df
+    (counted.write.mode("overwrite").format(kind).option("partitionOverwriteMode", "dynamic").options(**options)
+     .partitionBy("tier").save(root))
+    rows = seen.get if tiers else {}
+    nothing = df.sparkSession.createDataFrame([], df.drop("tier").schema)
+    for tier in tiers:
+        if not rows.get(tier):
+            nothing.write.mode("overwrite").format(kind).save(f"{root.rstrip('/')}/tier={tier}")
+
+
+def write_results(df: DataFrame, root: str, max_records_per_file: int = 1_000_000,
+                  tiers: Sequence[str] = ()) -> None:
+    """Replace the results of the tiers present in ``df`` or named in ``tiers``; other tiers stay.
 
     Writes JSON lines partitioned by ``tier`` with dynamic partition
     overwrite, so a tier's folder is swapped by Spark's commit protocol
@@ -125,14 +146,14 @@ def write_results(df: DataFrame, root: str, max_records_per_file: int = 1_000_00
         F.struct(F.lit(1).alias("type"), F.col("features").alias("values")).alias("features"),
         "prediction", "tier",
     )
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", max_records_per_file).partitionBy("tier").json(root))
+    _replace_tiers(out, root, "json", tiers, maxRecordsPerFile=max_records_per_file)
 
 
-def to_parquet(df: DataFrame, root: str) -> None:
+def to_parquet(df: DataFrame, root: str, tiers: Sequence[str] = ()) -> None:
     """Store scanned results as a typed Parquet table partitioned by tier.
 
-    Dynamic partition overwrite replaces only the tiers present in ``df``,
-    so a tier whose files changed can be rewritten alone.
+    Only the tiers present in ``df`` or named in ``tiers`` are replaced, so
+    a tier whose files changed can be rewritten alone.  Name it, so that it
+    is emptied if none of its files can be read any more.
     """
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("tier").parquet(root)
+    _replace_tiers(df, root, "parquet", tiers)

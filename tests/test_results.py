@@ -140,3 +140,17 @@ def test_parquet_copy_replaces_only_the_tiers_written(spark, tmp_path):
     to_parquet(scan_result_files(files(spark, "model_2")).limit(1), out)
     counts = {r["tier"]: r["count"] for r in spark.read.parquet(out).groupBy("tier").count().collect()}
     assert counts == {"model_1": 2, "model_2": 1}
+
+
+def test_a_named_tier_without_rows_is_emptied(spark, tmp_path):
+    from sensorflow.sources.results import read_results, to_parquet, write_results
+
+    both = scan_result_files(files(spark, "model_1")).unionByName(scan_result_files(files(spark, "model_2")))
+    for name, write, read in (("table", to_parquet, spark.read.parquet),
+                              ("lines", write_results, lambda out: read_results(spark, out))):
+        out = str(tmp_path / name)
+        write(both, out)
+        write(both.where("tier = 'model_1'"), out, tiers=["model_1", "model_2"])
+        assert {r["tier"] for r in read(out).select("tier").collect()} == {"model_1"}
+        write(both.where("false"), out, tiers=["model_1"])
+        assert read(out).count() == 0
