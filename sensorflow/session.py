@@ -49,9 +49,9 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def has_shared_dir(spark: SparkSession) -> bool:
-    """True when the session names a shared checkpoint folder."""
-    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+def store_dir(spark: SparkSession, name: str) -> str:
+    """Where a job keeps what it stores when no folder is given: ``name`` in the session's warehouse."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

@@ -11,7 +11,8 @@ from sensorflow.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("local[4]", app_name="sensorflow-tests", shuffle_partitions=8)
+    session = build_session("local[4]", app_name="sensorflow-tests", shuffle_partitions=8,
+                            extra={"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

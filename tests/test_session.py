@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sensorflow.session import has_shared_dir, new_work_dir, spread_small
+from sensorflow.session import new_work_dir, spread_small
 
 
 def test_only_inputs_with_fewer_splits_than_cores_are_spread(spark):
@@ -14,6 +14,5 @@ def test_only_inputs_with_fewer_splits_than_cores_are_spread(spark):
 
 
 def test_work_folders_are_fresh_and_below_the_shared_folder(spark):
-    assert has_shared_dir(spark)
     a, b = new_work_dir(spark, "job"), new_work_dir(spark, "job")
     assert a != b and a.startswith(spark.sparkContext.getCheckpointDir().rstrip("/"))
