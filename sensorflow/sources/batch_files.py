@@ -16,6 +16,10 @@ from pyspark.sql import types as T
 from ..functions.json import array_elements, is_valid_json, reading_elements
 from ..functions.text import all_finite, float32_from_text, is_blank
 from ..schema import MEASUREMENTS, READING_KEYS
+from .storage import file_system, plain_path, write_file
+
+# Batch numbers that share a folder.
+FILES_PER_FOLDER = 10_000
 
 # The columns of Spark's binary-file source.
 BINARY_FILE = T.StructType([
@@ -51,7 +55,7 @@ def file_columns(df: DataFrame, relative_to: str | None = None) -> DataFrame:
     """``path, modified_at, size_bytes, body`` from a binary-file frame."""
     path = F.regexp_replace(F.col("path"), r"^file:(//)?", "")
     if relative_to:
-        prefix = relative_to.rstrip("/") + "/"
+        prefix = plain_path(relative_to) + "/"
         path = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
     return df.select(
         path.alias("path"),
@@ -145,24 +149,33 @@ def batch_bodies(batched: DataFrame, order: tuple[str, ...], keys: tuple[str, ..
 
 
 def write_batch_files(bodies: DataFrame, out: str) -> None:
-    """Write each batch body as its own file under ``<out>/file=<batch file name>/``.
-
-    Per-key batches (see ``batch_bodies``) go under ``<out>/key=<key digest>/``.
-
-    Batches are keyed by name, so writing the same batches again replaces
-    them (dynamic partition overwrite) instead of adding copies.  The
-    writing is spread over ``spark.sql.shuffle.partitions`` tasks by name,
-    each batch in one task; a fixed count keeps adaptive execution from
-    merging all writers into one task when the bodies are small.
+    """Write each batch body as one file ``<out>/from_<n>/batch_<n>_<YYYYMMDD>_<HHMMSS>.json``.
+
+    A folder covers ``FILES_PER_FOLDER`` batch numbers, so none grows without
+    bound.  Per-key batches (see ``batch_bodies``) have a folder per key
+    above it.  The task that holds a body writes its file, so names never
+    pass through one place; writing the same batches again replaces them.
+    The writing is spread over ``spark.sql.shuffle.partitions`` tasks; a
+    fixed count keeps adaptive execution from merging all writers into one
+    task when the bodies are small.  Files written together have no set
+    order of modification times.
     """
     n = int(bodies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cols = ["key", "file"] if "key" in bodies.columns else ["file"]
-    (bodies.select(*cols, "body").repartition(n, *cols).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).text(out))
+    first = F.floor((F.col("batch_id") - 1) / FILES_PER_FOLDER) * FILES_PER_FOLDER + 1
+    name = F.concat_ws("/", *(["key"] if "key" in bodies.columns else []),
+                       F.concat(F.lit("from_"), first.cast("string")), "file")
+
+    def write(rows):
+        store, root = file_system(out)
+        for row in rows:
+            write_file(store, f"{root}/{row['name']}", row["body"].encode("utf-8"))
+
+    store, root = file_system(out)
+    store.create_dir(root, recursive=True)
+    bodies.select(name.alias("name"), "body").repartition(n, "name").foreachPartition(write)
 
 
 def read_written_batches(spark: SparkSession, out: str) -> DataFrame:
-    """Batch files written by ``write_batch_files``: ``path`` (the batch file name) and ``body``."""
-    df = spark.read.option("wholetext", True).text(out)
-    path = F.concat_ws("/", F.col("key"), F.col("file")) if "key" in df.columns else F.col("file")
-    return df.select(path.alias("path"), F.col("value").alias("body"))
+    """Batch files written by ``write_batch_files``: ``path`` (key folder, if any, and file name) and ``body``."""
+    files = read_batch_folder(spark, out, relative_to=out)
+    return files.select(F.regexp_replace("path", r"from_\d+/", "").alias("path"), "body")

@@ -14,10 +14,11 @@ with the same columns).  For each micro-batch it:
 4. keeps the rows of batches still open, and the per-key state, for the
    next micro-batch.
 
-Every table is written to a partition named by the micro-batch id, so a
-replayed micro-batch rewrites the same rows and batch numbers never
-change; batch files are replaced by name.  ``close_open`` closes the open
-batches when consumption stops, as the last batch closes at the end.
+Every table is written to a partition named by the step, so a replayed
+micro-batch rewrites the same rows and batch numbers never change; batch
+files are replaced by name.  Micro-batch ``n`` is step ``2n``.
+``close_open`` closes the open batches when consumption stops, as the last
+batch closes at the end; it is the odd step after the last micro-batch.
 """
 
 from __future__ import annotations
@@ -86,22 +87,22 @@ class TopicConsumer:
                 raise
             return None
 
-    def _latest(self, spark: SparkSession, epoch: int) -> tuple[DataFrame | None, DataFrame | None]:
-        """State and open rows as the last micro-batch before ``epoch`` left them.
+    def _latest(self, spark: SparkSession, step: int | None = None):
+        """The last step before ``step`` (of all, if None), and the state and open rows that it left.
 
-        The state table is written by every micro-batch that saw a key; the
-        open rows are taken from that same micro-batch (none if it left no
-        batch open).
+        Every step that saw a key writes the state table; the open rows are
+        taken from that same step (none if it left no batch open).
         """
         state = self._read(spark, "state", STATE)
         if state is None:
-            return None, None
-        last = state.where(F.col("epoch") < epoch).agg(F.max("epoch")).collect()[0][0]
+            return None, None, None
+        earlier = state if step is None else state.where(F.col("epoch") < step)
+        last = earlier.agg(F.max("epoch")).first()[0]
         if last is None:
-            return None, None
+            return None, None, None
         pending = self._read(spark, "pending", PENDING)
         pending = None if pending is None else pending.where(F.col("epoch") == last).drop("epoch")
-        return state.where(F.col("epoch") == last).drop("epoch"), pending
+        return last, state.where(F.col("epoch") == last).drop("epoch"), pending
 
     def _write(self, df: DataFrame, name: str, epoch: int) -> None:
         (df.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite")
@@ -113,21 +114,24 @@ class TopicConsumer:
         try:
             self._write(quarantine_messages(msgs), "quarantine", epoch)
             decoded = decode_messages(msgs, keep=("partition", "offset", "timestamp"))
-            self._batch(spark, decoded, epoch)
+            self._batch(spark, decoded, 2 * epoch)
         finally:
             msgs.unpersist()
 
-    def _batch(self, spark: SparkSession, decoded: DataFrame, epoch: int) -> None:
-        state, pending = self._latest(spark, epoch)
+    def _batch(self, spark: SparkSession, decoded: DataFrame | None, step: int) -> None:
+        """Batch the open rows and the new ones; without new ones (None), close every batch."""
+        _, state, pending = self._latest(spark, step)
         # The state has one small row per key; keep it as values, since the
         # state table is rewritten below.
         state_rows = state.collect() if state is not None else []
         start = {r["_key"]: (r["clock"], r["closed"]) for r in state_rows}
         state = spark.createDataFrame(state_rows, STATE_VALUES) if state_rows else None
-        rows = decoded if pending is None else decoded.unionByName(pending)
+        rows = pending if decoded is None else decoded if pending is None else decoded.unionByName(pending)
         cached: list = []
         batched = assign_batches(rows, "timestamp", order=ORDER, keys=self.keys, max_rows=self.max_rows,
                                  max_seconds=self.max_seconds, start=start, with_closed=True, cached=cached)
+        if decoded is None:
+            batched = batched.withColumn("closed", F.lit(True))
         # Cut the lineage to the open rows read back from the pending table,
         # which this micro-batch rewrites, and release the batching cache.
         batched = batched.withColumn("_key", key_text(self.keys)).checkpoint(eager=True)
@@ -137,9 +141,9 @@ class TopicConsumer:
             closed = batched.where("closed")
             write_batch_files(batch_bodies(closed, order=("timestamp", *ORDER), keys=tuple(self.keys)),
                               self.path("batches"))
-            self._write(closed.select(*ORDER, *self.keys, "batch_id", "batch_rows", "closed_at"), "assigned", epoch)
-            self._write(batched.where(~F.col("closed")).select(*decoded.columns), "pending", epoch)
-            self._write(self._next_state(batched, state), "state", epoch)
+            self._write(closed.select(*ORDER, *self.keys, "batch_id", "batch_rows", "closed_at"), "assigned", step)
+            self._write(batched.where(~F.col("closed")).select(*rows.columns), "pending", step)
+            self._write(self._next_state(batched, state), "state", step)
         finally:
             batched.unpersist()
 
@@ -163,26 +167,15 @@ class TopicConsumer:
         return updated.unionByName(state.join(updated.select("_key"), "_key", "left_anti"))
 
     def close_open(self, spark: SparkSession) -> None:
-        """Close every open batch, as at the end of consumption."""
-        epoch = 1 << 40
-        state, pending = self._latest(spark, epoch)
-        if pending is None:
-            return
-        state_rows = state.collect()
-        start = {r["_key"]: (r["clock"], r["closed"]) for r in state_rows}
-        cached: list = []
-        batched = assign_batches(pending, "timestamp", order=ORDER, keys=self.keys, max_rows=self.max_rows,
-                                 max_seconds=self.max_seconds, start=start, cached=cached).checkpoint(eager=True)
-        for frame in cached:
-            frame.unpersist()
-        try:
-            write_batch_files(batch_bodies(batched, order=("timestamp", *ORDER), keys=tuple(self.keys)),
-                              self.path("batches"))
-            self._write(batched.select(*ORDER, *self.keys, "batch_id", "batch_rows", "closed_at"), "assigned", epoch)
-            if state_rows:
-                self._write(spark.createDataFrame(state_rows, STATE_VALUES), "state", epoch)
-        finally:
-            batched.unpersist()
+        """Close every open batch, as at the end of consumption.
+
+        This is a step of its own after the last micro-batch: consuming can
+        resume, and the next message then starts a new batch.  If it fails,
+        call it again before consuming resumes.
+        """
+        last, _, pending = self._latest(spark)
+        if pending is not None and last % 2 == 0:
+            self._batch(spark, None, last + 1)
 
     def assignments(self, spark: SparkSession) -> DataFrame:
         """Batch number, size and close time of every message written to a batch file."""

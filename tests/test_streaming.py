@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
 from pyspark.sql import functions as F
 
+from sensorflow.operators.batching import assign_batches
 from sensorflow.sources.batch_files import read_batch_folder
+from sensorflow.sources.topic import decode_messages
 from sensorflow.streaming.files import reading_rows, start_reading_stream
 from sensorflow.streaming.scoring import read_scores, start_scoring
-from sensorflow.streaming.training import read_ledger, start_training
+from sensorflow.streaming.topic import TOPIC_FRAME, start_consumer
+from sensorflow.streaming.training import ROUTED, TierTraining, read_ledger, start_training
 
 BASE = 1_741_000_000
 
@@ -57,16 +61,17 @@ def test_stream_equals_static_read_and_resumes(spark, tmp_path):
 
 
 def training_files(root):
-    # Made-up batch files for the test, starting with an empty one.
+    # Made-up batch files for the test; the first and the last have no content.
     write_batch(root, "batch_1.json", "", 1)
     write_batch(root, "batch_2.json", batch_body(group(0, 3) + group(1, 3) + group(2, 3)), 2)
     write_batch(root, "batch_3.json", batch_body(group(0, 4) + group(1, 4)), 3)
     write_batch(root, "batch_4.json", batch_body([reading(1, 1, 1)] * 3), 4)
     write_batch(root, "batch_5.json", batch_body(group(2, 6)), 5)
     write_batch(root, "batch_6.json", batch_body(group(1, 9)), 6)
+    write_batch(root, "batch_7.json", "", 7)
 
 
-def test_training_routes_refits_and_survives_a_replay(spark, tmp_path):
+def test_training_routes_refits_and_survives_a_restart(spark, tmp_path):
     root = str(tmp_path)
     training_files(root)
     src, state, ck = os.path.join(root, "batches"), os.path.join(root, "state"), os.path.join(root, "ck")
@@ -74,10 +79,10 @@ def test_training_routes_refits_and_survives_a_replay(spark, tmp_path):
     start_training(spark, src, state, ck, relative_to=root, limits=limits).awaitTermination()
     ledger = {r["path"].split("/")[-1]: r for r in read_ledger(spark, state).collect()}
     assert [(ledger[f"batch_{i}.json"]["seq"], ledger[f"batch_{i}.json"]["tier"],
-             ledger[f"batch_{i}.json"]["status"]) for i in range(2, 7)] == [
-        (2, "model_1", "trained"), (3, "model_2", "trained"), (4, "model_3", "skipped"),
-        (5, None, "overflow"), (6, None, "overflow")]
-    assert [ledger[f"batch_{i}.json"]["running_total"] for i in range(2, 7)] == [9, 17, 20, 26, 35]
+             ledger[f"batch_{i}.json"]["status"]) for i in range(1, 8)] == [
+        (1, None, "empty"), (2, "model_1", "trained"), (3, "model_2", "trained"), (4, "model_3", "skipped"),
+        (5, None, "overflow"), (6, None, "overflow"), (7, None, "empty")]
+    assert [ledger[f"batch_{i}.json"]["running_total"] for i in range(1, 8)] == [0, 9, 17, 20, 26, 35, 35]
     assert ledger["batch_2.json"]["silhouette"] > 0.5
     models = spark.read.parquet(os.path.join(state, "models")).collect()
     assert sorted((m["tier"], m["version"]) for m in models) == [("model_1", 2), ("model_2", 3)]
@@ -88,6 +93,23 @@ def test_training_routes_refits_and_survives_a_replay(spark, tmp_path):
     assert sorted(tuple(r) for r in read_ledger(spark, state).drop("epoch").collect()) == before
 
 
+def test_a_micro_batch_that_runs_twice_changes_nothing(spark, tmp_path):
+    root = str(tmp_path)
+    body = batch_body(group(0, 3) + group(1, 3) + group(2, 3))
+    batch = spark.createDataFrame([("batches/batch_1.json", dt.datetime(2025, 3, 3), 9, 9, 1, body)], ROUTED)
+    train = TierTraining(root)
+
+    def stored():
+        kinds = {"history": "parquet", "models": "parquet", "results": "json", "ledger": "parquet"}
+        return {name: sorted(str(r) for r in spark.read.format(kind).load(f"{root}/{name}").collect())
+                for name, kind in kinds.items()}
+
+    train(batch, 0)
+    before = stored()
+    train(batch, 0)
+    assert stored() == before and len(before["models"]) == 1
+
+
 def test_cumulative_training_refits_every_covering_tier(spark, tmp_path):
     root = str(tmp_path)
     training_files(root)
@@ -123,53 +145,76 @@ def test_live_scoring_uses_each_tiers_latest_model_and_resumes(spark, tmp_path):
                    ("batch_2.json", 0, "model_1", 2, 1)]
 
 
-def test_topic_consumer_matches_the_whole_topic_batched_at_once(spark, tmp_path):
-    import datetime as dt
-
-    from sensorflow.operators.batching import assign_batches
-    from sensorflow.sources.topic import decode_messages
-    from sensorflow.streaming.topic import TOPIC_FRAME, start_consumer
-
-    t0 = dt.datetime(2025, 3, 3)
-    frames = []
-    for i in range(120):
-        # Made-up messages for the test, with one broken value.
-        value = b"ping" if i == 7 else json.dumps(reading(0.003, 50 + i % 7, 20)).encode()
-        frames.append((None, value, "telemetry-raw", i % 3, i // 3, t0 + dt.timedelta(seconds=40 * i), 0))
-    root = str(tmp_path)
-    src = os.path.join(root, "topic")
-    df = spark.createDataFrame(frames, TOPIC_FRAME)
+class Topic:
+    """A folder of made-up topic frames, 120 messages with one broken value, and its consumer."""
+
+    def __init__(self, spark, root):
+        t0 = dt.datetime(2025, 3, 3)
+        frames = []
+        for i in range(120):
+            value = b"ping" if i == 7 else json.dumps(reading(0.003, 50 + i % 7, 20)).encode()
+            frames.append((None, value, "telemetry-raw", i % 3, i // 3, t0 + dt.timedelta(seconds=40 * i), 0))
+        self.spark, self.root, self.src = spark, root, os.path.join(root, "topic")
+        self.frames = spark.createDataFrame(frames, TOPIC_FRAME)
 
-    def add_chunk(j):
-        part = os.path.join(src, f"chunk={j}")
-        df.where(f"offset >= {j * 13} AND offset < {(j + 1) * 13 + (100 if j == 2 else 0)}").coalesce(1) \
-            .write.parquet(part)
+    def arrive(self, chunk, first, end):
+        part = os.path.join(self.src, f"chunk={chunk}")
+        self.frames.where(f"offset >= {first} AND offset < {end}").coalesce(1).write.parquet(part)
         for name in os.listdir(part):
-            os.utime(os.path.join(part, name), (BASE + j, BASE + j))
+            os.utime(os.path.join(part, name), (BASE + chunk, BASE + chunk))
 
-    def consume():
-        stream = spark.readStream.schema(TOPIC_FRAME).option("maxFilesPerTrigger", 1) \
-            .option("recursiveFileLookup", True).parquet(src)
-        query, consumer = start_consumer(stream, os.path.join(root, "out"), os.path.join(root, "ck"),
+    def consume(self):
+        stream = self.spark.readStream.schema(TOPIC_FRAME).option("maxFilesPerTrigger", 1) \
+            .option("recursiveFileLookup", True).parquet(self.src)
+        query, consumer = start_consumer(stream, os.path.join(self.root, "out"), os.path.join(self.root, "ck"),
                                          max_rows=10, max_seconds=300)
         query.awaitTermination()
         return consumer
 
+
+def assigned(spark, consumer):
+    return sorted(tuple(r) for r in consumer.assignments(spark).select("partition", "offset", "batch_id",
+                                                                       "batch_rows").collect())
+
+
+def test_topic_consumer_matches_the_whole_topic_batched_at_once(spark, tmp_path):
+    topic = Topic(spark, str(tmp_path))
     # Stop after two chunks, resume when the third has arrived, then resume again with nothing new.
-    add_chunk(0)
-    add_chunk(1)
-    consume()
-    add_chunk(2)
-    consume()
-    consumer = consume()
+    topic.arrive(0, 0, 13)
+    topic.arrive(1, 13, 26)
+    topic.consume()
+    topic.arrive(2, 26, 40)
+    topic.consume()
+    consumer = topic.consume()
     consumer.close_open(spark)
-    got = sorted(tuple(r) for r in consumer.assignments(spark).select("partition", "offset", "batch_id",
-                                                                       "batch_rows").collect())
-    whole = assign_batches(decode_messages(df, keep=("partition", "offset", "timestamp")), "timestamp",
+    got = assigned(spark, consumer)
+    whole = assign_batches(decode_messages(topic.frames, keep=("partition", "offset", "timestamp")), "timestamp",
                            order=("partition", "offset"), max_rows=10, max_seconds=300)
     want = sorted(tuple(r) for r in whole.select("partition", "offset", "batch_id", "batch_rows").collect())
     assert got == want and len(got) == 119
     assert [(r["partition"], r["offset"], r["reason"]) for r in consumer.set_aside(spark).collect()] == [
         (1, 2, "not_json")]
-    files = spark.read.option("wholetext", True).text(os.path.join(root, "out", "batches"))
-    assert files.count() == len({r[2] for r in want})
+    assert read_batch_folder(spark, consumer.path("batches")).count() == len({r[2] for r in want})
+
+
+def test_a_consumer_resumes_after_closing_its_batch_and_its_files_train(spark, tmp_path):
+    topic = Topic(spark, str(tmp_path))
+    topic.arrive(0, 0, 13)
+    first = topic.consume()
+    first.close_open(spark)
+    first.close_open(spark)
+    before = assigned(spark, first)
+    topic.arrive(1, 13, 40)
+    consumer = topic.consume()
+    consumer.close_open(spark)
+    got = assigned(spark, consumer)
+    assert len(before) == 38 and set(before) <= set(got)
+    assert len(got) == len({r[:2] for r in got}) == 119
+    sizes = {b: n for _, _, b, n in got}
+    assert sorted(sizes) == list(range(1, len(sizes) + 1)) and sum(sizes.values()) == 119
+
+    state = os.path.join(str(tmp_path), "state")
+    start_training(spark, consumer.path("batches"), state, os.path.join(str(tmp_path), "ck-training"),
+                   relative_to=consumer.path("batches")).awaitTermination()
+    ledger = {r["path"].split("/")[-1].split("_")[1]: r["valid_rows"] for r in read_ledger(spark, state).collect()}
+    assert ledger == {str(b): n for b, n in sizes.items()}
