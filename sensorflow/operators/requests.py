@@ -6,24 +6,25 @@ A request is ``method``, ``route`` and a JSON ``body``.  Routes are
 with Spark's variant type (``try_parse_json``), so malformed text never
 fails a job.
 
-Answering many logged requests at once: the valid requests' parameters
-stream to the driver and become one predicate each; the stored rows are
-scanned once per chunk of requests and every row emits the ids of the
-requests it matches, which are then counted.  No join pairs every row with
-every request, and any number of requests is answered.
+Answering many logged requests at once: each answerable request becomes one
+row of bounds, and these rows go to every task.  A stored row is parsed once
+and tested against the requests for its tier; the matches are counted per
+request.  The plan is the same for any number of requests up to
+``REQUESTS_PER_PASS``; more are answered in blocks of that size, so what is
+broadcast has a fixed bound.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.json import is_valid_json
 from ..functions.text import is_blank
-from ..operators.query import RANGE_COLUMNS, range_predicate, weather_predicate
+from ..operators.query import POS_INF, RANGE_COLUMNS
 from ..schema import TIERS
 
 FILTER_ROUTE = r"^/results/([^/]+)/filter$"
@@ -32,8 +33,8 @@ WEATHER_ROUTE = "/recommendations/weather"
 WEATHER_KEYS = ("temperature_min", "temperature_max", "humidity_min", "humidity_max")
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
-# Requests answered per pass over the stored rows.
-REQUESTS_PER_PASS = 200
+# Requests answered per pass over the stored rows: at 16 bounds each, about 20 MB in every executor.
+REQUESTS_PER_PASS = 100_000
 
 
 def request_kind(method: Column, route: Column) -> Column:
@@ -91,99 +92,82 @@ def request_status(kind: Column, tier: Column, body: Column, tiers: Sequence[str
             .otherwise(F.lit("ok")))
 
 
-def classify(requests: DataFrame, tiers: Sequence[str] = TIERS) -> DataFrame:
-    """``request_id, kind, tier, status`` for every logged request."""
+def _classified(requests: DataFrame, tiers: Sequence[str] = TIERS) -> DataFrame:
+    """Every logged request with ``kind``, ``tier``, ``status`` and its body."""
     kind = request_kind(F.col("method"), F.col("route"))
     staged = requests.select("request_id", "body", kind.alias("kind"), "route")
     staged = staged.withColumn("tier", request_tier(F.col("kind"), F.col("route")))
-    return staged.select("request_id", "kind", "tier",
+    return staged.select("request_id", "kind", "tier", "body",
                          request_status(F.col("kind"), F.col("tier"), F.col("body"), tiers).alias("status"))
 
 
-def filter_criteria(requests: DataFrame) -> DataFrame:
-    """Answerable filter requests with their criteria: ``request_id, tier, criteria``."""
-    c = classify(requests).where((F.col("kind") == "filter") & (F.col("status") == "ok"))
-    obj = _as_object(F.try_parse_json(F.col("body")))
-    crit = F.transform(F.map_entries(obj), lambda e: F.struct(
-        e["key"].alias("name"),
-        F.try_variant_get(e["value"], "$.min", "double").alias("min"),
-        F.try_variant_get(e["value"], "$.max", "double").alias("max")))
-    return c.join(requests.select("request_id", "body"), "request_id").select(
-        "request_id", "tier", crit.alias("criteria"))
+def classify(requests: DataFrame, tiers: Sequence[str] = TIERS) -> DataFrame:
+    """``request_id, kind, tier, status`` for every logged request."""
+    return _classified(requests, tiers).select("request_id", "kind", "tier", "status")
 
 
-def weather_bounds(requests: DataFrame) -> DataFrame:
-    """Answerable weather requests with their four optional bounds."""
-    c = classify(requests).where((F.col("kind") == "weather") & (F.col("status") == "ok"))
-    obj = _as_object(F.try_parse_json(F.col("body")))
-    return c.join(requests.select("request_id", "body"), "request_id").select(
-        "request_id", *[F.try_variant_get(F.try_element_at(obj, F.lit(k)), "$", "double").alias(k)
-                        for k in WEATHER_KEYS])
+def _answerable(requests: DataFrame, kind: str) -> DataFrame:
+    """The requests of one kind that get an answer, with their body as a map ``asked``."""
+    ok = _classified(requests).where((F.col("kind") == kind) & (F.col("status") == "ok"))
+    return ok.select("request_id", "tier", _as_object(F.try_parse_json(F.col("body"))).alias("asked"))
 
 
-def _matches(rows: DataFrame, predicates, keys: Sequence[str], per_pass: int) -> DataFrame:
-    """Count, per request and ``keys``, the rows each request's predicate accepts.
+def filter_bounds(requests: DataFrame) -> DataFrame:
+    """Answerable filter requests: ``request_id``, ``asked_tier`` and ``bounds`` per stored column.
 
-    ``predicates`` yields ``(request_id, tier or None, Column)``; they are
-    taken ``per_pass`` at a time, each group answered by one pass over
-    ``rows``.  Predicates of a tier are evaluated only on that tier's rows.
+    An unknown name counts as a missing value, which fails any maximum, so
+    requests that bound one from above match nothing and are left out.
     """
-    schema = T.StructType([T.StructField("request_id", T.LongType())] +
-                          [rows.schema[k] for k in keys] + [T.StructField("matches", T.LongType(), False)])
-    out, chunk = None, []
-
-    def answer(chunk):
-        def ids(items):
-            return F.array(*[F.when(p, F.lit(rid).cast("long")) for rid, _, p in items])
-
-        anywhere = [c for c in chunk if c[1] is None]
-        by_tier: dict[str, list] = {}
-        for c in chunk:
-            if c[1] is not None:
-                by_tier.setdefault(c[1], []).append(c)
-        empty = F.array().cast("array<bigint>")
-        routed = empty
-        if by_tier:
-            case = None
-            for tier, items in by_tier.items():
-                cond = F.col("tier") == F.lit(tier)
-                case = F.when(cond, ids(items)) if case is None else case.when(cond, ids(items))
-            routed = case.otherwise(empty)
-        matched = F.concat(ids(anywhere), routed) if anywhere else routed
-        hit = rows.select(*keys, F.explode(F.filter(matched, lambda x: x.isNotNull())).alias("request_id"))
-        return hit.groupBy("request_id", *keys).agg(F.count(F.lit(1)).alias("matches"))
-
-    for item in predicates:
-        chunk.append(item)
-        if len(chunk) == per_pass:
-            part = answer(chunk)
-            out = part if out is None else out.unionByName(part)
-            chunk = []
-    if chunk:
-        part = answer(chunk)
-        out = part if out is None else out.unionByName(part)
-    return out if out is not None else rows.sparkSession.createDataFrame([], schema)
+    def bound(value: Column, end: str) -> Column:
+        return F.try_variant_get(value, f"$.{end}", "double")
 
+    known = F.struct(*[
+        F.struct(*[bound(F.try_element_at("asked", F.lit(c)), end).alias(end) for end in ("min", "max")]).alias(c)
+        for c in RANGE_COLUMNS])
+    hopeless = F.exists(F.map_entries("asked"),
+                        lambda e: ~e["key"].isin(list(RANGE_COLUMNS)) & bound(e["value"], "max").isNotNull())
+    return _answerable(requests, "filter").where(~hopeless).select(
+        "request_id", F.col("tier").alias("asked_tier"), known.alias("bounds"))
 
-def answer_filters(requests: DataFrame, rows: DataFrame, per_pass: int = REQUESTS_PER_PASS) -> DataFrame:
-    """Per answerable filter request and stored cluster: the count of matching rows.
 
-    Request parameters stream to the driver a partition at a time; they
-    become one predicate each.
-    """
-    def predicates():
-        for r in filter_criteria(requests).toLocalIterator():
-            ranges = {c["name"]: {"min": c["min"], "max": c["max"]} for c in r["criteria"]}
-            yield r["request_id"], r["tier"], range_predicate(ranges, RANGE_COLUMNS, unknown="infinite")
+def weather_bounds(requests: DataFrame) -> DataFrame:
+    """Answerable weather requests: ``request_id`` and ``bounds`` of temperature and humidity."""
+    return _answerable(requests, "weather").select("request_id", F.struct(*[
+        F.struct(*[F.try_variant_get(F.try_element_at("asked", F.lit(f"{name}_{end}")), "$", "double").alias(end)
+                   for end in ("min", "max")]).alias(c)
+        for c, name in (("temp", "temperature"), ("humidity", "humidity"))]).alias("bounds"))
+
+
+def _within(columns: Sequence[str]) -> Column:
+    """Whether a stored row lies in a request's bounds; a missing value counts as +infinity."""
+    test = F.lit(True)
+    for c in columns:
+        value, bound = F.coalesce(F.col(c).cast("double"), F.lit(POS_INF)), F.col("bounds")[c]
+        test = (test & (bound["min"].isNull() | ((value >= bound["min"]) & ~F.isnan(value)))
+                & (bound["max"].isNull() | (value <= bound["max"])))
+    return test
+
+
+def _matches(rows: DataFrame, asked: DataFrame, test: Column, keys: Sequence[str], per_pass: int) -> DataFrame:
+    """Count, per request and ``keys``, the rows that pass ``test`` with the request's bounds."""
+    blocks = max(1, -(-asked.count() // per_pass))
+    parts = []
+    for i in range(blocks):
+        block = asked.where(F.pmod(F.xxhash64("request_id"), F.lit(blocks)) == i) if blocks > 1 else asked
+        parts.append(rows.join(F.broadcast(block), test).groupBy("request_id", *keys)
+                     .agg(F.count(F.lit(1)).alias("matches")))
+    return reduce(DataFrame.unionByName, parts)
 
-    return _matches(rows, predicates(), ["prediction"], per_pass)
+
+def answer_filters(requests: DataFrame, rows: DataFrame, per_pass: int = REQUESTS_PER_PASS) -> DataFrame:
+    """Per answerable filter request and stored cluster: the count of matching rows."""
+    test = (F.col("tier") == F.col("asked_tier")) & _within(RANGE_COLUMNS)
+    return _matches(rows, filter_bounds(requests), test, ["prediction"], per_pass)
 
 
 def answer_weather(requests: DataFrame, rows: DataFrame, per_pass: int = REQUESTS_PER_PASS) -> DataFrame:
     """Per answerable weather request and device: the count of stored rows in bounds."""
-    preds = ((r["request_id"], None, weather_predicate(*[r[k] for k in WEATHER_KEYS]))
-             for r in weather_bounds(requests).toLocalIterator())
-    return _matches(rows, preds, ["device"], per_pass)
+    return _matches(rows, weather_bounds(requests), _within(("temp", "humidity")), ["device"], per_pass)
 
 
 def answer_all_results(requests: DataFrame, rows: DataFrame) -> DataFrame:

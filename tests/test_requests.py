@@ -64,6 +64,17 @@ def test_filters_count_matches_per_cluster(spark):
     assert got == [(1, 0, 2), (1, 1, 1)]
 
 
+def test_blocks_of_requests_give_the_same_answers(spark):
+    # Made-up requests for the test: unknown names, missing values and many requests with one answer.
+    bodies = ['{"pressure": {"min": 5}}', '{"pressure": {"max": 5}}', '{"co": {"min": 1}}', '{"co": {"max": 1}}',
+              '{"prediction": {"min": 1, "max": 1}}', '{"temp": {}}'] * 5
+    many = spark.createDataFrame([(i, "POST", "/results/model_1/filter", b) for i, b in enumerate(bodies)],
+                                 log(spark).schema)
+    want = sorted((i, p, 2) for i in range(30) for p in (0, 1) if i % 6 in (0, 2, 5) or (i % 6 == 4 and p == 1))
+    for per_pass in (100, 7):
+        assert sorted(tuple(r) for r in answer_filters(many, stored(spark), per_pass).collect()) == want
+
+
 def test_weather_counts_matches_per_device_across_tiers(spark):
     got = sorted(tuple(r) for r in answer_weather(log(spark), stored(spark)).collect())
     assert got == [(11, "a", 3), (11, "b", 1)]
