@@ -37,13 +37,13 @@ def tier_of(total: Column, valid_rows: Column, limits: Sequence[int] = TIER_LIMI
 
 
 def route_files(files: DataFrame, limits: Sequence[int] = TIER_LIMITS, tiers: Sequence[str] = TIERS,
-                overflow: str = "drop") -> DataFrame:
+                overflow: str = "drop", order: Sequence[str] = ORDER) -> DataFrame:
     """Add ``running_total`` and ``tier`` to a frame of files with ``valid_rows``.
 
-    Input columns: ``path``, ``modified_at``, ``valid_rows`` (and any other).
+    Input columns: those of ``order``, ``valid_rows`` (and any other).
     The running total is a distributed prefix sum, not a single-task window.
     """
-    with_total = running_total(files, ORDER, "valid_rows")
+    with_total = running_total(files, order, "valid_rows")
     return with_total.withColumn(
         "tier", tier_of(F.col("running_total"), F.col("valid_rows"), limits, tiers, overflow))
 

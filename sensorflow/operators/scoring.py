@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.vectors import nearest_fixed_center
+from ..functions.vectors import nearest_fixed_center, squared_distance_to
 
 
 def score_all_tiers(df: DataFrame, models: list[dict], features: str = "features") -> DataFrame:
@@ -40,6 +40,15 @@ def predict_for_tier(features: Column, tier: Column, models: list[dict]) -> Colu
     return expr if expr is not None else F.lit(None).cast("int")
 
 
+def distance_for_tier(features: Column, tier: Column, models: list[dict]) -> Column:
+    """Euclidean distance to the nearest centre of each row's own tier (null for tiers without a model)."""
+    expr = F.lit(None).cast("double")
+    for m in models:
+        nearest = F.array_min(F.array(*[squared_distance_to(features, c) for c in m["centers"]]))
+        expr = F.when(tier == F.lit(m["tier"]), F.sqrt(nearest)).otherwise(expr)
+    return expr
+
+
 def version_for_tier(tier: Column, models: list[dict]) -> Column:
     """Model version in force for each row's tier (null without one)."""
     expr = None

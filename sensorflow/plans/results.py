@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators.clustering import silhouette
 from ..operators.models import collect_latest
 from ..operators.query import filter_ranges, recommend, select_tier
-from ..operators.scoring import predict_for_tier, version_for_tier
+from ..operators.scoring import distance_for_tier, predict_for_tier, version_for_tier
 from ..schema import RESULT_COLUMNS, TIERS
 from ..session import read_table, spread_small
 from ..sources.results import parse_result_files, scan_result_files
@@ -99,6 +99,22 @@ def prediction_consistency_job(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("_miss"), F.lit(1))).alias("mismatches"))
 
 
+def distant_readings_job(spark: SparkSession, folder: str, places: int = 100) -> DataFrame:
+    """Each tier's stored readings farthest from every centre of its latest model, to find faulty sensors.
+
+    Readings at equal distance share a place, so ties at the last place are
+    all listed.  Spark keeps only the leading places of each task before the
+    shuffle, so a tier's rows never meet in one task.
+    """
+    models = collect_latest(read_table(spark, folder, "model_versions"))
+    rows = stored_rows(spark, folder, tiers=None).select(
+        "tier", "device", "ts", distance_for_tier(F.col("features"), F.col("tier"), models).alias("distance"))
+    farthest_first = Window.partitionBy("tier").orderBy(F.col("distance").desc())
+    return (rows.where(F.col("distance").isNotNull()).withColumn("place", F.rank().over(farthest_first))
+            .where(F.col("place") <= places)
+            .select("tier", F.col("place").cast("long").alias("place"), "device", "ts", "distance"))
+
+
 def tier_select_job(spark: SparkSession, folder: str, tier: str = "model_1") -> DataFrame:
     """One tier's stored rows (an unknown tier name is an error); the scan reads only that tier."""
     return select_tier(stored_rows(spark, folder, tiers=[tier]), tier).select(*RESULT_COLUMNS)
@@ -192,6 +208,20 @@ SILHOUETTE_SQL = f"""{STORED_ROWS_SQL}, pts AS (
 SELECT tier, count(*) AS rows, CASE WHEN max(k) > 1 THEN avg(s) END AS silhouette FROM scored GROUP BY tier
 """
 
+DISTANT_READINGS_SQL = f"""{STORED_ROWS_SQL}, latest AS (
+  SELECT tier, centers FROM model_versions
+  WHERE centers IS NOT NULL AND len(centers) > 0
+  QUALIFY row_number() OVER (PARTITION BY tier ORDER BY version DESC) = 1
+), far AS (
+  SELECT s.tier, s.device, s.ts,
+         sqrt(list_min(list_transform(l.centers, lambda c: list_sum(list_transform(list_zip(c, s.features),
+                                                                                lambda p: (p[1] - p[2]) ^ 2))))) AS distance
+  FROM stored s JOIN latest l USING (tier) WHERE s.features IS NOT NULL
+)
+SELECT tier, place, device, ts, distance
+FROM (SELECT *, rank() OVER (PARTITION BY tier ORDER BY distance DESC) AS place FROM far) WHERE place <= 100
+"""
+
 PREDICTION_CONSISTENCY_SQL = f"""{STORED_ROWS_SQL}, latest AS (
   SELECT tier, version, centers FROM model_versions
   WHERE centers IS NOT NULL AND len(centers) > 0

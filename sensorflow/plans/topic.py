@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.batching import assign_batches
-from ..session import read_table, spread_small
+from ..operators.routing import route_files
+from ..operators.scoring import predict_for_tier
+from ..session import read_table, spread_small, store_dir
+from ..sources.batch_files import batch_bodies, batch_number, read_batch_folder, write_batch_files
 from ..sources.topic import decode_messages, quarantine_messages
+from .batches import file_counts, fit_tiers, tier_readings
 
 
 def topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,6 +49,34 @@ def topic_to_batch_files_job(spark: SparkSession, folder: str) -> DataFrame:
     return topic_batches(spark, folder).select("partition", "offset", "batch_id", "batch_rows")
 
 
+def topic_tier_training_job(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Train the tiers from the backlog topic: batch files, whole files to tiers, a clustering per tier.
+
+    Set-aside messages, batch files, models and scored readings are stored
+    under ``out_root``, by default the folder ``topic_training`` of the
+    session's warehouse.  Each run writes its batch files to a folder of its
+    own; the rest is replaced.
+    """
+    root = out_root or store_dir(spark, "topic_training")
+    messages = spread_small(read_table(spark, folder, "topic_backlog"))
+    quarantine_messages(messages).write.mode("overwrite").parquet(f"{root}/set_aside")
+    order = ("partition", "offset")
+    decoded = decode_messages(messages, keep=(*order, "timestamp"), whole="message")
+    written = f"{root}/batches-{uuid.uuid4().hex[:12]}"
+    cached: list = []
+    batched = assign_batches(decoded, "timestamp", order=order, cached=cached)
+    write_batch_files(batch_bodies(batched, order=("timestamp", *order)), written)
+    for frame in cached:
+        frame.unpersist()
+
+    files = spread_small(read_batch_folder(spark, written))
+    counts = file_counts(files).withColumn("batch_id", batch_number("path"))
+    routed = route_files(counts, order=("batch_id",))
+    models = [{"tier": tier, "centers": model.centers}
+              for tier, model in fit_tiers(files, routed, out_root=root).items() if model is not None]
+    rows = tier_readings(files, routed, [m["tier"] for m in models])
+    return rows.select("tier", batch_number("path").alias("batch_id"), "element", "features",
+                       predict_for_tier(F.col("features"), F.col("tier"), models).alias("prediction"))
 
 
 def count_or_time_batches_job(spark: SparkSession, folder: str) -> DataFrame:

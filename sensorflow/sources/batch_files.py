@@ -133,9 +133,12 @@ def batch_bodies(batched: DataFrame, order: tuple[str, ...], keys: tuple[str, ..
     ``batched`` holds the nine reading keys plus ``batch_id`` and
     ``closed_at`` (see ``assign_batches``); ``order`` gives the readings'
     order inside a batch.  A batch holds at most the batch row limit, so
-    gathering one batch's readings into its body is bounded.
+    gathering one batch's readings into its body is bounded.  Where a column
+    ``message`` holds a reading's whole JSON object, that is what is written.
     """
     obj = F.to_json(F.struct(*[F.col(k) for k in READING_KEYS]), {"ignoreNullFields": "false"})
+    if "message" in batched.columns:
+        obj = F.coalesce("message", obj)
     name = F.concat(F.lit("batch_"), F.col("batch_id").cast("string"), F.lit("_"),
                     utc_text(F.col("closed_at"), "yyyyMMdd_HHmmss"), F.lit(".json"))
     grouped = batched.groupBy(*keys, "batch_id", "closed_at").agg(
@@ -175,6 +178,11 @@ def write_batch_files(bodies: DataFrame, out: str) -> None:
     bodies.select(name.alias("name"), "body").repartition(n, "name").foreachPartition(write)
 
 
+def batch_number(path: Column | str) -> Column:
+    """The batch number in a batch file's name."""
+    return F.regexp_extract(path, r"batch_(\d+)_[^/]*$", 1).cast("long")
+
+
 def read_written_batches(spark: SparkSession, out: str) -> DataFrame:
     """Batch files written by ``write_batch_files``: ``path`` (key folder, if any, and file name) and ``body``."""
     files = read_batch_folder(spark, out, relative_to=out)

@@ -10,11 +10,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.json import is_object_parse, is_valid_json, parse_object
 from ..schema import RAW_READING, READING_KEYS, TOPIC
 
 
+# The columns of a topic frame as Spark's Kafka source gives them.
+TOPIC_FRAME = T.StructType([
+    T.StructField("key", T.BinaryType(), True),
+    T.StructField("value", T.BinaryType(), True),
+    T.StructField("topic", T.StringType(), True),
+    T.StructField("partition", T.IntegerType(), True),
+    T.StructField("offset", T.LongType(), True),
+    T.StructField("timestamp", T.TimestampType(), True),
+    T.StructField("timestampType", T.IntegerType(), True),
+])
+
+
 def value_text(value: Column) -> Column:
     """The message value as text (bytes taken as they are)."""
     return value.cast("string")
@@ -36,18 +49,21 @@ def undecodable_reason(value: Column) -> Column:
             .otherwise(F.lit("not_object")))
 
 
-def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
+                    whole: str | None = None) -> DataFrame:
     """Messages that are one JSON object, as ``keep`` plus the nine reading keys as text.
 
     A JSON string gives its characters; another JSON value gives its JSON
-    text; missing keys and JSON null give null; extra keys are ignored.
+    text; missing keys and JSON null give null; extra keys are ignored.  With
+    ``whole``, a column of that name holds the message's whole text.
     """
     text = value_text(F.col("value"))
     parsed = parse_object(text, RAW_READING)
     ok = F.is_valid_utf8(text) & is_object_parse(parsed, text)
-    return (messages.select(*keep, parsed.alias("_r"), F.coalesce(ok, F.lit(False)).alias("_ok"))
+    texts = [text.alias(whole)] if whole else []
+    return (messages.select(*keep, *texts, parsed.alias("_r"), F.coalesce(ok, F.lit(False)).alias("_ok"))
             .where("_ok")
-            .select(*keep, *[F.col("_r")[k].alias(k) for k in READING_KEYS]))
+            .select(*keep, *[F.col("_r")[k].alias(k) for k in READING_KEYS], *([whole] if whole else [])))
 
 
 def quarantine_messages(messages: DataFrame) -> DataFrame:
@@ -77,3 +93,21 @@ def subscribe(spark: SparkSession, servers: str, topic: str = TOPIC, starting: s
     return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
             .option("subscribe", topic).option("startingOffsets", starting)
             .option("failOnDataLoss", "true").load())
+
+
+def publish_to_folder(messages: DataFrame, folder: str, topic: str = TOPIC) -> None:
+    """Append keyless messages to a folder that stands in for a topic.
+
+    ``messages`` holds ``partition, offset, timestamp, value``.
+    """
+    given = {"topic": F.lit(topic), **{c: F.col(c) for c in ("partition", "offset", "timestamp", "value")}}
+    frames = messages.select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in TOPIC_FRAME])
+    frames.write.mode("append").parquet(folder)
+
+
+def subscribe_to_folder(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the messages of a stand-in topic folder: all that wait at once, or so many files at a time."""
+    reader = spark.readStream.schema(TOPIC_FRAME).option("maxFileAge", "36500d")
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)

@@ -36,17 +36,6 @@ from ..schema import BATCH_MAX_ROWS, BATCH_MAX_SECONDS, RAW_READING
 from ..sources.batch_files import batch_bodies, write_batch_files
 from ..sources.topic import decode_messages, quarantine_messages
 
-# The columns of a topic frame as Spark's Kafka source gives them.
-TOPIC_FRAME = T.StructType([
-    T.StructField("key", T.BinaryType(), True),
-    T.StructField("value", T.BinaryType(), True),
-    T.StructField("topic", T.StringType(), True),
-    T.StructField("partition", T.IntegerType(), True),
-    T.StructField("offset", T.LongType(), True),
-    T.StructField("timestamp", T.TimestampType(), True),
-    T.StructField("timestampType", T.IntegerType(), True),
-])
-
 ORDER = ("partition", "offset")
 EPOCH = T.StructField("epoch", T.LongType())
 # Per key: the clock of its open batch (µs) and the batches it has closed.
@@ -63,6 +52,7 @@ PENDING = T.StructType([
     T.StructField("offset", T.LongType()),
     T.StructField("timestamp", T.TimestampType()),
     *RAW_READING.fields,
+    T.StructField("message", T.StringType()),
     EPOCH,
 ])
 
@@ -113,7 +103,7 @@ class TopicConsumer:
         msgs = frames.select("partition", "offset", "timestamp", "value").persist()
         try:
             self._write(quarantine_messages(msgs), "quarantine", epoch)
-            decoded = decode_messages(msgs, keep=("partition", "offset", "timestamp"))
+            decoded = decode_messages(msgs, keep=("partition", "offset", "timestamp"), whole="message")
             self._batch(spark, decoded, 2 * epoch)
         finally:
             msgs.unpersist()

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators.batching import assign_batches
 from sensorflow.sources.batch_files import read_batch_folder
-from sensorflow.sources.topic import decode_messages
+from sensorflow.sources.topic import TOPIC_FRAME, decode_messages
 from sensorflow.streaming.files import reading_rows, start_reading_stream
 from sensorflow.streaming.scoring import read_scores, start_scoring
-from sensorflow.streaming.topic import TOPIC_FRAME, start_consumer
+from sensorflow.streaming.topic import start_consumer
 from sensorflow.streaming.training import ROUTED, TierTraining, read_ledger, start_training
 
 BASE = 1_741_000_000
