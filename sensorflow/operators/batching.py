@@ -111,6 +111,12 @@ def enter(seg: dict, rows: int, clock: int, max_rows: int, max_us: int) -> tuple
     return 1 + int(seg["closes"][e]), int(seg["open_rows"][e]), int(seg["open_clock"][e]), e
 
 
+def _before(start: dict | None, key: str) -> tuple[int | None, int]:
+    """A key's clock (None: it starts at the next row) and closed batches from before these rows."""
+    clock, closed = (start or {}).get(key) or (None, 0)
+    return None if clock is None else int(clock), int(closed)
+
+
 def _segments(keys: list[str]) -> list[tuple[int, int]]:
     n = len(keys)
     k = np.asarray(keys, dtype=object)
@@ -135,9 +141,7 @@ def summarise_partition(t: np.ndarray, keys: list[str], max_rows: int, max_us: i
              "segments": np.array([len(segs)])}
     if len(segs) > 1:
         a2, b2 = segs[-1]
-        before = (start or {}).get(keys[a2])
-        closes, open_rows, open_clock = batch_bounds(t[a2:b2], max_rows, max_us, 0,
-                                                     int(before[0]) if before else None)
+        closes, open_rows, open_clock = batch_bounds(t[a2:b2], max_rows, max_us, 0, _before(start, keys[a2])[0])
         parts["last_outcome"] = np.array([len(closes), open_rows, open_clock, t[b2 - 1]], dtype=np.int64)
     buf = io.BytesIO()
     np.savez_compressed(buf, **parts)
@@ -182,8 +186,8 @@ def chain_partitions(summaries, max_rows: int, max_us: int, start: dict | None =
             if open_b is not None:
                 flush(open_b, open_b["rows"], open_b["last"])
                 open_b = None
-            before = start.get(first_key)
-            rows, clock, ids = (0, int(before[0]), int(before[1])) if before else (0, int(seg["head"][0]), 0)
+            rows, (clock, ids) = 0, _before(start, first_key)
+            clock = int(seg["head"][0]) if clock is None else clock
         st.update(first_rows=rows, first_clock=clock, first_ids=ids)
         only = last_outcome is None
         closes, o_rows, o_clock, e = enter(seg, rows, clock, max_rows, max_us)
@@ -230,8 +234,7 @@ def label_partition(t: np.ndarray, keys: list[str], state: dict, max_rows: int,
         if s_idx == 0:
             rows, clock, ids = state["first_rows"], state["first_clock"], state["first_ids"]
         else:
-            before = (start or {}).get(keys[a])
-            rows, clock, ids = (0, int(before[0]), int(before[1])) if before else (0, None, 0)
+            rows, (clock, ids) = 0, _before(start, keys[a])
         closes, _, _ = batch_bounds(t[a:b], max_rows, max_us, rows, clock)
         edges = [a] + [a + e + 1 for e in closes]
         if edges[-1] < b:
@@ -269,7 +272,8 @@ def assign_batches(df: DataFrame, time_col: str, order: Sequence[str] = (), keys
     sequence.  ``closed_at`` is the time of the batch's last row.
 
     To continue an earlier run, ``start`` maps a key (``key_text`` of its
-    values) to ``(clock, closed batches)`` in microseconds and count, and
+    values) to ``(clock, closed batches)`` in microseconds (None: the next row
+    starts the clock) and count, and
     the rows of that key's still-open batch are included in ``df``.  With
     ``with_closed`` a ``closed`` column tells batches closed by the count
     or time rule from those merely ended by the end of the rows.

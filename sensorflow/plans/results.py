@@ -216,10 +216,11 @@ DISTANT_READINGS_SQL = f"""{STORED_ROWS_SQL}, latest AS (
   SELECT s.tier, s.device, s.ts,
          sqrt(list_min(list_transform(l.centers, lambda c: list_sum(list_transform(list_zip(c, s.features),
                                                                                 lambda p: (p[1] - p[2]) ^ 2))))) AS distance
-  FROM stored s JOIN latest l USING (tier) WHERE s.features IS NOT NULL
+  FROM stored s JOIN latest l USING (tier)
 )
 SELECT tier, place, device, ts, distance
-FROM (SELECT *, rank() OVER (PARTITION BY tier ORDER BY distance DESC) AS place FROM far) WHERE place <= 100
+FROM (SELECT *, rank() OVER (PARTITION BY tier ORDER BY distance DESC NULLS LAST) AS place FROM far)
+WHERE place <= 100 AND distance IS NOT NULL
 """
 
 PREDICTION_CONSISTENCY_SQL = f"""{STORED_ROWS_SQL}, latest AS (

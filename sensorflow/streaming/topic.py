@@ -131,9 +131,12 @@ class TopicConsumer:
             closed = batched.where("closed")
             write_batch_files(batch_bodies(closed, order=("timestamp", *ORDER), keys=tuple(self.keys)),
                               self.path("batches"))
-            self._write(closed.select(*ORDER, *self.keys, "batch_id", "batch_rows", "closed_at"), "assigned", step)
+            self._write(closed.select(*ORDER, "timestamp", *self.keys, "batch_id", "batch_rows", "closed_at"), "assigned", step)
             self._write(batched.where(~F.col("closed")).select(*rows.columns), "pending", step)
-            self._write(self._next_state(batched, state), "state", step)
+            state = self._next_state(batched, state)
+            if decoded is None:  # the next message starts the clock
+                state = state.withColumn("clock", F.lit(None).cast("long"))
+            self._write(state, "state", step)
         finally:
             batched.unpersist()
 
@@ -160,7 +163,7 @@ class TopicConsumer:
         """Close every open batch, as at the end of consumption.
 
         This is a step of its own after the last micro-batch: consuming can
-        resume, and the next message then starts a new batch.  If it fails,
+        resume, and the next message then starts a new batch and its clock.  If it fails,
         call it again before consuming resumes.
         """
         last, _, pending = self._latest(spark)
@@ -168,7 +171,7 @@ class TopicConsumer:
             self._batch(spark, None, last + 1)
 
     def assignments(self, spark: SparkSession) -> DataFrame:
-        """Batch number, size and close time of every message written to a batch file."""
+        """Time, batch number, batch size and close time of every message written to a batch file."""
         return spark.read.parquet(self.path("assigned")).drop("epoch")
 
     def set_aside(self, spark: SparkSession) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sensorflow.functions.vectors import nearest_center, nearest_fixed_center
 from sensorflow.operators.clustering import (distinct_points_at_least, fit_kmeans, fit_per_row, kmeans_points,
                                              renumber_centers, silhouette)
+from sensorflow.plans.readings import assemble_features_job, cluster_count_comparison_job
 
 
 def test_silhouette_closed_form_matches_known_value(spark):
@@ -99,3 +100,24 @@ def test_silhouette_from_model_sums_equals_the_grouped_form(spark):
 
     want = silhouette(scored).collect()[0]["silhouette"]
     assert silhouette_from_stats(scored, model.extra["stats"]) == pytest.approx(want, rel=1e-9)
+
+
+def test_comparison_of_cluster_counts_follows_from_its_centres(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    x = np.array([r["features"] for r in assemble_features_job(spark, folder).select("features").collect()])
+    rows = {r["k"]: r for r in cluster_count_comparison_job(spark, folder).collect()}
+    assert sorted(rows) == [2, 3, 4, 5, 6]
+    for k, r in rows.items():
+        centers = np.array(r["centers"])
+        d = ((x[:, None] - centers[None]) ** 2).sum(-1)
+        nearest = d.argmin(1)
+        assert len(centers) == k and centers.tolist() == sorted(centers.tolist())
+        assert np.allclose([x[nearest == c].mean(0) for c in range(k)], centers, rtol=1e-3)
+        assert np.isclose(r["cost"], d.min(1).sum())
+        assert -1 <= r["silhouette"] <= 1
+
+
+def test_a_fit_has_all_its_clusters(spark):
+    points = [[float(v)] * 5 for v in (0, 0, 0, 1, 50, 51, 1000)]
+    model = fit_kmeans(spark.createDataFrame([(p,) for p in points], "features array<double>"), k=5)
+    assert sorted(model.extra["sizes"]) == [1, 1, 1, 1, 3]
