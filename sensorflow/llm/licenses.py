@@ -1,10 +1,11 @@
-"""Licence statements in documents, found by a trained classifier of paragraphs.
+"""Licence statements in documents, found by a trained classifier of passages.
 
 A multinomial logistic regression over hashed words and word pairs tells licence
-families and ordinary paragraphs apart.  It is trained on variants of known
-statements, and on paragraphs of the corpus as the unknown class.  Held-out
-paragraphs set the probability that a family needs.  A prediction counts only
-if the paragraph also holds most word pairs of one of the family's templates.
+families and ordinary text apart.  It is trained on variants of known
+statements, and on lines of the corpus as the unknown class.  Held-out
+lines set the probability that a family needs.  Passages to judge are those that
+hold most word pairs of a template, wherever in a paragraph they start and however
+its lines are wrapped.
 """
 
 from __future__ import annotations
@@ -137,16 +138,53 @@ def train(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES) -> Licen
     return LicenseModel(classes, model.weights, model.bias, max(MIN_PROBABILITY, limit))
 
 
+def _passages(hits: Sequence[tuple[int, int]], line: np.ndarray, part: np.ndarray, count: int, longest: int) -> set[tuple]:
+    """Stretches of words with enough of a template's ``count`` word pairs: share (negative), length, first word and end.
+
+    ``hits`` are the places of its pairs.  A stretch lies in one paragraph (``part``), and
+    is at most ``longest`` words long or else a whole line.
+    """
+    if len({pair for _, pair in hits}) < MIN_SHARE * count:
+        return set()
+    out, lines = set(), {}
+    for i, (first, pair) in enumerate(hits):
+        if line[first] == line[first + 1]:
+            lines.setdefault(int(line[first]), set()).add(pair)
+        seen, end = set(), first
+        for at, other in hits[i:i + longest]:
+            if at + 2 > first + longest or part[at] != part[first]:
+                break
+            if other not in seen:
+                seen.add(other)
+                end = at + 2
+        if len(seen) >= MIN_SHARE * count:
+            out.add((-len(seen) / count, end - first, first, end))
+    for number, seen in lines.items():
+        if len(seen) >= MIN_SHARE * count:
+            first, end = np.searchsorted(line, [number, number + 1]).tolist()
+            out.add((-len(seen) / count, end - first, first, end))
+    return out
+
+
 def find_licenses(docs: DataFrame, model: LicenseModel, templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
-    """Licence statements, one row for each paragraph that is one.
+    """Licence statements, one row for each, also if it is wrapped over lines or stands inside a long paragraph.
 
-    Returns ``doc_id``, ``line`` (from 1), ``family``, ``probability`` and ``likeness``,
-    the share of the closest template's word pairs.  Null and empty texts have no
-    paragraphs; repeated rows and null ids are searched like others.
+    Returns ``doc_id``, ``line`` (from 1, where the statement starts), ``family``,
+    ``probability`` and ``likeness``, the share of the closest template's word pairs.
+    Lines without words end a paragraph and with it a statement.  Null and empty texts
+    have no statements; repeated rows and null ids are searched like others.
     """
+    known = [_WORD.findall(t.lower()) for family in templates.values() for t in family]
 
     def start() -> Callable:
         hashed: dict[str, int] = {}
+        owners: dict[int, list[int]] = {}
+        for i, words in enumerate(known):
+            for one, two in set(zip(words, words[1:])):
+                owners.setdefault(_hash(one) * _MIX + _hash(two), []).append(i)
+        counts = [len(set(zip(words, words[1:]))) for words in known]
+        likely = np.zeros(BUCKETS, bool)
+        likely[[pair % BUCKETS for pair in owners]] = True
 
         def each(key, text):
             words = _WORD.findall((text or "").lower())
@@ -158,24 +196,30 @@ def find_licenses(docs: DataFrame, model: LicenseModel, templates: dict[str, lis
                 hashed[w] = _hash(w)
             one = np.fromiter(map(hashed.__getitem__, words), np.int64, len(words))
             stop = one == _hash("\n")
-            line = np.cumsum(stop)
-            inner = ~stop
-            both = inner[:-1] & inner[1:]
-            at = np.concatenate([line[inner], line[1:][both]])
-            bucket = np.concatenate([one[inner], (one[:-1] * _MIX + one[1:])[both]]) % BUCKETS
-            sizes = np.maximum(np.bincount(at, minlength=line[-1] + 1), 1)
-            margins = np.array([b + np.bincount(at, w[bucket], len(sizes)) / sizes for w, b in zip(model.weights, model.bias)])
-            out = []
-            paragraphs = None
-            for i in np.flatnonzero(margins[1:].max(0) > margins[0]).tolist():
-                paragraphs = paragraphs or text.split("\n")
-                family, chance = model.predict(paragraphs[i])
+            inner = np.flatnonzero(~stop)
+            line, one = np.cumsum(stop)[inner], one[inner]
+            pairs = one[:-1] * _MIX + one[1:]
+            breaks = np.diff(line) > 1
+            at = np.flatnonzero(likely[pairs % BUCKETS] & ~breaks)
+            hits: dict[int, list[tuple[int, int]]] = {}
+            for place, pair in zip(at.tolist(), pairs[at].tolist()):
+                for i in owners.get(pair, ()):
+                    hits.setdefault(i, []).append((place, pair))
+            part = np.concatenate([[0], np.cumsum(breaks)])
+            passages = set().union(*(_passages(found, line, part, counts[i], 2 * len(known[i])) for i, found in hits.items()))
+            out, taken = [], np.zeros(len(inner), bool)
+            for _, _, first, end in sorted(passages):
+                if taken[first:end].any():
+                    continue
+                passage = " ".join(words[i] for i in inner[first:end].tolist())
+                family, chance = model.predict(passage)
                 if family == UNKNOWN or chance < model.limit:
                     continue
-                likeness = _likeness(paragraphs[i], templates[family])
+                likeness = _likeness(passage, templates[family])
                 if likeness >= MIN_SHARE:
-                    out.append((key, i + 1, family, chance, likeness))
-            return out
+                    taken[first:end] = True
+                    out.append((key, int(line[first]) + 1, family, chance, likeness))
+            return sorted(out, key=lambda row: row[1])
 
         return each
 

@@ -26,6 +26,36 @@ def test_statements_are_found_and_ordinary_text_is_not(spark, data_root):
     assert licenses.find_licenses(docs, model).select("doc_id").distinct().count() == known
 
 
+#: Notices as they stand in source files; the names and the text around them are made up for the test.
+WRAPPED = [
+    """# Copyright 2020 A. Writer
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.""",
+    """/*
+ * Some module.
+ *
+ * This program is free software: you can
+ * redistribute it and/or modify it under
+ * the terms of the GNU General
+ * Public License
+ */""",
+    "A tool.\n\nThis work is licensed under a Creative\nCommons Attribution 4.0\nInternational License.",
+    "We walked to the river and " * 30 + "came home. Released under the MIT License. " + "Then it rained on the old town. " * 30,
+    "Released under\n\nthe MIT License.\n\nAll rights\n\nreserved seats",
+    "Released under the MIT License.\nReleased under the MIT License. All rights reserved.",
+]
+
+
+def test_wrapped_statements_and_long_paragraphs(spark, data_root):
+    model = licenses.train(read_table(spark, os.path.join(data_root, "sf0.001"), "documents"))
+    frame = spark.createDataFrame(list(enumerate(WRAPPED)), "doc_id long, text string")
+    got = sorted((r.doc_id, r.line, r.family) for r in licenses.find_licenses(frame, model).collect())
+    assert got == [(0, 3, "GPL"), (1, 4, "GPL"), (2, 3, "CC-BY"), (3, 1, "MIT"), (5, 1, "MIT"), (5, 2, "MIT"), (5, 2, "reserved")]
+
+
 def test_training_without_documents(spark):
     model = licenses.train(spark.createDataFrame([], "doc_id long, text string"))
     assert model.predict("Released under the MIT License.")[0] == "MIT"
