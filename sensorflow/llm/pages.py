@@ -17,8 +17,9 @@ from sensorflow.session import read_table
 from .tasks import map_rows
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*"[^"]*(?:"|\Z)|=\s*'[^']*(?:'|\Z)|=)*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|([^<]+|<)""", re.S)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-_START = re.compile(r"""\sstart\s*=\s*["']?(\d+)""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*)"?|'([^']*)'?|([^\s>]+)))?""")
+_USED = re.compile("hidden|style|start", re.I)
+_DECLARATION = re.compile(r"""(?:[^;"'(]|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|\([^)]*(?:\)|\Z))++""")
 #: Elements without content, those whose content is not markup, and those that never show.
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
@@ -37,6 +38,29 @@ ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt"
 WIDEST = 40
 
 
+def _attributes(raw: str) -> dict[str, str]:
+    """Values by name in lower case; of a repeated attribute the first counts.  Empty if none is of use here."""
+    if not _USED.search(raw):
+        return {}
+    found = {}
+    for name, *values in _ATTRIBUTE.findall(raw):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
+def _hides(attributes: dict[str, str]) -> bool:
+    """Whether an element has the attribute ``hidden``, or a style that does not show it."""
+    if "hidden" in attributes:
+        return True
+    style: dict[str, tuple[bool, str]] = {}
+    for declaration in _DECLARATION.findall(re.sub(r"/\*.*?(?:\*/|\Z)", " ", attributes.get("style", ""), flags=re.S)):
+        name, _, value = declaration.lower().partition(":")
+        value, mark, _ = value.partition("!")
+        if bool(mark) >= style.get(name.strip(), (False, ""))[0]:
+            style[name.strip()] = bool(mark), value.strip()
+    return style.get("display", (False, ""))[1] == "none" or style.get("visibility", (False, ""))[1] == "hidden"
+
+
 class Layout:
     """Lines of text; a table cell has a layout of its own."""
 
@@ -83,7 +107,7 @@ class Page:
         layout.end_line(bool(self.kept and layout.parts and layout.parts != [""]), "  " * len(self.lists))
         layout.gap |= gap
 
-    def start(self, tag: str, attributes: str) -> None:
+    def start(self, tag: str, raw: str) -> None:
         if tag in BLOCKS:
             self._imply({"p"}, {"td", "th", "table", "button", "object"}, only_top=tag in ("html", "body"))
         if tag in ENDS:
@@ -92,7 +116,8 @@ class Page:
             if not self.hidden and tag in ("br", "hr"):
                 self._line(gap=tag == "hr")
             return
-        unseen = tag in UNSEEN or bool(attributes and _HIDDEN.search(attributes))
+        attributes = _attributes(raw) if raw else {}
+        unseen = tag in UNSEEN or bool(attributes) and _hides(attributes)
         self.open.append((tag, unseen))
         self.hidden += unseen
         if self.hidden:
@@ -102,7 +127,7 @@ class Page:
         if tag == "pre":
             self.kept += 1
         elif tag in ("ul", "ol"):
-            first = _START.search(attributes) if tag == "ol" else None
+            first = re.match(r"\s*(\d+)", attributes.get("start", "")) if tag == "ol" else None
             self.lists.append(int(first[1]) if first else 1 if tag == "ol" else None)
         elif tag == "li":
             number = self.lists[-1] if self.lists else None
