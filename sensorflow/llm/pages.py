@@ -8,6 +8,8 @@ blank lines around them, list items have marks, and the cells of a table are ali
 from __future__ import annotations
 
 import re
+from bisect import bisect
+from collections import defaultdict
 from html import unescape
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,8 @@ _DECLARATION = re.compile(r"""(?:[^;"'(]|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|\([^)]*(?
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
 UNSEEN = set("head script style title template noscript iframe noembed noframes datalist".split())
+#: Elements that may stand in a head; others end it.
+HEAD = set("html head base basefont bgsound link meta title style script noscript noframes template".split())
 #: Elements that start a new line, and those with a blank line around them.
 BLOCKS = set("""address article aside body center dd details dialog div dl dt fieldset figcaption figure footer form header
 html li main nav ol p pre section summary table tr ul hr h1 h2 h3 h4 h5 h6 blockquote caption legend option""".split())
@@ -97,6 +101,7 @@ class Page:
 
     def __init__(self):
         self.open: list[tuple[str, bool]] = []
+        self.places: dict[str, list[int]] = defaultdict(list)
         self.hidden = self.kept = 0
         self.lists: list[int | None] = []
         self.layouts = [Layout()]
@@ -108,6 +113,8 @@ class Page:
         layout.gap |= gap
 
     def start(self, tag: str, raw: str) -> None:
+        if tag not in HEAD:
+            self._end_head()
         if tag in BLOCKS:
             self._imply({"p"}, {"td", "th", "table", "button", "object"}, only_top=tag in ("html", "body"))
         if tag in ENDS:
@@ -118,6 +125,7 @@ class Page:
             return
         attributes = _attributes(raw) if raw else {}
         unseen = tag in UNSEEN or bool(attributes) and _hides(attributes)
+        self.places[tag].append(len(self.open))
         self.open.append((tag, unseen))
         self.hidden += unseen
         if self.hidden:
@@ -143,29 +151,34 @@ class Page:
 
     def end(self, tag: str) -> None:
         """Close an element and all that are open inside it; an end tag without a start is skipped."""
-        stop = {"table"} if tag in ("tr", "td", "th", "li", "p") else set()
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == tag:
-                while len(self.open) > depth:
-                    self._close()
-                return
-            if self.open[depth][0] in stop:
-                return
+        depth = self._last(tag)
+        if depth >= 0 and (tag not in ("tr", "td", "th", "li", "p") or depth > self._last("table")):
+            self._close_from(depth)
+
+    def _last(self, tag: str) -> int:
+        """Place of the innermost open element of a kind, or -1."""
+        places = self.places.get(tag)
+        return places[-1] if places else -1
 
     def _imply(self, ended: set[str], within: set[str], only_top: bool = False) -> None:
-        depth = None
-        for i in range(len(self.open) - 1, -1 if not only_top else len(self.open) - 2, -1):
-            if i < 0 or self.open[i][0] in within or len(self.open) - i > 50:
-                break
-            if self.open[i][0] in ended:
-                depth = i
-                if ended == {"p"}:
-                    break
-        while depth is not None and len(self.open) > depth:
+        """Close the outermost element to end that is open inside the innermost one of ``within``, and all in it."""
+        limit = len(self.open) - 2 if only_top else max(map(self._last, within), default=-1)
+        inside = [places[bisect(places, limit)] for t in ended if (places := self.places.get(t)) and places[-1] > limit]
+        if inside:
+            self._close_from(min(inside))
+
+    def _end_head(self) -> None:
+        """What may not stand in a head ends it, as its end tag may be left out."""
+        if self.open and self.open[-1][0] == "head":
+            self._close()
+
+    def _close_from(self, depth: int) -> None:
+        while len(self.open) > depth:
             self._close()
 
     def _close(self) -> None:
         tag, unseen = self.open.pop()
+        self.places[tag].pop()
         if self.hidden:
             self.hidden -= unseen
             return
@@ -192,6 +205,8 @@ class Page:
             self.layouts[-1].gap = True
 
     def text(self, text: str) -> None:
+        if self.hidden and text.strip(" \t\n\r\f"):
+            self._end_head()
         if not self.hidden:
             self.layouts[-1].add(unescape(text), bool(self.kept))
 
