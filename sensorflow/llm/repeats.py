@@ -29,7 +29,7 @@ WINDOW = 400
 ANCHOR = 100
 #: Window starts examined at a time, and bytes sorted at a time.
 PIECE, BLOCK = 1 << 18, 1 << 19
-#: An anchor with more occurrences has its windows compared by name, which spreads them over all tasks.
+#: An anchor with more occurrences, in one text or in many, has its windows compared by name, which spreads them over all tasks.
 HOT = 2000
 _BITS = np.uint64(PIECE.bit_length())
 _BASE = 0x9E3779B97F4A7C15
@@ -76,13 +76,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             found: dict[int, int] = {}
             for _, _, name in anchors(text.encode()):
                 found[name] = found.get(name, 0) + 1
-            return [(name, one, two, n > 1) for name, n in found.items()]
+            return [(name, one, two, n) for name, n in found.items()]
 
         return each
 
-    seen = stored(map_rows(texts.select("text", "one", "two"), start, "anchor long, one long, two long, again boolean"),
-                  "anchors")
-    again = (seen.groupBy("anchor").agg(F.count("*").alias("n"), F.max("again").alias("again"),
+    seen = stored(map_rows(texts.select("text", "one", "two"), start, "anchor long, one long, two long, n long"), "anchors")
+    again = (seen.groupBy("anchor").agg(F.sum("n").alias("n"), (F.max("n") > 1).alias("again"),
                                         (F.min("one") != F.max("one")).alias("shared"))
              .where("again or shared").select("anchor", (F.col("n") > HOT).alias("hot")))
     wanted = (seen.join(again, "anchor").groupBy("one", "two")

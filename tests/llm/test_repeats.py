@@ -56,6 +56,20 @@ def test_removed_bytes_equal_a_plain_search(spark, monkeypatch):
         assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got] == expected
 
 
+def test_a_line_that_recurs_within_few_texts_is_not_compared_in_one_task(spark, monkeypatch):
+    rng = random.Random(4)
+    text = lambda n: "".join(rng.choices("abcde ", k=n))
+    line = text(300)
+    texts = ["".join(line + text(150) for _ in range(40)) for _ in range(2)] + [text(200) + line + text(200)]
+    tables, stored = {}, repeats.stored
+    monkeypatch.setattr(repeats, "stored", lambda frame, name: tables.setdefault(name, stored(frame, name)))
+    monkeypatch.setattr(repeats, "HOT", 20)
+    got = sorted(repeats.remove_repeats(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], COLUMNS)).collect())
+    assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got] == plain(texts)
+    groups = tables["surroundings"].where("anchor is not null").selectExpr("anchor", "size(starts) n").groupBy("anchor").sum("n")
+    assert all(r[1] <= 20 for r in groups.collect())
+
+
 def test_long_texts_are_examined_in_pieces():
     rng = random.Random(1)
     raw = bytes(rng.choices(range(256), k=repeats.PIECE + 3000))
