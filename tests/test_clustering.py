@@ -82,6 +82,13 @@ def test_small_kmeans_converges_to_means_and_skips_degenerate_sets():
     assert kmeans_points([], k=3) is None
 
 
+def test_small_kmeans_goes_on_until_centres_are_settled():
+    line = np.arange(20_000.0)[:, None] ** 1.1  # takes more than 300 steps, and no point is as near to two centres
+    centres = np.array(kmeans_points(line, k=20)[0])
+    nearest = np.abs(line - centres.T).argmin(axis=1)
+    assert np.allclose(centres[:, 0], [line[nearest == j].mean() for j in range(20)], rtol=0, atol=1e-6)
+
+
 def test_fit_per_row_runs_one_fit_per_point_set(spark):
     df = spark.createDataFrame(
         [("f1", [[0.0, 0.0], [0.0, 1.0], [10.0, 10.0], [10.0, 11.0], [20.0, 0.0], [21.0, 0.0]]),
