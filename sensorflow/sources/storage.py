@@ -6,7 +6,6 @@ known to Arrow, from tasks as well as from the session's process.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import re
 import uuid
@@ -38,11 +37,3 @@ def write_file(store: fs.FileSystem, path: str, content: bytes) -> None:
         out.write(content)
     store.move(part, path)
 
-
-def zero_byte_files(folder: str, ending: str = ".json") -> list[tuple[str, dt.datetime]]:
-    """Path and modification time of each visible file without content, at any depth."""
-    store, root = file_system(folder)
-    found = store.get_file_info(fs.FileSelector(root, recursive=True))
-    return [(plain_path(folder) + f.path[len(root):], f.mtime) for f in found
-            if f.type == fs.FileType.File and f.size == 0 and f.path.endswith(ending)
-            and not f.base_name.startswith((".", "_"))]

@@ -14,7 +14,7 @@ from sensorflow.sources.topic import TOPIC_FRAME, decode_messages
 from sensorflow.streaming.files import reading_rows, start_reading_stream
 from sensorflow.streaming.scoring import read_scores, start_scoring
 from sensorflow.streaming.topic import start_consumer
-from sensorflow.streaming.training import ROUTED, TierTraining, read_ledger, start_training
+from sensorflow.streaming.training import TierTraining, read_ledger, start_training
 
 BASE = 1_741_000_000
 
@@ -93,10 +93,36 @@ def test_training_routes_refits_and_survives_a_restart(spark, tmp_path):
     assert sorted(tuple(r) for r in read_ledger(spark, state).drop("epoch").collect()) == before
 
 
+def test_files_of_equal_time_are_trained_by_path_and_late_ones_are_not_lost(spark, tmp_path):
+    root = str(tmp_path)
+    for name in "kamzbc":
+        write_batch(root, f"{name}.json", "" if name == "b" else batch_body(group(0, 1)), 5)
+    src, state, ck = os.path.join(root, "batches"), os.path.join(root, "state"), os.path.join(root, "ck")
+    start_training(spark, src, state, ck, relative_to=root)
+    write_batch(root, "y.json", batch_body(group(0, 1)), 6)
+    write_batch(root, "late.json", batch_body(group(0, 1)), 1)
+    start_training(spark, src, state, ck, relative_to=root)
+    rows = read_ledger(spark, state).orderBy("seq").collect()
+    assert [r["path"] for r in rows] == [f"batches/gw/{n}.json" for n in ("a", "b", "c", "k", "m", "z", "late", "y")]
+    assert [r["running_total"] for r in rows] == [1, 1, 2, 3, 4, 5, 6, 7]
+
+
+def test_several_files_per_trigger_are_routed_together(spark, tmp_path):
+    root = str(tmp_path)
+    training_files(root)
+    src, state, ck = os.path.join(root, "batches"), os.path.join(root, "state"), os.path.join(root, "ck")
+    start_training(spark, src, state, ck, relative_to=root, files_per_trigger=3, limits=(9, 17, 30))
+    rows = read_ledger(spark, state).orderBy("seq").collect()
+    assert [(r["seq"], r["files"], r["valid_rows"], r["running_total"], r["tier"], r["status"]) for r in rows] == [
+        (1, 3, 17, 17, "model_2", "trained"), (2, 3, 18, 35, None, "overflow"), (3, 1, 0, 35, None, "empty")]
+    assert rows[0]["centers"] == sorted(rows[0]["centers"]) and len(rows[0]["centers"]) == 3
+
+
 def test_a_micro_batch_that_runs_twice_changes_nothing(spark, tmp_path):
     root = str(tmp_path)
     body = batch_body(group(0, 3) + group(1, 3) + group(2, 3))
-    batch = spark.createDataFrame([("batches/batch_1.json", dt.datetime(2025, 3, 3), 9, 9, 1, body)], ROUTED)
+    batch = spark.createDataFrame([("batches/batch_1.json", dt.datetime(2025, 3, 3), body)],
+                                  "path string, modified_at timestamp, body string")
     train = TierTraining(root)
 
     def stored():
