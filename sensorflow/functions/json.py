@@ -8,11 +8,13 @@ single parse that extracts the values.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..schema import RAW_READING
+from ..schema import RAW_READING, READING_KEYS
 
 CORRUPT = "_corrupt_record"
 _CORRUPT_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
@@ -60,6 +62,21 @@ def is_valid_json(text: Column) -> Column:
     return F.coalesce((F.size(framed) == 2) & (F.try_element_at(framed, F.lit("z9")) == "0"), F.lit(False))
 
 
+# A string, or a number outside strings, which follows the first alternative's failure.
+_STRING_OR_NUMBER = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"|(-?[0-9][0-9.eE+-]*+)'
+_NESTED = r"^\s*[{\[]"
+
+
+def numbers_as_text(text: Column) -> Column:
+    """JSON text with every number made a string, so that parsing keeps it as it was written (``70.50``)."""
+    return F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"')
+
+
+def as_written(quoted: Column, plain: Column, keys: Sequence[str] = READING_KEYS) -> Column:
+    """The values of an object from its parse with ``numbers_as_text``; nested ones, whose text that changes, from a plain parse."""
+    return F.struct(*[F.when(quoted[k].rlike(_NESTED), plain[k]).otherwise(quoted[k]).alias(k) for k in keys])
+
+
 def array_elements(body: Column) -> Column:
     """The elements of a JSON array body as text, or null if it is not one array."""
     arr = F.from_json(body, T.ArrayType(T.StringType()))
@@ -76,13 +93,11 @@ def reading_elements(body: Column) -> Column:
     Arrays of objects take a single typed parse; an array holding anything
     else falls back to parsing element by element.
     """
-    typed = F.from_json(body, T.ArrayType(RAW_READING))
-    fast = F.transform(typed, lambda r: F.struct(r.isNotNull().alias("ok"), r.alias("reading")))
-    slow = F.transform(
-        F.from_json(body, T.ArrayType(T.StringType())),
-        lambda e: F.struct(
-            F.coalesce(e.rlike(_STARTS_AS_OBJECT), F.lit(False)).alias("ok"),
-            F.from_json(e, RAW_READING).alias("reading"),
-        ),
-    )
+    typed, plain = (F.from_json(text, T.ArrayType(RAW_READING)) for text in (numbers_as_text(body), body))
+    fast = F.transform(typed, lambda r, i: F.struct(
+        r.isNotNull().alias("ok"), F.when(r.isNotNull(), as_written(r, F.get(plain, i))).alias("reading")))
+    texts, plain_texts = (F.from_json(text, T.ArrayType(T.StringType())) for text in (numbers_as_text(body), body))
+    slow = F.transform(texts, lambda e, i: F.struct(
+        F.coalesce(e.rlike(_STARTS_AS_OBJECT), F.lit(False)).alias("ok"),
+        as_written(F.from_json(e, RAW_READING), F.from_json(F.get(plain_texts, i), RAW_READING)).alias("reading")))
     return F.when(body.rlike(_ENDS_AS_ARRAY) & is_valid_json(body), F.coalesce(fast, slow))

@@ -7,20 +7,23 @@ with Spark's variant type (``try_parse_json``), so malformed text never
 fails a job.
 
 Answering many logged requests at once: each answerable request becomes one
-row of bounds, and these rows go to every task.  A stored row is parsed once
-and tested against the requests for its tier; the matches are counted per
-request.  The plan is the same for any number of requests up to
+row of bounds, and these rows go to every task.  Stored rows are parsed once
+and counted by the values that any request asks for, so work grows with the
+distinct values, not with the rows, times the requests.  The plan is the same for any number of requests up to
 ``REQUESTS_PER_PASS``; more are answered in blocks of that size, so what is
 broadcast has a fixed bound.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.json import is_valid_json
 from ..functions.text import is_blank
@@ -92,10 +95,32 @@ def request_status(kind: Column, tier: Column, body: Column, tiers: Sequence[str
             .otherwise(F.lit("ok")))
 
 
+def _last_values(body: str | None) -> str | None:
+    """JSON text in which a repeated key is left with its last value; any other text as it is."""
+    repeated = []
+
+    def pairs(members: list[tuple]) -> dict:
+        found = dict(members)
+        repeated.append(len(found) < len(members))
+        return found
+
+    try:
+        value = json.loads(body or "", object_pairs_hook=pairs)
+    except (ValueError, RecursionError):
+        return body
+    return json.dumps(value) if any(repeated) else body
+
+
+@F.pandas_udf(T.StringType())
+def with_last_values(bodies: pd.Series) -> pd.Series:
+    """``_last_values`` of request bodies; Spark's own parser rejects objects that repeat a key."""
+    return bodies.map(_last_values)
+
+
 def _classified(requests: DataFrame, tiers: Sequence[str] = TIERS) -> DataFrame:
     """Every logged request with ``kind``, ``tier``, ``status`` and its body."""
     kind = request_kind(F.col("method"), F.col("route"))
-    staged = requests.select("request_id", "body", kind.alias("kind"), "route")
+    staged = requests.select("request_id", with_last_values("body").alias("body"), kind.alias("kind"), "route")
     staged = staged.withColumn("tier", request_tier(F.col("kind"), F.col("route")))
     return staged.select("request_id", "kind", "tier", "body",
                          request_status(F.col("kind"), F.col("tier"), F.col("body"), tiers).alias("status"))
@@ -148,26 +173,38 @@ def _within(columns: Sequence[str]) -> Column:
     return test
 
 
-def _matches(rows: DataFrame, asked: DataFrame, test: Column, keys: Sequence[str], per_pass: int) -> DataFrame:
-    """Count, per request and ``keys``, the rows that pass ``test`` with the request's bounds."""
+def _matches(rows: DataFrame, asked: DataFrame, test: Column, columns: Sequence[str], keys: Sequence[str],
+             per_pass: int) -> DataFrame:
+    """Count, per request and ``keys``, the rows that pass ``test`` with the request's bounds on ``columns``."""
+    counted = rows.groupBy(*dict.fromkeys([*columns, *keys])).agg(F.count(F.lit(1)).alias("alike"))
     blocks = max(1, -(-asked.count() // per_pass))
     parts = []
     for i in range(blocks):
         block = asked.where(F.pmod(F.xxhash64("request_id"), F.lit(blocks)) == i) if blocks > 1 else asked
-        parts.append(rows.join(F.broadcast(block), test).groupBy("request_id", *keys)
-                     .agg(F.count(F.lit(1)).alias("matches")))
+        parts.append(counted.join(F.broadcast(block), test).groupBy("request_id", *keys)
+                     .agg(F.sum("alike").alias("matches")))
     return reduce(DataFrame.unionByName, parts)
 
 
+def _asked_columns(bounds: DataFrame) -> list[str]:
+    """The stored columns that at least one request bounds."""
+    asked = bounds.agg(*[F.count(F.coalesce(F.col("bounds")[c]["min"], F.col("bounds")[c]["max"])).alias(c)
+                         for c in RANGE_COLUMNS]).first()
+    return [c for c in RANGE_COLUMNS if asked[c]]
+
+
 def answer_filters(requests: DataFrame, rows: DataFrame, per_pass: int = REQUESTS_PER_PASS) -> DataFrame:
     """Per answerable filter request and stored cluster: the count of matching rows."""
-    test = (F.col("tier") == F.col("asked_tier")) & _within(RANGE_COLUMNS)
-    return _matches(rows, filter_bounds(requests), test, ["prediction"], per_pass)
+    bounds = filter_bounds(requests)
+    columns = _asked_columns(bounds)
+    test = (F.col("tier") == F.col("asked_tier")) & _within(columns)
+    return _matches(rows, bounds, test, ["tier", *columns], ["prediction"], per_pass)
 
 
 def answer_weather(requests: DataFrame, rows: DataFrame, per_pass: int = REQUESTS_PER_PASS) -> DataFrame:
     """Per answerable weather request and device: the count of stored rows in bounds."""
-    return _matches(rows, weather_bounds(requests), _within(("temp", "humidity")), ["device"], per_pass)
+    columns = ("temp", "humidity")
+    return _matches(rows, weather_bounds(requests), _within(columns), columns, ["device"], per_pass)
 
 
 def answer_all_results(requests: DataFrame, rows: DataFrame) -> DataFrame:

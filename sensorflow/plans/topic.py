@@ -25,9 +25,15 @@ def topic_decode_job(spark: SparkSession, folder: str) -> DataFrame:
     return decode_messages(topic(spark, folder))
 
 
-def message_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages that cannot be decoded, with the reason."""
-    return quarantine_messages(topic(spark, folder))
+def message_quarantine_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Set messages aside that cannot be decoded, with the reason, in a table of their own.
+
+    The table is replaced; it is at ``out``, by default ``set_aside_messages`` in the session's warehouse.
+    """
+    out = out or store_dir(spark, "set_aside_messages")
+    found = quarantine_messages(topic(spark, folder))
+    found.write.mode("overwrite").parquet(out)
+    return spark.read.schema(found.schema).parquet(out)
 
 
 def count_or_time_batches_by_device_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.json import is_object_parse, is_valid_json, parse_object
+from ..functions.json import as_written, is_object_parse, is_valid_json, numbers_as_text, parse_object
 from ..schema import RAW_READING, READING_KEYS, TOPIC
 
 
@@ -54,14 +54,15 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
     """Messages that are one JSON object, as ``keep`` plus the nine reading keys as text.
 
     A JSON string gives its characters; another JSON value gives its JSON
-    text; missing keys and JSON null give null; extra keys are ignored.  With
+    text, a number as it was written; missing keys and JSON null give null; extra keys are ignored.  With
     ``whole``, a column of that name holds the message's whole text.
     """
     text = value_text(F.col("value"))
     parsed = parse_object(text, RAW_READING)
     ok = F.is_valid_utf8(text) & is_object_parse(parsed, text)
     texts = [text.alias(whole)] if whole else []
-    return (messages.select(*keep, *texts, parsed.alias("_r"), F.coalesce(ok, F.lit(False)).alias("_ok"))
+    written = as_written(F.from_json(numbers_as_text(text), RAW_READING), parsed)
+    return (messages.select(*keep, *texts, written.alias("_r"), F.coalesce(ok, F.lit(False)).alias("_ok"))
             .where("_ok")
             .select(*keep, *[F.col("_r")[k].alias(k) for k in READING_KEYS], *([whole] if whole else [])))
 
@@ -105,6 +106,11 @@ def publish_to_folder(messages: DataFrame, folder: str, topic: str = TOPIC) -> N
     frames.write.mode("append").parquet(folder)
 
 
+def read_topic_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All messages of a stand-in topic folder as a table."""
+    return spark.read.schema(TOPIC_FRAME).parquet(folder)
+
+
 def subscribe_to_folder(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream the messages of a stand-in topic folder: all that wait at once, or so many files at a time."""
     reader = spark.readStream.schema(TOPIC_FRAME).option("maxFileAge", "36500d")

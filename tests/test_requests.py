@@ -27,6 +27,7 @@ REQUESTS = [
     (16, "POST", "/results/model_1/filter", "[]"),
     (17, "POST", "/results/model_1/filter", '{"Temp": {"max": 25}}'),
     (18, "POST", "/results/model_1/filter", '{"temp": {"min": 25, "max": 20}}'),
+    (19, "POST", "/results/model_1/filter", '{"temp": {"min": "x"}, "temp": {"min": 1, "min": 30}}'),
 ]
 
 
@@ -45,6 +46,7 @@ def test_requests_get_kind_tier_and_status(spark):
         11: ("weather", None, "ok"), 12: ("weather", None, "bad_bound"), 13: ("unknown", None, "unknown_route"),
         14: ("unknown", None, "unknown_route"), 15: ("unknown", None, "unknown_route"),
         16: ("filter", "model_1", "no_criteria"), 17: ("filter", "model_1", "ok"), 18: ("filter", "model_1", "ok"),
+        19: ("filter", "model_1", "ok"),
     }
 
 
@@ -61,7 +63,7 @@ def stored(spark):
 
 def test_filters_count_matches_per_cluster(spark):
     got = sorted(tuple(r) for r in answer_filters(log(spark), stored(spark)).collect())
-    assert got == [(1, 0, 2), (1, 1, 1)]
+    assert got == [(1, 0, 2), (1, 1, 1), (19, 1, 1)]
 
 
 def test_blocks_of_requests_give_the_same_answers(spark):
