@@ -17,14 +17,19 @@ split over many tasks:
    entering a partition is fully described by its row count (below
    ``max_rows``) and its clock, and it closes within the first ``max_rows``
    rows or not at all.  So the summary is: the times of the first
-   ``max_rows`` rows and, for a fresh batch starting at each of those rows,
+   ``max_rows`` rows and, for a fresh batch starting after each of those rows,
    how many batches close before the segment ends and which batch is left
-   open (pointer doubling: O(n log n) vectorised work).  The key segment a
+   open.  All these batches are followed at once while the rows stream by; those
+   that close at the same row go on as one.  The key segment a
    partition ends with starts inside it, so its outcome is computed outright.
 3. The driver chains the summaries in partition order: a few array look-ups
    per partition, no rows.  Summaries are binary, at most a few
    ``max_rows``-long arrays per partition, and stream in ordered chunks.
-4. Each task labels its rows from the entering state it is handed.
+4. Each task labels its rows from the entering state it is handed, and holds
+   back only those of the batch that is still open.
+
+Neither pass keeps more than an Arrow batch and ``max_rows`` rows in memory,
+however large a partition is.
 """
 
 from __future__ import annotations
@@ -73,26 +78,41 @@ def batch_bounds(t: np.ndarray, max_rows: int, max_us: int, count: int = 0, cloc
     return closes, count, clock
 
 
-def fresh_starts(t: np.ndarray, max_rows: int, max_us: int, upto: int) -> dict[str, np.ndarray]:
-    """Outcome at the segment's end of a fresh batch starting at rows 1..upto.
+class OpenBatches:
+    """Follows a fresh batch from each of a segment's first ``max_rows`` rows to the segment's end.
 
-    A fresh batch starting at row ``q`` has the clock ``t[q-1]``, the time
-    of the row that closed the batch before it.  Entry ``q-1`` of each
-    returned array describes it: ``closes`` (batches closed before the
-    end), ``open_rows`` and ``open_clock`` (the batch left open).
+    Fresh batch ``i`` starts after row ``i``, the row that closed the batch before it.
+    ``closes`` counts the batches closed since; ``last`` is the row that closed the latest.
     """
-    n = len(t)
-    q = np.arange(1, n + 1)
-    nxt = np.minimum(q + max_rows - 1, np.searchsorted(t, t[q - 1] + max_us, side="left"))
-    closes_here = nxt < n
-    jump = np.concatenate([[0], np.where(closes_here, nxt + 1, q)])   # 1-based; a node without a close is final
-    count = np.concatenate([[0], closes_here.astype(np.int64)])
-    for _ in range(int(np.ceil(np.log2(n + 1))) + 1):
-        count = count + count[jump]
-        jump = jump[jump]
-    final = jump[1:upto + 1]
-    return {"closes": count[1:upto + 1], "open_rows": np.where(final >= n, 0, n - final),
-            "open_clock": t[final - 1]}
+
+    def __init__(self, max_rows: int, max_us: int):
+        self.max_rows, self.max_us, self.rows = max_rows, max_us, 0
+        self.head = self.times = self.last = self.closes = np.empty(0, np.int64)
+
+    def add(self, t: np.ndarray) -> None:
+        """Go on over the segment's next rows."""
+        fresh = max(0, min(len(t), self.max_rows - len(self.head)))
+        self.head = np.concatenate([self.head, t[:fresh]])
+        first = self.rows - len(self.times)
+        times = np.concatenate([self.times, t])
+        last = np.concatenate([self.last, self.rows + np.arange(fresh)]) - first
+        here = np.arange(len(times))
+        onward = np.minimum(here + self.max_rows, np.searchsorted(times, times + self.max_us, side="left"))
+        closed = onward < len(times)
+        jump, count = np.where(closed, onward, here), closed.astype(np.int64)
+        while (jump[jump] != jump).any():
+            count = count + count[jump]
+            jump = jump[jump]
+        self.closes = np.concatenate([self.closes, np.zeros(fresh, np.int64)]) + count[last]
+        last = jump[last]
+        self.rows += len(t)
+        self.times = times[last.min():]
+        self.last = last + first
+
+    def outcome(self) -> dict[str, np.ndarray]:
+        """Per fresh batch: batches closed, and size and clock of the batch left open."""
+        return {"closes": self.closes, "open_rows": self.rows - 1 - self.last,
+                "open_clock": self.times[self.last - (self.rows - len(self.times))]}
 
 
 def enter(seg: dict, rows: int, clock: int, max_rows: int, max_us: int) -> tuple[int, int, int, int | None]:
@@ -124,28 +144,41 @@ def _segments(keys: list[str]) -> list[tuple[int, int]]:
     return list(zip(starts, starts[1:] + [n]))
 
 
-def summarise_partition(t: np.ndarray, keys: list[str], max_rows: int, max_us: int,
-                        start: dict | None = None) -> bytes:
-    """The binary summary of one partition (see the module notes).
+class PartitionSummary:
+    """The summary of one partition (see the module notes), built while its rows stream by.
 
     ``start`` may give, per key, the clock and closed-batch count the key
     had before these rows; it applies to keys that start in this partition.
     """
-    segs = _segments(keys)
-    a, b = segs[0]
-    ts = t[a:b]
-    upto = min(b - a, max_rows)
-    fresh = fresh_starts(ts, max_rows, max_us, upto)
-    parts = {"head": ts[:upto], "first_rows": np.array([b - a]), "first_last": np.array([ts[-1]]),
-             "closes": fresh["closes"], "open_rows": fresh["open_rows"], "open_clock": fresh["open_clock"],
-             "segments": np.array([len(segs)])}
-    if len(segs) > 1:
-        a2, b2 = segs[-1]
-        closes, open_rows, open_clock = batch_bounds(t[a2:b2], max_rows, max_us, 0, _before(start, keys[a2])[0])
-        parts["last_outcome"] = np.array([len(closes), open_rows, open_clock, t[b2 - 1]], dtype=np.int64)
-    buf = io.BytesIO()
-    np.savez_compressed(buf, **parts)
-    return buf.getvalue()
+
+    def __init__(self, max_rows: int, max_us: int, start: dict | None = None):
+        self.max_rows, self.max_us, self.start = max_rows, max_us, start
+        self.first = OpenBatches(max_rows, max_us)
+        self.keys: list[str] = []
+        self.later = None
+
+    def add(self, t: np.ndarray, keys: list[str]) -> None:
+        for a, b in _segments(keys):
+            if not self.keys or keys[a] != self.keys[-1]:
+                self.later = (0, 0, _before(self.start, keys[a])[0]) if self.keys else None
+                self.keys = [*self.keys[:1], keys[a]]
+            if self.later is None:
+                self.first.add(t[a:b])
+                self.first_last = t[b - 1]
+            else:
+                closed, rows, clock = self.later
+                closes, rows, clock = batch_bounds(t[a:b], self.max_rows, self.max_us, rows, clock)
+                self.later = (closed + len(closes), rows, clock)
+                self.last = t[b - 1]
+
+    def packed(self) -> bytes:
+        parts = {"head": self.first.head, "first_rows": np.array([self.first.rows]),
+                 "first_last": np.array([self.first_last]), **self.first.outcome()}
+        if self.later is not None:
+            parts["last_outcome"] = np.array([*self.later, self.last], dtype=np.int64)
+        buf = io.BytesIO()
+        np.savez_compressed(buf, **parts)
+        return buf.getvalue()
 
 
 def chain_partitions(summaries, max_rows: int, max_us: int, start: dict | None = None) -> dict:
@@ -221,39 +254,67 @@ def chain_partitions(summaries, max_rows: int, max_us: int, start: dict | None =
     return states
 
 
-def label_partition(t: np.ndarray, keys: list[str], state: dict, max_rows: int, max_us: int,
-                    start: dict | None = None):
-    """Batch number, size, close time (µs) and closed-by-rule flag of every row of one partition."""
-    n = len(t)
-    batch_id = np.zeros(n, dtype=np.int64)
-    size = np.zeros(n, dtype=np.int64)
-    closed = np.zeros(n, dtype=np.int64)
-    by_rule = np.zeros(n, dtype=bool)
-    segs = _segments(keys)
-    for s_idx, (a, b) in enumerate(segs):
-        if s_idx == 0:
-            rows, clock, ids = state["first_rows"], state["first_clock"], state["first_ids"]
-        else:
-            rows, (clock, ids) = 0, _before(start, keys[a])
-        closes, _, _ = batch_bounds(t[a:b], max_rows, max_us, rows, clock)
-        edges = [a] + [a + e + 1 for e in closes]
-        if edges[-1] < b:
-            edges.append(b)
-        open_tail = not closes or a + closes[-1] < b - 1
-        for j, (lo, hi) in enumerate(zip(edges[:-1], edges[1:])):
-            batch_id[lo:hi] = ids + 1 + j
-            size[lo:hi] = hi - lo
-            closed[lo:hi] = t[hi - 1]
-            by_rule[lo:hi] = not (open_tail and hi == b)
-            if s_idx == 0 and j == 0 and "first_total" in state:
-                size[lo:hi] = state["first_total"]
-                closed[lo:hi] = state["first_closed_at"]
-                by_rule[lo:hi] = state["first_closed"]
-            if s_idx == len(segs) - 1 and hi == b and open_tail and "last_total" in state:
-                size[lo:hi] = state["last_total"]
-                closed[lo:hi] = state["last_closed_at"]
-                by_rule[lo:hi] = state["last_closed"]
-    return batch_id, size, closed, by_rule
+class PartitionLabels:
+    """Batch number, size, close time (µs) and closed-by-rule flag of a partition's rows, stretch by stretch."""
+
+    def __init__(self, state: dict, max_rows: int, max_us: int, start: dict | None = None):
+        self.state, self.ends = state, {k: v for k, v in state.items() if k.startswith("last_")}
+        self.max_rows, self.max_us, self.start, self.key = max_rows, max_us, start, None
+
+    def label(self, t: np.ndarray, keys: list[str], final: bool) -> tuple[np.ndarray, ...]:
+        """Labels of the rows whose batch is known whole.
+
+        Unless this is the partition's ``final`` stretch, the rows of the batch
+        still open get none; give them again at the start of the next stretch.
+        """
+        n = len(t)
+        batch_id, size, closed = np.zeros((3, n), dtype=np.int64)
+        by_rule = np.zeros(n, dtype=bool)
+        segs = _segments(keys)
+        if self.key is not None and keys[0] != self.key:
+            self.state = self._fresh(keys[0])
+        for a, b in segs:
+            state = self.state = self.state if a == 0 else self._fresh(keys[a])
+            closes, _, _ = batch_bounds(t[a:b], self.max_rows, self.max_us, state["first_rows"], state["first_clock"])
+            edges = [a] + [a + e + 1 for e in closes]
+            open_tail = edges[-1] < b
+            if open_tail:
+                edges.append(b)
+            for j, (lo, hi) in enumerate(zip(edges[:-1], edges[1:])):
+                batch_id[lo:hi] = state["first_ids"] + 1 + j
+                size[lo:hi] = hi - lo
+                closed[lo:hi] = t[hi - 1]
+                by_rule[lo:hi] = not (open_tail and hi == b)
+                crossing = []
+                if j == 0 and "first_total" in state:
+                    crossing.append((state, "first"))
+                if final and b == n and hi == b and open_tail and "last_total" in self.ends:
+                    crossing.append((self.ends, "last"))
+                for known, side in crossing:
+                    size[lo:hi] = known[f"{side}_total"]
+                    closed[lo:hi] = known[f"{side}_closed_at"]
+                    by_rule[lo:hi] = known[f"{side}_closed"]
+            if closes:
+                self.state = {"first_rows": 0, "first_clock": int(t[a + closes[-1]]),
+                              "first_ids": state["first_ids"] + len(closes)}
+        self.key = keys[-1]
+        known = n if final or not open_tail else edges[-2]
+        return batch_id[:known], size[:known], closed[:known], by_rule[:known]
+
+    def _fresh(self, key: str) -> dict:
+        clock, ids = _before(self.start, key)
+        return {"first_rows": 0, "first_clock": clock, "first_ids": ids}
+
+
+def _with_end(items):
+    """Each item, and whether it is the last."""
+    items = iter(items)
+    held = next(items, None)
+    for item in items:
+        yield held, False
+        held = item
+    if held is not None:
+        yield held, True
 
 
 def key_text(keys: Sequence[str]) -> F.Column:
@@ -296,17 +357,15 @@ def assign_batches(df: DataFrame, time_col: str, order: Sequence[str] = (), keys
         cached.append(ranged)
     max_us = int(round(max_seconds * 1_000_000))
 
-    def whole(batches):
-        frames = [pdf for pdf in batches if len(pdf)]
-        return pd.concat(frames, ignore_index=True) if frames else None
-
     def summarise(batches):
-        pdf = whole(batches)
-        if pdf is not None:
-            keys_ = pdf["_key"].tolist()
-            blob = summarise_partition(pdf["_t"].to_numpy(dtype=np.int64), keys_, max_rows, max_us, start)
-            yield pd.DataFrame({"_part": [int(pdf["_part"].iloc[0])], "first_key": [keys_[0]],
-                                "last_key": [keys_[-1]], "summary": [blob]})
+        summary, first = PartitionSummary(max_rows, max_us, start), None
+        for pdf in batches:
+            if len(pdf):
+                first = int(pdf["_part"].iloc[0])
+                summary.add(pdf["_t"].to_numpy(dtype=np.int64), pdf["_key"].tolist())
+        if first is not None:
+            yield pd.DataFrame({"_part": [first], "first_key": [summary.keys[0]],
+                                "last_key": [summary.keys[-1]], "summary": [summary.packed()]})
 
     summaries = ranged.select("_part", "_key", "_t").mapInPandas(
         summarise, "_part int, first_key string, last_key string, summary binary"
@@ -334,18 +393,18 @@ def assign_batches(df: DataFrame, time_col: str, order: Sequence[str] = (), keys
     cols = list(df.columns)
 
     def label(batches):
-        pdf = whole(batches)
-        if pdf is None:
-            return
-        state = states[int(pdf["_part"].iloc[0])]
-        ids, sizes, closed, by_rule = label_partition(pdf["_t"].to_numpy(dtype=np.int64), pdf["_key"].tolist(),
-                                                      state, max_rows, max_us, start)
-        out = pdf[cols].copy()
-        out["batch_id"] = ids
-        out["batch_rows"] = sizes.astype("int32")
-        out["closed_at"] = pd.to_datetime(closed, unit="us", utc=True)
-        if with_closed:
-            out["closed"] = by_rule
-        yield out
+        labels, held = None, None
+        for pdf, final in _with_end(pdf for pdf in batches if len(pdf)):
+            labels = labels or PartitionLabels(states[int(pdf["_part"].iloc[0])], max_rows, max_us, start)
+            if held is not None and len(held):
+                pdf = pd.concat([held, pdf], ignore_index=True)
+            ids, sizes, closed, by_rule = labels.label(pdf["_t"].to_numpy(dtype=np.int64), pdf["_key"].tolist(), final)
+            held, out = pdf.iloc[len(ids):], pdf[cols].iloc[:len(ids)].copy()
+            out["batch_id"] = ids
+            out["batch_rows"] = sizes.astype("int32")
+            out["closed_at"] = pd.to_datetime(closed, unit="us", utc=True)
+            if with_closed:
+                out["closed"] = by_rule
+            yield out
 
     return ranged.mapInPandas(label, schema)

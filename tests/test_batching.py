@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from sensorflow.operators.batching import assign_batches, batch_bounds
+import numpy as np
+
+from sensorflow.operators.batching import OpenBatches, PartitionSummary, assign_batches, batch_bounds
 
 T0 = dt.datetime(2025, 3, 3)
 
@@ -32,8 +34,6 @@ def test_closing_row_belongs_to_the_batch_it_closes(spark):
 
 
 def test_bounds_jump_from_close_to_close():
-    import numpy as np
-
     t = np.array([0, 1, 2, 3, 12, 13, 30]) * 1_000_000
     closes, count, clock = batch_bounds(t, 3, 10_000_000)
     assert closes == [2, 4, 6] and count == 0 and clock == 30_000_000
@@ -83,6 +83,34 @@ def test_batches_spanning_many_small_partitions_match_the_loop(spark):
         assert all(got[r[0]][2] == ends[got[r[0]][0]] for r in mine)
 
 
+def test_one_partition_in_small_arrow_batches_is_never_held_whole(spark, monkeypatch):
+    rnd = random.Random(8)
+    rows, t = [], T0
+    for i in range(3000):
+        t = t + dt.timedelta(seconds=rnd.choice([0, 1, 2, 30, 200]))
+        rows.append((i, rnd.choice("aaaaab"), t))
+    held = []
+    add = OpenBatches.add
+    monkeypatch.setattr(OpenBatches, "add", lambda self, t: (add(self, t), held.append(len(self.times)))[0])
+    summary = PartitionSummary(40, 600_000_000)
+    for i in range(0, 3000, 25):
+        summary.add(np.array([int(r[2].timestamp() * 1e6) for r in rows[i:i + 25]]), ["a"] * 25)
+    assert max(held) <= 40 and summary.first.rows == 3000
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "25")
+    try:
+        df = spark.createDataFrame(rows, "n long, k string, ts timestamp")
+        for partitions in (1, 3):
+            got = {r["n"]: (r["batch_id"], r["batch_rows"]) for r in
+                   assign_batches(df, "ts", order=("n",), keys=("k",), max_rows=40, max_seconds=600,
+                                  partitions=partitions).collect()}
+            for key in "ab":
+                mine = [r for r in rows if r[1] == key]
+                assert [got[r[0]] for r in mine] == loop([r[2] for r in mine], 40, 600)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_per_key_batch_files_do_not_collide(spark, tmp_path):
     from pyspark.sql import functions as F
 
