@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.session import read_table
 
-from .tasks import map_rows, text_test
+from .tasks import map_rows, where_text
 
 #: Characters of an item for each edit allowed, and the least length of items that are looked for.
 CHARS_PER_EDIT, MIN_CHARS = 12, 32
@@ -105,7 +105,7 @@ def quotations(docs: DataFrame, items: DataFrame) -> DataFrame:
 def drop_quoting(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that quote no item, with all their columns."""
     for known in _blocks(items):
-        docs = docs.where(~text_test(_quotes(known))("text"))
+        docs = where_text(docs, _quotes_nothing(known))
     return docs
 
 
@@ -117,10 +117,10 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
         yield [(r.item_id, t) for r in part if len(t := plain(r.text)) >= MIN_CHARS]
 
 
-def _quotes(items: list[tuple[int, str]]) -> Callable:
+def _quotes_nothing(items: list[tuple[int, str]]) -> Callable:
     def start():
         find = _start(items)()
-        return lambda text: bool(find(None, text))
+        return lambda text: not find(None, text)
 
     return start
 

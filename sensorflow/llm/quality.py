@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.session import read_table
 
-from .tasks import hashed_sample, map_rows, stored, text_test
+from .tasks import hashed_sample, map_rows, stored, where_text
 
 MIN_WORDS = 50
 #: Most words, in per cent, in repeated three-word windows.
@@ -162,7 +162,7 @@ def _verdict(model: QualityModel | None, min_probability: float) -> Callable[[st
 def keep_good(docs: DataFrame, model: QualityModel | None, min_probability: float = MIN_PROBABILITY) -> DataFrame:
     """The documents that ``judge`` keeps, with all their columns."""
     verdict = _verdict(model, min_probability)
-    return docs.where(text_test(lambda: lambda text: verdict(text)[6])("text"))
+    return where_text(docs, lambda: lambda text: verdict(text)[6])
 
 
 def quality_rules_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Removal of byte strings that occur more than once in the corpus.
 
-A window of 400 bytes is repeated if the same bytes also start anywhere else.
+A window (400 bytes unless told otherwise) is repeated if the same bytes also start anywhere else.
 Sorting all suffixes of a corpus in one go moves it many times over, so windows
-first meet where they can match.  Each has an anchor: of its 100-byte strings, the
+first meet where they can match.  Each has an anchor: of its strings a quarter as long, the
 one with the least hash.  Equal windows have equal anchors at the same place, and
 about one position in 150 is one.  Only the surroundings of anchors that occur
 again move on.  They are gathered by anchor, in blocks of bounded size; a suffix
@@ -11,7 +11,7 @@ array sorts each block, and windows with equal neighbours are repeated.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,7 +26,6 @@ from .suffixes import suffix_array
 from .tasks import as_batch, map_rows, stored
 
 WINDOW = 400
-ANCHOR = 100
 #: Window starts examined at a time, and bytes sorted at a time.
 PIECE, BLOCK = 1 << 18, 1 << 19
 #: An anchor with more occurrences, in one text or in many, has its windows compared by name, which spreads them over all tasks.
@@ -44,24 +43,25 @@ def hashes(symbols: np.ndarray, length: int) -> np.ndarray:
     return runs * _DOWN[:len(runs)] * _MIX
 
 
-def anchors(raw: bytes) -> Iterator[tuple[int, int, int]]:
+def anchors(raw: bytes, window: int = WINDOW) -> Iterator[tuple[int, int, int]]:
     """Runs of window starts with one anchor: first, end, and the anchor's hash."""
-    width = WINDOW - ANCHOR + 1
-    for base in range(0, len(raw) - WINDOW + 1, PIECE):
-        part = np.frombuffer(raw, np.uint8, min(PIECE + WINDOW - 1, len(raw) - base), base)
-        names = hashes(part, ANCHOR)
+    anchor = window // 4
+    width = window - anchor + 1
+    for base in range(0, len(raw) - window + 1, PIECE):
+        part = np.frombuffer(raw, np.uint8, min(PIECE + window - 1, len(raw) - base), base)
+        names = hashes(part, anchor)
         keys = (names >> _BITS << _BITS) | np.arange(len(names), dtype=np.uint64)
         padded = np.concatenate([keys, np.full(-len(keys) % width, np.iinfo(np.uint64).max, np.uint64)]).reshape(-1, width)
         ahead = np.minimum.accumulate(padded[:, ::-1], 1)[:, ::-1].ravel()
         behind = np.minimum.accumulate(padded, 1).ravel()
-        count = len(part) - WINDOW + 1
+        count = len(part) - window + 1
         at = np.minimum(ahead[:count], behind[width - 1:width - 1 + count]) & ((np.uint64(1) << _BITS) - np.uint64(1))
         cuts = np.concatenate([[0], np.flatnonzero(at[1:] != at[:-1]) + 1, [count]])
         found = names[at[cuts[:-1]].astype(np.int64)].view(np.int64)
         yield from zip((cuts[:-1] + base).tolist(), (cuts[1:] + base).tolist(), found.tolist())
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Spans of repeated windows for each different text, which ``one`` and ``two``, two hashes, name.
 
     Spans ``[first, end)`` count bytes and may overlap.  Texts that occur twice or
@@ -74,7 +74,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     def start():
         def each(text, one, two):
             found: dict[int, int] = {}
-            for _, _, name in anchors(text.encode()):
+            for _, _, name in anchors(text.encode(), window):
                 found[name] = found.get(name, 0) + 1
             return [(name, one, two, n) for name, n in found.items()]
 
@@ -87,33 +87,33 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     wanted = (seen.join(again, "anchor").groupBy("one", "two")
               .agg(F.collect_set(F.struct("anchor", "hot")).alias("wanted")).join(copies, ["one", "two"]))
     near = stored(_surroundings(texts.join(wanted.withColumnRenamed("doc_id", "own"), ["one", "two"])
-                                .where("doc_id <=> own").select("text", "one", "two", "wanted")), "surroundings")
+                                .where("doc_id <=> own").select("text", "one", "two", "wanted"), window), "surroundings")
 
     cool = near.where("anchor is not null").select("anchor", "one", "two", "starts", "bytes")
     sorted_ = cool.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _compare, "one long, two long, first int, end int")
+        _comparison(window), "one long, two long, first int, end int")
     named = near.where("anchor is null").select("one", "two", "bytes", F.explode("starts").alias("first"))
     common = named.groupBy("bytes").agg(F.count("*").alias("n")).where("n > 1").select("bytes")
-    hot = named.join(common, "bytes").select("one", "two", "first", (F.col("first") + WINDOW).alias("end"))
+    hot = named.join(common, "bytes").select("one", "two", "first", (F.col("first") + window).alias("end"))
     whole = copies.where("n > 1").select("one", "two", F.lit(0).alias("first"), F.lit(-1).alias("end"))
     return sorted_.union(hot).union(whole)
 
 
-def _surroundings(texts: DataFrame) -> DataFrame:
+def _surroundings(texts: DataFrame, window: int) -> DataFrame:
     """The bytes of all windows around each wanted anchor, or a row for each window of a hot one, named by a hash."""
 
     def start():
         def each(text, one, two, wanted):
             hot = {w["anchor"]: w["hot"] for w in wanted}
             raw, found = text.encode(), {}
-            for first, end, name in anchors(raw):
+            for first, end, name in anchors(raw, window):
                 if name not in hot:
                     continue
                 if hot[name]:
                     for i in range(first, end):
-                        found.setdefault((None, xxhash.xxh3_128_digest(raw[i:i + WINDOW])), []).append(i)
+                        found.setdefault((None, xxhash.xxh3_128_digest(raw[i:i + window])), []).append(i)
                 else:
-                    found.setdefault((name, raw[first:end + WINDOW - 1]), []).append(first)
+                    found.setdefault((name, raw[first:end + window - 1]), []).append(first)
             return [(name, one, two, starts, data) for (name, data), starts in found.items()]
 
         return each
@@ -121,59 +121,63 @@ def _surroundings(texts: DataFrame) -> DataFrame:
     return map_rows(texts, start, "anchor long, one long, two long, starts array<int>, bytes binary")
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of the windows that occur again among the surroundings of the same anchor."""
-    schema = pa.schema([("one", pa.int64()), ("two", pa.int64()), ("first", pa.int32()), ("end", pa.int32())])
-    block: dict[bytes, list] = {}
-    held, last = 0, None
-    for batch in batches:
-        for anchor, one, two, starts, data in zip(*((v.as_py() for v in c) for c in batch.columns)):
-            if anchor != last and held > BLOCK:
-                if rows := list(_repeated(block)):
-                    yield as_batch(rows, schema)
-                block, held = {}, 0
-            last = anchor
-            if data not in block:
-                held += len(data)
-            block.setdefault(data, []).extend((one, two, s) for s in starts)
-    if rows := list(_repeated(block)):
-        yield as_batch(rows, schema)
-
-
-def _repeated(block: dict[bytes, list]) -> Iterator[tuple]:
+def _comparison(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Spans of the windows that occur again among the surroundings of the same anchor."""
+        schema = pa.schema([("one", pa.int64()), ("two", pa.int64()), ("first", pa.int32()), ("end", pa.int32())])
+        block: dict[bytes, list] = {}
+        held, last = 0, None
+        for batch in batches:
+            for anchor, one, two, starts, data in zip(*((v.as_py() for v in c) for c in batch.columns)):
+                if anchor != last and held > BLOCK:
+                    if rows := list(_repeated(block, window)):
+                        yield as_batch(rows, schema)
+                    block, held = {}, 0
+                last = anchor
+                if data not in block:
+                    held += len(data)
+                block.setdefault(data, []).extend((one, two, s) for s in starts)
+        if rows := list(_repeated(block, window)):
+            yield as_batch(rows, schema)
+
+    return compare
+
+
+def _repeated(block: dict[bytes, list], window: int) -> Iterator[tuple]:
     """Surroundings that occur twice are repeated throughout; a suffix array finds the repeated windows of the others."""
     if not block:
         return
     symbols = np.concatenate([np.append(np.frombuffer(d, np.uint8).astype(np.int64) + 1, 257 + i)
                               for i, d in enumerate(block)])
     order = suffix_array(symbols)
-    order = order[order <= len(symbols) - WINDOW]
-    names = np.concatenate([hashes(symbols[i:i + PIECE + WINDOW - 1], WINDOW)
-                            for i in range(0, len(symbols) - WINDOW + 1, PIECE)])
+    order = order[order <= len(symbols) - window]
+    names = np.concatenate([hashes(symbols[i:i + PIECE + window - 1], window)
+                            for i in range(0, len(symbols) - window + 1, PIECE)])
     same = names[order[1:]] == names[order[:-1]]
     again = np.zeros(len(symbols), bool)
     again[order[1:][same]] = again[order[:-1][same]] = True
     base = 0
     for data, places in block.items():
-        count = len(data) - WINDOW + 1
+        count = len(data) - window + 1
         flags = again[base:base + count] if len(places) == 1 else np.ones(count, bool)
         edges = np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
         for one, two, start in places:
             for first, end in edges.tolist():
-                yield one, two, start + first, start + end + WINDOW - 1
+                yield one, two, start + first, start + end + window - 1
         base += len(data) + 1
 
 
-def remove_repeats(docs: DataFrame, *others: str) -> DataFrame:
+def remove_repeats(docs: DataFrame, *others: str, window: int = WINDOW) -> DataFrame:
     """Every document without its repeated bytes.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
     runs) and ``kept`` (the bytes left, which may cut a character).  All copies of a
     repeated string go, the first one too.  Null and short texts stay as they are, a
     null one as no bytes; every row gives a row, repeated rows and null ids included.
-    ``others`` names columns to pass on.
+    ``others`` names columns to pass on; their names must differ from those above and from ``spans``,
+    ``one`` and ``two``.  Strings of ``window`` bytes count as repeated.
     """
-    spans = repeated_spans(docs).groupBy("one", "two").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
+    spans = repeated_spans(docs, window).groupBy("one", "two").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
     text = F.coalesce("text", F.lit(""))
     found = (docs.select("doc_id", "text", *others, F.xxhash64(text).alias("one"), F.xxhash64(F.lit(1), text).alias("two"))
              .join(spans, ["one", "two"], "left").select("doc_id", "text", "spans", *others))
@@ -184,7 +188,7 @@ def remove_repeats(docs: DataFrame, *others: str) -> DataFrame:
             gone = np.zeros(len(raw) + 1, np.int64)
             for span in cut or []:
                 end = len(raw) if span["end"] < 0 else span["end"]
-                if end - span["first"] >= WINDOW:
+                if end - span["first"] >= window:
                     gone[span["first"]] += 1
                     gone[end] -= 1
             removed = np.cumsum(gone[:-1]) > 0
@@ -208,6 +212,7 @@ def whole_characters(kept: str) -> Column:
 
 
 def repeats_query(spark: SparkSession, folder: str) -> DataFrame:
-    """What is removed from every document, and a digest of what is left."""
+    """What is removed from every document, a digest of what is left, and that as text."""
     found = remove_repeats(read_table(spark, folder, "documents"))
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

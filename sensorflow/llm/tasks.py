@@ -5,9 +5,8 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -48,16 +47,19 @@ def map_rows(frame: DataFrame, start: Callable[[], Callable[..., Iterable[tuple]
     return frame.mapInArrow(run, fields)
 
 
-def text_test(start: Callable[[], Callable[[str | None], bool]]) -> Callable[..., Column]:
-    """A Python test of a text as a column function; ``start()`` runs once in each task and returns the test."""
+def where_text(frame: DataFrame, start: Callable[[], Callable[[str | None], bool]]) -> DataFrame:
+    """The rows whose ``text`` passes a Python test, with all their columns; ``start()`` runs once in each task and returns the test.
 
-    @F.pandas_udf("boolean")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    Rows stay in their Arrow batches, and only one text at a time is turned into a Python object.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         test = start()
-        for texts in batches:
-            yield pd.Series([test(t) for t in texts], dtype=bool)
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index("text"))
+            yield batch.filter(pa.array([test(text.as_py()) for text in texts], pa.bool_()))
 
-    return run
+    return frame.mapInArrow(run, frame.schema)
 
 
 def as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
