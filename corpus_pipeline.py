@@ -14,6 +14,9 @@ from sensorflow.llm import decontamination, pieces, quality, repeats, simhash
 from sensorflow.llm.tasks import stored
 from sensorflow.session import read_table
 
+#: Bytes of a repeated passage: what some 50 words take at least.
+PASSAGE = 240
+
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
@@ -26,13 +29,15 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the strings that occur more than once; a cut character goes too."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    left = repeats.remove_repeats(docs, *others)
-    left = left.withColumn("text", repeats.whole_characters("kept"))
-    if "n_chars" in others:
+    """All documents, without the passages that occur more than once; a cut character goes too."""
+    # Other columns may have any name, so they go through under names of our own.
+    others = {f"other_{i}": c for i, c in enumerate(c for c in docs.columns if c not in ("doc_id", "text"))}
+    plain = docs.select("doc_id", "text", *[F.col(f"`{c}`").alias(name) for name, c in others.items()])
+    left = repeats.remove_repeats(plain, *others, window=PASSAGE)
+    left = left.select("doc_id", repeats.whole_characters("kept").alias("text"), *[F.col(n).alias(c) for n, c in others.items()])
+    if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return left.select(docs.columns)
+    return left.select([f"`{c}`" for c in docs.columns])
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
