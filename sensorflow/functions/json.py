@@ -63,7 +63,8 @@ def is_valid_json(text: Column) -> Column:
 
 
 # A string, or a number outside strings, which follows the first alternative's failure.
-_STRING_OR_NUMBER = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"|(-?[0-9][0-9.eE+-]*+)'
+_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+_STRING_OR_NUMBER = _STRING + "|(-?[0-9][0-9.eE+-]*+)"
 _NESTED = r"^\s*[{\[]"
 
 
@@ -77,6 +78,16 @@ def as_written(quoted: Column, plain: Column, keys: Sequence[str] = READING_KEYS
     return F.struct(*[F.when(quoted[k].rlike(_NESTED), plain[k]).otherwise(quoted[k]).alias(k) for k in keys])
 
 
+def string_member(text: Column, key: str) -> Column:
+    """An object's member if it is a JSON string, else null.
+
+    Every string in the text gets a letter in front before the parse; other values have none.
+    """
+    marked = F.regexp_replace(text, _STRING, '"s$1"')
+    value = F.from_json(marked, T.StructType([T.StructField(f"s{key}", T.StringType())]))[f"s{key}"]
+    return F.when(value.startswith("s"), F.substring(value, 2, 1 << 30))
+
+
 def array_elements(body: Column) -> Column:
     """The elements of a JSON array body as text, or null if it is not one array."""
     arr = F.from_json(body, T.ArrayType(T.StringType()))

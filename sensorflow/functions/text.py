@@ -30,6 +30,22 @@ def float32_from_text(c: Column | str) -> Column:
     return F.when(t.rlike(NUMBER_TEXT), t.try_cast("float"))
 
 
+def double_from_text(c: Column | str) -> Column:
+    """As ``float32_from_text``, but read as a double."""
+    t = F.trim(F.col(c) if isinstance(c, str) else c)
+    return F.when(t.rlike(NUMBER_TEXT), t.try_cast("double"))
+
+
+def finite_or_null(c: Column) -> Column:
+    """The number, or null where it is NaN or infinite."""
+    return F.when(is_finite(c), c)
+
+
+def device_name(c: Column | str) -> Column:
+    """A device id in lower case without spaces around it; null where nothing is left."""
+    return F.nullif(F.lower(F.trim(F.col(c) if isinstance(c, str) else c)), F.lit(""))
+
+
 def flag_as_int(c: Column | str) -> Column:
     """1 when the text is exactly "true", else 0 (also for null, "True" or "1")."""
     col = F.col(c) if isinstance(c, str) else c

@@ -10,12 +10,19 @@ of bad file paths.
 Damaged files are handled as ``on_corrupt``: ``drop_file`` (the query
 service's rule: one blank or non-object line discards the whole file),
 ``drop_row`` (keep the good lines) or ``fail``.
+
+Written results go to a folder of their own, ``versions/<id>/tier=<tier>``, and then become
+the tier's current ones in one step: the small file ``tier=<tier>/_current`` names the version.  A
+reader looks that up once, so it sees a tier's old rows or its new ones, never a mix.  A tier
+without such a file has its lines in ``tier=<tier>`` itself.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +30,9 @@ from ..functions.json import is_object_parse, parse_object
 from ..functions.text import file_stem
 from ..functions.vectors import dense_values
 from ..schema import SCORED_LINE, TIERS
+from .storage import file_system, write_file
 
+CURRENT, VERSIONS = "_current", "versions"
 ON_CORRUPT = ("drop_file", "drop_row", "fail")
 
 
@@ -88,19 +97,42 @@ def scan_result_files(files: DataFrame, on_corrupt: str = "drop_file", tiers=TIE
     return explode_results(parse_result_files(files, on_corrupt, tiers))
 
 
+def current_folders(root: str, tiers: Sequence[str] | None = None) -> list[str]:
+    """The folders that hold the current rows of each tier, or of ``tiers`` alone."""
+    store, base = file_system(root)
+    found = []
+    for entry in store.get_file_info(fs.FileSelector(base)):
+        tier = entry.base_name.removeprefix("tier=")
+        if tier == entry.base_name or (tiers is not None and tier not in tiers):
+            continue
+        pointer = f"{entry.path}/{CURRENT}"
+        if store.get_file_info(pointer).type == fs.FileType.NotFound:
+            found.append(f"{root.rstrip('/')}/tier={tier}")
+            continue
+        with store.open_input_stream(pointer) as named:
+            version = named.read().decode()
+        if version:
+            found.append(f"{root.rstrip('/')}/{VERSIONS}/{version}/tier={tier}")
+    return found
+
+
 def read_results(spark: SparkSession, root: str, on_corrupt: str = "drop_file", tiers=TIERS) -> DataFrame:
-    """Stored rows from a results folder partitioned as ``<root>/tier=<tier>/*.json``.
+    """The current stored rows of a results folder, ``*.json`` files per tier.
 
     Lines are read with Spark's splittable text source; the bad lines'
     file paths are gathered and removed with an anti join (Spark
     broadcasts the list when it is small).
     """
     _check_mode(on_corrupt)
-    raw = (spark.read.format("text").option("pathGlobFilter", "*.json").load(root)
-           .select("tier", F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")))
-    if tiers is not None:
-        raw = raw.where(F.col("tier").isin(list(tiers)))
-    parsed = raw.select("tier", "path", file_stem("path").alias("source"), parse_line(F.col("text")).alias("_l"))
+    folders = current_folders(root, tiers)
+    if folders:
+        lines = (spark.read.format("text").option("pathGlobFilter", "*.json").option("recursiveFileLookup", True)
+                 .load(folders))
+        raw = lines.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
+    else:
+        raw = spark.createDataFrame([], "path string, text string")
+    parsed = raw.select(F.regexp_extract("path", "/tier=([^/]+)/[^/]*$", 1).alias("tier"), "path",
+                        file_stem("path").alias("source"), parse_line(F.col("text")).alias("_l"))
     if on_corrupt != "drop_row":
         bad = parsed.where(~F.col("_l.ok")).select("path").distinct()
         if on_corrupt == "fail":
@@ -132,13 +164,12 @@ def _replace_tiers(df: DataFrame, root: str, kind: str, tiers: Sequence[str], **
 
 
 def write_results(df: DataFrame, root: str, max_records_per_file: int = 1_000_000,
-                  tiers: Sequence[str] = ()) -> None:
+                  tiers: Sequence[str] = ()) -> str:
     """Replace the results of the tiers present in ``df`` or named in ``tiers``; other tiers stay.
 
-    Writes JSON lines partitioned by ``tier`` with dynamic partition
-    overwrite, so a tier's folder is swapped by Spark's commit protocol
-    and folders of tiers absent from ``df`` are not touched.  ``features``
-    is written as a dense vector object ``{"type":1,"values":[...]}``.
+    Writes JSON lines per tier; ``features`` is written as a dense vector
+    object ``{"type":1,"values":[...]}``.  Returns the new version's folder.  Earlier versions stay
+    for those who still read them.
     """
     cols = [c for c in ("ts", "device", "co", "humidity", "light", "lpg", "motion", "smoke", "temp") if c in df.columns]
     out = df.select(
@@ -146,7 +177,15 @@ def write_results(df: DataFrame, root: str, max_records_per_file: int = 1_000_00
         F.struct(F.lit(1).alias("type"), F.col("features").alias("values")).alias("features"),
         "prediction", "tier",
     )
-    _replace_tiers(out, root, "json", tiers, maxRecordsPerFile=max_records_per_file)
+    version = uuid.uuid4().hex
+    folder = f"{root.rstrip('/')}/{VERSIONS}/{version}"
+    out.write.format("json").option("maxRecordsPerFile", max_records_per_file).partitionBy("tier").save(folder)
+    store, base = file_system(root)
+    written = {f.base_name for f in store.get_file_info(fs.FileSelector(f"{base}/{VERSIONS}/{version}"))
+               if f.type == fs.FileType.Directory}
+    for tier in written | {f"tier={t}" for t in tiers}:
+        write_file(store, f"{base}/{tier}/{CURRENT}", (version if tier in written else "").encode())
+    return folder
 
 
 def to_parquet(df: DataFrame, root: str, tiers: Sequence[str] = ()) -> None:

@@ -37,3 +37,8 @@ def write_file(store: fs.FileSystem, path: str, content: bytes) -> None:
         out.write(content)
     store.move(part, path)
 
+
+def remove_own_folder(folder: str) -> None:
+    """Remove a folder that the caller made in this run."""
+    store, path = file_system(folder)
+    store.delete_dir(path)

@@ -154,3 +154,18 @@ def test_a_named_tier_without_rows_is_emptied(spark, tmp_path):
         assert {r["tier"] for r in read(out).select("tier").collect()} == {"model_1"}
         write(both.where("false"), out, tiers=["model_1"])
         assert read(out).count() == 0
+
+
+def test_a_reader_that_started_before_a_rewrite_sees_the_old_rows(spark, tmp_path):
+    from sensorflow.sources.results import read_results, write_results
+
+    def rows(temp, tier):
+        return spark.createDataFrame([("1", "d", temp, [0.1] * 5, 0, tier)] * 3,
+                                     "ts string, device string, temp float, features array<double>, prediction int, tier string")
+
+    root = str(tmp_path / "results")
+    write_results(rows(1.0, "model_1").union(rows(5.0, "model_2")), root)
+    before = read_results(spark, root)
+    write_results(rows(2.0, "model_1"), root)
+    assert sorted(r.temp for r in before.collect()) == [1.0] * 3 + [5.0] * 3
+    assert sorted(r.temp for r in read_results(spark, root).collect()) == [2.0] * 3 + [5.0] * 3

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators.batching import assign_batches
 from sensorflow.sources.batch_files import read_batch_folder
+from sensorflow.sources.results import read_results
 from sensorflow.sources.topic import TOPIC_FRAME, decode_messages
 from sensorflow.streaming.files import reading_rows, start_reading_stream
 from sensorflow.streaming.scoring import read_scores, start_scoring
@@ -86,7 +87,7 @@ def test_training_routes_refits_and_survives_a_restart(spark, tmp_path):
     assert ledger["batch_2.json"]["silhouette"] > 0.5
     models = spark.read.parquet(os.path.join(state, "models")).collect()
     assert sorted((m["tier"], m["version"]) for m in models) == [("model_1", 2), ("model_2", 3)]
-    scored = spark.read.json(os.path.join(state, "results"))
+    scored = read_results(spark, os.path.join(state, "results"))
     assert {r["tier"]: r["count"] for r in scored.groupBy("tier").count().collect()} == {"model_1": 9, "model_2": 8}
     before = sorted(tuple(r) for r in read_ledger(spark, state).drop("epoch").collect())
     start_training(spark, src, state, ck, relative_to=root, limits=limits).awaitTermination()
@@ -126,9 +127,9 @@ def test_a_micro_batch_that_runs_twice_changes_nothing(spark, tmp_path):
     train = TierTraining(root)
 
     def stored():
-        kinds = {"history": "parquet", "models": "parquet", "results": "json", "ledger": "parquet"}
-        return {name: sorted(str(r) for r in spark.read.format(kind).load(f"{root}/{name}").collect())
-                for name, kind in kinds.items()}
+        tables = {name: spark.read.parquet(f"{root}/{name}") for name in ("history", "models", "ledger")}
+        tables["results"] = read_results(spark, f"{root}/results").drop("path", "source")
+        return {name: sorted(str(r) for r in table.collect()) for name, table in tables.items()}
 
     train(batch, 0)
     before = stored()
