@@ -85,6 +85,34 @@ def topic_tier_training_job(spark: SparkSession, folder: str, out_root: str | No
                        predict_for_tier(F.col("features"), F.col("tier"), models).alias("prediction"))
 
 
+def consumer_group_training_job(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Train the tiers from the files of one consumer per partition, taken by close time, then path.
+
+    The partitions are batched side by side.  A file's name holds the second in which its batch closed, so the order
+    does not depend on when files were written.  What is stored where: see ``topic_tier_training_job``; the
+    default folder is ``group_training``.
+    """
+    root = out_root or store_dir(spark, "group_training")
+    messages = spread_small(read_table(spark, folder, "topic_backlog"))
+    quarantine_messages(messages).write.mode("overwrite").parquet(f"{root}/set_aside")
+    decoded = decode_messages(messages, keep=("partition", "offset", "timestamp"), whole="message")
+    written = f"{root}/batches-{uuid.uuid4().hex[:12]}"
+    cached: list = []
+    batched = assign_batches(decoded, "timestamp", order=("offset",), keys=("partition",), cached=cached)
+    bodies = batch_bodies(batched, order=("timestamp", "offset"), keys=("partition",))
+    write_batch_files(bodies.withColumn("key", F.col("partition").cast("string")), written)
+    for frame in cached:
+        frame.unpersist()
+
+    files = spread_small(read_batch_folder(spark, written, relative_to=written)).withColumn(
+        "path", F.regexp_replace("path", r"from_\d+/", ""))
+    closed = F.regexp_extract("path", r"_(\d{8}_\d{6})\.json$", 1)
+    routed = route_files(file_counts(files).withColumn("closed", closed), order=("closed", "path"))
+    fitted = [(tier, model.centers) for tier, model in fit_tiers(files, routed, out_root=root).items() if model is not None]
+    centers = spark.createDataFrame(fitted, "tier string, centers array<array<double>>")
+    return routed.join(centers, "tier", "left").select("path", "valid_rows", "running_total", "tier", "centers")
+
+
 def count_or_time_batches_job(spark: SparkSession, folder: str) -> DataFrame:
     """All decodable messages cut into batches, with each batch's size and close time."""
     return topic_batches(spark, folder).select("partition", "offset", "timestamp", "batch_id", "batch_rows",
