@@ -12,11 +12,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from .plans import batches, models, readings, results, service, topic
+from .plans import batches, history, models, readings, refits, results, service, topic
 
 JOBS = {
     name[:-len("_job")]: getattr(module, name)
-    for module in (readings, models, batches, results, service, topic)
+    for module in (readings, models, batches, results, service, topic, history, refits)
     for name in dir(module)
     if name.endswith("_job") and callable(getattr(module, name))
 }
