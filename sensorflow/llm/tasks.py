@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 
@@ -43,6 +44,8 @@ def map_rows(frame: DataFrame, start: Callable[[], Callable[..., Iterable[tuple]
                 yield as_batch(rows, arrow)
         if hasattr(each, "end") and (rows := list(each.end())):
             yield as_batch(rows, arrow)
+        del each
+        give_back_memory()
 
     return frame.mapInArrow(run, fields)
 
@@ -56,12 +59,23 @@ def where_text(frame: DataFrame, start: Callable[[], Callable[[str | None], bool
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         test = start()
         for batch in batches:
-            texts = batch.column(batch.schema.get_field_index("text"))
-            yield batch.filter(pa.array([test(text.as_py()) for text in texts], pa.bool_()))
+            for start_row in range(0, batch.num_rows, ROWS_OUT):
+                part = batch.slice(start_row, ROWS_OUT)
+                texts = part.column(part.schema.get_field_index("text"))
+                yield part.filter(pa.array([test(text.as_py()) for text in texts], pa.bool_()))
+        give_back_memory()
 
     return frame.mapInArrow(run, frame.schema)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system: Spark's Python workers live on after a task, next to those of later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+    if trim:
+        trim(0)
+
+
 def as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     """Rows as one Arrow batch."""
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
