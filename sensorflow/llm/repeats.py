@@ -6,12 +6,14 @@ first meet where they can match.  Each has an anchor: of its strings a quarter a
 one with the least hash.  Equal windows have equal anchors at the same place, and
 about one position in 150 is one.  Only the surroundings of anchors that occur
 again move on.  They are gathered by anchor, in blocks of bounded size; a suffix
-array sorts each block, and windows with equal neighbours are repeated.
+array sorts each block, and windows with equal neighbours are repeated.  Anchors
+that are too common for one task are told apart by more and more of the text around them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,8 +30,8 @@ from .tasks import as_batch, map_rows, stored
 WINDOW = 400
 #: Window starts examined at a time, and bytes sorted at a time.
 PIECE, BLOCK = 1 << 18, 1 << 19
-#: An anchor with more occurrences, in one text or in many, has its windows compared by name, which spreads them over all tasks.
-HOT = 2000
+#: An anchor with more occurrences, in one text or in many, is split by the text around it, into this many slices at a time.
+HOT, SLICES = 2000, 7
 _BITS = np.uint64(PIECE.bit_length())
 _BASE = 0x9E3779B97F4A7C15
 _UP, _DOWN = (np.cumprod(np.array([1] + [b] * (PIECE + WINDOW), np.uint64)) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
@@ -43,8 +45,8 @@ def hashes(symbols: np.ndarray, length: int) -> np.ndarray:
     return runs * _DOWN[:len(runs)] * _MIX
 
 
-def anchors(raw: bytes, window: int = WINDOW) -> Iterator[tuple[int, int, int]]:
-    """Runs of window starts with one anchor: first, end, and the anchor's hash."""
+def anchors(raw: bytes, window: int = WINDOW) -> Iterator[tuple[int, int, int, int]]:
+    """Runs of window starts with one anchor: first, end, the anchor's hash and its place."""
     anchor = window // 4
     width = window - anchor + 1
     for base in range(0, len(raw) - window + 1, PIECE):
@@ -57,8 +59,9 @@ def anchors(raw: bytes, window: int = WINDOW) -> Iterator[tuple[int, int, int]]:
         count = len(part) - window + 1
         at = np.minimum(ahead[:count], behind[width - 1:width - 1 + count]) & ((np.uint64(1) << _BITS) - np.uint64(1))
         cuts = np.concatenate([[0], np.flatnonzero(at[1:] != at[:-1]) + 1, [count]])
-        found = names[at[cuts[:-1]].astype(np.int64)].view(np.int64)
-        yield from zip((cuts[:-1] + base).tolist(), (cuts[1:] + base).tolist(), found.tolist())
+        places = at[cuts[:-1]].astype(np.int64)
+        found = names[places].view(np.int64)
+        yield from zip((cuts[:-1] + base).tolist(), (cuts[1:] + base).tolist(), found.tolist(), (places + base).tolist())
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -74,7 +77,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def start():
         def each(text, one, two):
             found: dict[int, int] = {}
-            for _, _, name in anchors(text.encode(), window):
+            for _, _, name, _ in anchors(text.encode(), window):
                 found[name] = found.get(name, 0) + 1
             return [(name, one, two, n) for name, n in found.items()]
 
@@ -89,36 +92,76 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     near = stored(_surroundings(texts.join(wanted.withColumnRenamed("doc_id", "own"), ["one", "two"])
                                 .where("doc_id <=> own").select("text", "one", "two", "wanted"), window), "surroundings")
 
-    cool = near.where("anchor is not null").select("anchor", "one", "two", "starts", "bytes")
-    sorted_ = cool.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    small, spans = in_small_groups(near, window)
+    sorted_ = small.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _comparison(window), "one long, two long, first int, end int")
-    named = near.where("anchor is null").select("one", "two", "bytes", F.explode("starts").alias("first"))
-    common = named.groupBy("bytes").agg(F.count("*").alias("n")).where("n > 1").select("bytes")
-    hot = named.join(common, "bytes").select("one", "two", "first", (F.col("first") + window).alias("end"))
     whole = copies.where("n > 1").select("one", "two", F.lit(0).alias("first"), F.lit(-1).alias("end"))
-    return sorted_.union(hot).union(whole)
+    return reduce(DataFrame.union, spans, sorted_.union(whole))
 
 
 def _surroundings(texts: DataFrame, window: int) -> DataFrame:
-    """The bytes of all windows around each wanted anchor, or a row for each window of a hot one, named by a hash."""
+    """The bytes of all windows around each wanted anchor, which stands ``back`` bytes after their start."""
 
     def start():
         def each(text, one, two, wanted):
             hot = {w["anchor"]: w["hot"] for w in wanted}
             raw, found = text.encode(), {}
-            for first, end, name in anchors(raw, window):
-                if name not in hot:
-                    continue
-                if hot[name]:
-                    for i in range(first, end):
-                        found.setdefault((None, xxhash.xxh3_128_digest(raw[i:i + window])), []).append(i)
-                else:
-                    found.setdefault((name, raw[first:end + window - 1]), []).append(first)
-            return [(name, one, two, starts, data) for (name, data), starts in found.items()]
+            for first, end, name, at in anchors(raw, window):
+                if name in hot:
+                    found.setdefault((name, at - first, raw[first:end + window - 1]), []).append(first)
+            return [(name, hot[name], back, one, two, starts, data) for (name, back, data), starts in found.items()]
 
         return each
 
-    return map_rows(texts, start, "anchor long, one long, two long, starts array<int>, bytes binary")
+    return map_rows(texts, start, "anchor long, hot boolean, back int, one long, two long, starts array<int>, bytes binary")
+
+
+def in_small_groups(near: DataFrame, window: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Surroundings whose groups, by ``anchor``, have at most ``HOT`` occurrences, and the spans found repeated on the way.
+
+    Equal surroundings of a hot anchor are repeated throughout, and one of them stands for all.
+    Different ones are cut into slices, by how far before the anchor a window starts.  All windows of a
+    slice share the bytes in its middle, whose hash is the slice's new anchor.  Slices without a
+    partner drop out, and those that are still hot are cut again, down to single windows.
+    """
+    columns = ("anchor", "one", "two", "starts", "bytes")
+    small, spans = near.where("not hot").select(*columns), []
+    hot, width = near.where("hot").drop("hot"), window - window // 4 + 1
+    while not hot.isEmpty():
+        hot = hot.withColumn("name", F.sha2("bytes", 256))
+        different = hot.groupBy("anchor", "name").agg(
+            F.sum(F.size("starts")).alias("n"),
+            F.first(F.struct("back", "one", "two", F.col("starts")[0].alias("start"), "bytes")).alias("row"))
+        spans.append(hot.select("anchor", "name", "one", "two", "starts", F.length("bytes").alias("size"))
+                     .join(different.where("n > 1").select("anchor", "name"), ["anchor", "name"])
+                     .select("one", "two", F.explode("starts").alias("first"), "size")
+                     .select("one", "two", "first", (F.col("first") + F.col("size")).alias("end")))
+        if width == 1:
+            break
+        width = -(-width // SLICES)
+        slices = stored(_slices(different.select("row.*"), width, window), "slices")
+        partners = slices.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+        met = slices.join(partners, "anchor")
+        small = small.union(met.where(F.col("n") <= HOT).select(*columns))
+        hot = met.where(F.col("n") > HOT).drop("n")
+    return small, spans
+
+
+def _slices(rows: DataFrame, width: int, window: int) -> DataFrame:
+    """Surroundings cut where the distance from a window's start to the anchor is a multiple of ``width``."""
+
+    def start():
+        def each(back, one, two, at, data):
+            last = len(data) - window
+            for number in range((back - last) // width, back // width + 1):
+                near, far = back - number * width, back - (number + 1) * width + 1
+                first, end = max(far, 0), min(near, last)
+                shared = xxhash.xxh3_64_intdigest(data[near:far + window], number) - (1 << 63)
+                yield shared, back - first, one, two, [at + first], data[first:end + window]
+
+        return each
+
+    return map_rows(rows, start, "anchor long, back int, one long, two long, starts array<int>, bytes binary")
 
 
 def _comparison(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

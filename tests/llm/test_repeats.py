@@ -56,18 +56,37 @@ def test_removed_bytes_equal_a_plain_search(spark, monkeypatch):
         assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got] == expected
 
 
+def compared_groups(spark, monkeypatch, texts: list, hot: int) -> list[int]:
+    """Sizes of the groups that a suffix array sorts, after a check of the result."""
+    split, small = repeats.in_small_groups, []
+
+    def watched(*given):
+        small.append(split(*given))
+        return small[-1]
+
+    monkeypatch.setattr(repeats, "in_small_groups", watched)
+    monkeypatch.setattr(repeats, "HOT", hot)
+    got = sorted(repeats.remove_repeats(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], COLUMNS)).collect())
+    assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got] == plain(texts)
+    return [r[1] for r in small[0][0].selectExpr("anchor", "size(starts) n").groupBy("anchor").sum("n").collect()]
+
+
 def test_a_line_that_recurs_within_few_texts_is_not_compared_in_one_task(spark, monkeypatch):
     rng = random.Random(4)
     text = lambda n: "".join(rng.choices("abcde ", k=n))
     line = text(300)
     texts = ["".join(line + text(150) for _ in range(40)) for _ in range(2)] + [text(200) + line + text(200)]
-    tables, stored = {}, repeats.stored
-    monkeypatch.setattr(repeats, "stored", lambda frame, name: tables.setdefault(name, stored(frame, name)))
-    monkeypatch.setattr(repeats, "HOT", 20)
-    got = sorted(repeats.remove_repeats(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], COLUMNS)).collect())
-    assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got] == plain(texts)
-    groups = tables["surroundings"].where("anchor is not null").selectExpr("anchor", "size(starts) n").groupBy("anchor").sum("n")
-    assert all(r[1] <= 20 for r in groups.collect())
+    assert all(n <= 20 for n in compared_groups(spark, monkeypatch, texts, 20))
+
+
+def test_common_passages_are_found_to_the_byte(spark, monkeypatch):
+    rng = random.Random(6)
+    text = lambda n: "".join(rng.choices("abcde ", k=n))
+    passage, line = text(700), text(130)
+    texts = [text(rng.randint(0, 400)) + passage[rng.randint(0, 90):rng.randint(480, 700)] + text(rng.randint(0, 400)) for _ in range(60)]
+    texts += [text(200) + line + text(300) + line + text(90) for _ in range(40)] + ["ab" * 600, "b" + "ab" * 500]
+    sizes = compared_groups(spark, monkeypatch, texts, 6)
+    assert sizes and max(sizes) <= 6
 
 
 def test_long_texts_are_examined_in_pieces():
@@ -76,7 +95,7 @@ def test_long_texts_are_examined_in_pieces():
     runs = list(repeats.anchors(raw))
     assert runs[0][0] == 0 and runs[-1][1] == len(raw) - 399
     assert all(a[1] == b[0] for a, b in zip(runs, runs[1:]))
-    inner = {(f + 7, e + 7, n) for f, e, n in runs}
+    inner = {(f + 7, e + 7, n, at + 7) for f, e, n, at in runs}
     assert len(inner & set(repeats.anchors(b"shifted" + raw))) > 0.9 * len(runs)
 
 
