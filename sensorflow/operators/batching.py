@@ -22,9 +22,11 @@ split over many tasks:
    open.  All these batches are followed at once while the rows stream by; those
    that close at the same row go on as one.  The key segment a
    partition ends with starts inside it, so its outcome is computed outright.
-3. The driver chains the summaries in partition order: a few array look-ups
-   per partition, no rows.  Summaries are binary, at most a few
-   ``max_rows``-long arrays per partition, and stream in ordered chunks.
+3. Tasks combine the summaries of neighbouring partitions into one of the
+   same form, level by level, until a few are left.  The driver chains those:
+   a few array look-ups each, no rows.  Going back down, tasks chain the
+   summaries below each, from the state that it starts in.  The driver holds a
+   dozen numbers per partition, whatever ``max_rows`` is.
 4. Each task labels its rows from the entering state it is handed, and holds
    back only those of the batch that is still open.
 
@@ -35,6 +37,7 @@ however large a partition is.
 from __future__ import annotations
 
 import io
+import json
 from collections.abc import Sequence
 
 import numpy as np
@@ -46,8 +49,9 @@ from pyspark.sql import types as T
 
 from ..schema import BATCH_MAX_ROWS, BATCH_MAX_SECONDS
 
-# Partitions whose summaries the driver fetches at a time (at most ~8 MB).
-SUMMARIES_PER_FETCH = 256
+# Neighbouring summaries that one task combines, or the driver chains (at most ~8 MB).
+SUMMARIES_PER_GROUP = 256
+SUMMARY = "_part int, first_key string, last_key string, summary binary"
 
 
 def batch_bounds(t: np.ndarray, max_rows: int, max_us: int, count: int = 0, clock: int | None = None,
@@ -172,16 +176,60 @@ class PartitionSummary:
                 self.last = t[b - 1]
 
     def packed(self) -> bytes:
-        parts = {"head": self.first.head, "first_rows": np.array([self.first.rows]),
-                 "first_last": np.array([self.first_last]), **self.first.outcome()}
-        if self.later is not None:
-            parts["last_outcome"] = np.array([*self.later, self.last], dtype=np.int64)
-        buf = io.BytesIO()
-        np.savez_compressed(buf, **parts)
-        return buf.getvalue()
+        return _pack({"head": self.first.head, "rows": self.first.rows, "last": self.first_last, **self.first.outcome()},
+                     None if self.later is None else (*self.later, self.last))
 
 
-def chain_partitions(summaries, max_rows: int, max_us: int, start: dict | None = None) -> dict:
+def _pack(first: dict, last_outcome: tuple | None) -> bytes:
+    """A summary as bytes: its first key segment, and the outcome of the last key's if that starts inside."""
+    parts = first if last_outcome is None else {**first, "last_outcome": np.array(last_outcome, dtype=np.int64)}
+    buf = io.BytesIO()
+    np.savez_compressed(buf, **parts)
+    return buf.getvalue()
+
+
+def _unpack(blob: bytes) -> tuple[dict, tuple | None]:
+    with np.load(io.BytesIO(blob)) as z:
+        seg = {name: z[name] for name in z.files}
+    last_outcome = seg.pop("last_outcome", None)
+    seg.update(rows=int(seg["rows"]), last=int(seg["last"]))
+    return seg, None if last_outcome is None else tuple(last_outcome.tolist())
+
+
+def _joined(one: dict, two: dict, max_rows: int, max_us: int) -> dict:
+    """The summary of a key segment that goes on in the next partition."""
+    fresh = max_rows - len(one["head"])
+    e = np.minimum(max_rows - one["open_rows"] - 1, np.searchsorted(two["head"], one["open_clock"] + max_us, side="left"))
+    closed = e < two["rows"]
+    at = np.where(closed, e, 0)
+    through = {"closes": one["closes"] + np.where(closed, 1 + two["closes"][at], 0),
+               "open_rows": np.where(closed, two["open_rows"][at], one["open_rows"] + two["rows"]),
+               "open_clock": np.where(closed, two["open_clock"][at], one["open_clock"]), "head": one["head"]}
+    return {"rows": one["rows"] + two["rows"], "last": two["last"],
+            **{name: np.concatenate([values, two[name][:fresh]]) for name, values in through.items()}}
+
+
+def combine(summaries, max_rows: int, max_us: int, start: dict | None = None) -> bytes:
+    """One summary for neighbouring partitions, of the same form as theirs.
+
+    ``summaries`` yields ``(first key, last key, summary)`` in partition order.
+    """
+    first = later = key = None
+    for first_key, last_key, blob in summaries:
+        seg, last_outcome = _unpack(blob)
+        if first is None:
+            first = seg
+        elif later is None and first_key == key:
+            first = _joined(first, seg, max_rows, max_us)
+        else:
+            closed, rows, clock = later[:3] if first_key == key else (0, 0, _before(start, first_key)[0])
+            closes, rows, clock, _ = enter(seg, rows, int(seg["head"][0]) if clock is None else clock, max_rows, max_us)
+            later = (closed + closes, rows, clock, seg["last"])
+        later, key = last_outcome or later, last_key
+    return _pack(first, later)
+
+
+def chain_partitions(summaries, max_rows: int, max_us: int, start: dict | None = None, around: dict | None = None) -> dict:
     """Hand every partition the state its first key segment starts in.
 
     ``summaries`` yields ``(partition, first key, last key, summary)`` in
@@ -191,7 +239,8 @@ def chain_partitions(summaries, max_rows: int, max_us: int, start: dict | None =
     batches that cross a partition edge, their final size and close time
     (``first_total``/``first_closed_at``/``first_closed`` for the
     partition's first batch, ``last_...`` for its last).  ``start`` may give
-    a key's clock and closed-batch count from before these rows.
+    a key's clock and closed-batch count from before these rows.  If the partitions are
+    some of many, ``around`` is the state that their combined summary got.
     """
     states: dict[int, dict] = {}
     prev_key, carry, open_b = None, None, None
@@ -207,11 +256,12 @@ def chain_partitions(summaries, max_rows: int, max_us: int, start: dict | None =
     for part, first_key, last_key, blob in summaries:
         if part <= last_part:
             raise ValueError("partition summaries must arrive in partition order")
+        seg, last_outcome = _unpack(blob)
+        if around and last_part < 0:
+            prev_key, carry = first_key, (around["first_rows"], around["first_clock"], around["first_ids"])
+            if around["first_rows"]:
+                open_b = {"rows": around["first_rows"], "last": None, "members": []}
         last_part = part
-        with np.load(io.BytesIO(blob)) as z:
-            seg = {"head": z["head"], "rows": int(z["first_rows"][0]), "last": int(z["first_last"][0]),
-                   "closes": z["closes"], "open_rows": z["open_rows"], "open_clock": z["open_clock"]}
-            last_outcome = z["last_outcome"] if "last_outcome" in z.files else None
         st = states.setdefault(part, {})
         if carry is not None and first_key == prev_key:
             rows, clock, ids = carry
@@ -244,16 +294,55 @@ def chain_partitions(summaries, max_rows: int, max_us: int, start: dict | None =
             open_b = {"rows": seg["rows"], "last": seg["last"], "members": [(part, "first"), (part, "last")]}
         carry, prev_key = (o_rows, o_clock, ids + closes), first_key
         if not only:
-            n_closes, o_rows, o_clock, last_t = (int(v) for v in last_outcome)
+            n_closes, o_rows, o_clock, last_t = last_outcome
             n_closes += int(start[last_key][1]) if last_key in start else 0
             carry, prev_key = (o_rows, o_clock, n_closes), last_key
             if o_rows > 0:
                 open_b = {"rows": o_rows, "last": last_t, "members": [(part, "last")]}
-    if open_b is not None:
+    if open_b is not None and around:
+        flush(open_b, around["last_total"], around["last_closed_at"], around["last_closed"])
+    elif open_b is not None:
         flush(open_b, open_b["rows"], open_b["last"])
     return states
 
 
+def _in_order(rows: pd.DataFrame) -> list[tuple]:
+    return list(rows.sort_values("_part")[["_part", "first_key", "last_key", "summary"]].itertuples(index=False, name=None))
+
+
+def partition_states(summaries: DataFrame, count: int, max_rows: int, max_us: int, start: dict | None = None) -> dict:
+    """``chain_partitions`` for the summaries of ``count`` partitions, in a tree of tasks."""
+    size = SUMMARIES_PER_GROUP
+    group = F.floor(F.col("_part") / size).cast("int").alias("_group")
+    levels = [summaries.persist(StorageLevel.MEMORY_AND_DISK)]
+
+    def combined(key, rows):
+        parts = _in_order(rows)
+        return pd.DataFrame({"_part": [key[0]], "first_key": [parts[0][1]], "last_key": [parts[-1][2]],
+                             "summary": [combine((p[1:] for p in parts), max_rows, max_us, start)]})
+
+    def chained_below(above):
+        def chained(key, rows):
+            found = chain_partitions(_in_order(rows), max_rows, max_us, start, above[key[0]])
+            return pd.DataFrame({"_part": list(found), "state": [json.dumps(s) for s in found.values()]})
+
+        return chained
+
+    try:
+        while count > size:
+            count = -(-count // size)
+            levels.append(levels[-1].groupBy(group).applyInPandas(combined, SUMMARY).persist(StorageLevel.MEMORY_AND_DISK))
+        top = sorted(levels[-1].collect(), key=lambda r: r["_part"])
+        states = chain_partitions(top, max_rows, max_us, start)
+        for level in levels[-2::-1]:
+            below = level.groupBy(group).applyInPandas(chained_below(states), "_part int, state string").collect()
+            states = {r["_part"]: json.loads(r["state"]) for r in below}
+        return states
+    finally:
+        for level in levels:
+            level.unpersist()
+
+
 class PartitionLabels:
     """Batch number, size, close time (µs) and closed-by-rule flag of a partition's rows, stretch by stretch."""
 
@@ -367,23 +456,8 @@ def assign_batches(df: DataFrame, time_col: str, order: Sequence[str] = (), keys
             yield pd.DataFrame({"_part": [first], "first_key": [summary.keys[0]],
                                 "last_key": [summary.keys[-1]], "summary": [summary.packed()]})
 
-    summaries = ranged.select("_part", "_key", "_t").mapInPandas(
-        summarise, "_part int, first_key string, last_key string, summary binary"
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    # The driver takes the summaries in ranges of partition ids, one range at
-    # a time, instead of all at once.
-    step = SUMMARIES_PER_FETCH
-
-    def in_order():
-        for lo in range(0, n_parts, step):
-            rows = summaries.where((F.col("_part") >= lo) & (F.col("_part") < lo + step)).collect()
-            for r in sorted(rows, key=lambda r: r["_part"]):
-                yield r["_part"], r["first_key"], r["last_key"], bytes(r["summary"])
-
-    try:
-        states = chain_partitions(in_order(), max_rows, max_us, start)
-    finally:
-        summaries.unpersist()
+    summaries = ranged.select("_part", "_key", "_t").mapInPandas(summarise, SUMMARY)
+    states = partition_states(summaries, n_parts, max_rows, max_us, start)
 
     schema = T.StructType(list(df.schema.fields) + [
         T.StructField("batch_id", T.LongType(), False),

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 
+from sensorflow.operators import batching
 from sensorflow.operators.batching import OpenBatches, PartitionSummary, assign_batches, batch_bounds
 
 T0 = dt.datetime(2025, 3, 3)
@@ -83,6 +84,51 @@ def test_batches_spanning_many_small_partitions_match_the_loop(spark):
         assert all(got[r[0]][2] == ends[got[r[0]][0]] for r in mine)
 
 
+def test_summaries_are_combined_in_a_tree(spark, monkeypatch):
+    monkeypatch.setattr(batching, "SUMMARIES_PER_GROUP", 4)
+    chained, chain = [], batching.chain_partitions
+    monkeypatch.setattr(batching, "chain_partitions", lambda top, *given: (chained.append(len(top)), chain(top, *given))[1])
+    rnd = random.Random(15)
+    rows, t = [], T0
+    for i in range(400):
+        t = t + dt.timedelta(seconds=rnd.choice([0, 1, 2, 30]))
+        rows.append((i, "hot" if rnd.random() < 0.8 else rnd.choice("abc"), t))
+    df = spark.createDataFrame(rows, "n long, k string, ts timestamp")
+    for max_rows, max_seconds in ((50, 600), (7, 40), (1000, 100_000)):
+        got = {r["n"]: r for r in assign_batches(df, "ts", order=("n",), keys=("k",), max_rows=max_rows, max_seconds=max_seconds,
+                                                 partitions=40).collect()}
+        for key in ("hot", *"abc"):
+            mine = [r for r in rows if r[1] == key]
+            assert [(got[r[0]]["batch_id"], got[r[0]]["batch_rows"]) for r in mine] == loop([r[2] for r in mine], max_rows, max_seconds)
+            ends = {got[r[0]]["batch_id"]: r[2] for r in mine}
+            assert all(got[r[0]]["closed_at"] == ends[got[r[0]]["batch_id"]] for r in mine)
+    assert chained and max(chained) <= 4
+
+
+def summary_of(times: list[int], keys: str, max_rows: int, max_us: int, start: dict) -> tuple:
+    summary = PartitionSummary(max_rows, max_us, start)
+    summary.add(np.array(times), list(keys))
+    return keys[0], keys[-1], summary.packed()
+
+
+def test_states_from_a_tree_equal_those_from_one_chain():
+    rnd = random.Random(2)
+    for _ in range(400):
+        n, max_rows, max_us = rnd.randint(8, 60), rnd.randint(1, 9), rnd.randint(1, 30)
+        keys = "".join(sorted(rnd.choice("aaaabc") for _ in range(n)))
+        times = sum((sorted(rnd.randint(50, 120) for _ in range(keys.count(k))) for k in "abc"), [])
+        start = {k: (rnd.choice([None, 45]), rnd.randint(0, 3)) for k in "abc" if rnd.random() < 0.4}
+        cuts = [0, *sorted(rnd.sample(range(1, n), 7)), n]
+        parts = [(i, *summary_of(times[a:b], keys[a:b], max_rows, max_us, start)) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+        blocks = [parts[:3], parts[3:5], parts[5:]]
+        top = [(i, b[0][1], b[-1][2], batching.combine((p[1:] for p in b), max_rows, max_us, start)) for i, b in enumerate(blocks)]
+        above = batching.chain_partitions(top, max_rows, max_us, start)
+        got = {}
+        for i, block in enumerate(blocks):
+            got |= batching.chain_partitions(block, max_rows, max_us, start, above[i])
+        assert got == batching.chain_partitions(parts, max_rows, max_us, start)
+
+
 def test_one_partition_in_small_arrow_batches_is_never_held_whole(spark, monkeypatch):
     rnd = random.Random(8)
     rows, t = [], T0
