@@ -51,7 +51,9 @@ from ..schema import BATCH_MAX_ROWS, BATCH_MAX_SECONDS
 
 # Neighbouring summaries that one task combines, or the driver chains (at most ~8 MB).
 SUMMARIES_PER_GROUP = 256
-SUMMARY = "_part int, first_key string, last_key string, summary binary"
+SUMMARY = "_part int, first_key string, last_key string, starts string, summary binary"
+# Stands for a clock that the next row starts.
+NO_CLOCK = -(1 << 63)
 
 
 def batch_bounds(t: np.ndarray, max_rows: int, max_us: int, count: int = 0, clock: int | None = None,
@@ -141,6 +143,15 @@ def _before(start: dict | None, key: str) -> tuple[int | None, int]:
     return None if clock is None else int(clock), int(closed)
 
 
+def _starts(rows: pd.DataFrame) -> dict:
+    """What the keys of these rows had before them: clock and closed batches, as their first rows carry it."""
+    if "_closed" not in rows:
+        return {}
+    known = rows.loc[rows["_closed"] >= 0, ["_key", "_clock", "_closed"]].drop_duplicates("_key")
+    return {key: (None if clock == NO_CLOCK else clock, closed) for key, clock, closed in
+            zip(known["_key"], known["_clock"].tolist(), known["_closed"].tolist())}
+
+
 def _segments(keys: list[str]) -> list[tuple[int, int]]:
     n = len(keys)
     k = np.asarray(keys, dtype=object)
@@ -310,20 +321,27 @@ def _in_order(rows: pd.DataFrame) -> list[tuple]:
     return list(rows.sort_values("_part")[["_part", "first_key", "last_key", "summary"]].itertuples(index=False, name=None))
 
 
-def partition_states(summaries: DataFrame, count: int, max_rows: int, max_us: int, start: dict | None = None) -> dict:
+def _edge_starts(rows: pd.DataFrame) -> dict:
+    """What the first and last keys of summarised partitions had before these rows."""
+    return {key: state for starts in rows["starts"] for key, state in json.loads(starts).items()}
+
+
+def partition_states(summaries: DataFrame, count: int, max_rows: int, max_us: int) -> dict:
     """``chain_partitions`` for the summaries of ``count`` partitions, in a tree of tasks."""
     size = SUMMARIES_PER_GROUP
     group = F.floor(F.col("_part") / size).cast("int").alias("_group")
     levels = [summaries.persist(StorageLevel.MEMORY_AND_DISK)]
 
     def combined(key, rows):
-        parts = _in_order(rows)
+        parts, start = _in_order(rows), _edge_starts(rows)
+        edges = {k: start[k] for k in (parts[0][1], parts[-1][2]) if k in start}
         return pd.DataFrame({"_part": [key[0]], "first_key": [parts[0][1]], "last_key": [parts[-1][2]],
+                             "starts": [json.dumps(edges)],
                              "summary": [combine((p[1:] for p in parts), max_rows, max_us, start)]})
 
     def chained_below(above):
         def chained(key, rows):
-            found = chain_partitions(_in_order(rows), max_rows, max_us, start, above[key[0]])
+            found = chain_partitions(_in_order(rows), max_rows, max_us, _edge_starts(rows), above[key[0]])
             return pd.DataFrame({"_part": list(found), "state": [json.dumps(s) for s in found.values()]})
 
         return chained
@@ -332,8 +350,8 @@ def partition_states(summaries: DataFrame, count: int, max_rows: int, max_us: in
         while count > size:
             count = -(-count // size)
             levels.append(levels[-1].groupBy(group).applyInPandas(combined, SUMMARY).persist(StorageLevel.MEMORY_AND_DISK))
-        top = sorted(levels[-1].collect(), key=lambda r: r["_part"])
-        states = chain_partitions(top, max_rows, max_us, start)
+        top = levels[-1].toPandas()
+        states = chain_partitions(_in_order(top), max_rows, max_us, _edge_starts(top))
         for level in levels[-2::-1]:
             below = level.groupBy(group).applyInPandas(chained_below(states), "_part int, state string").collect()
             states = {r["_part"]: json.loads(r["state"]) for r in below}
@@ -413,7 +431,7 @@ def key_text(keys: Sequence[str]) -> F.Column:
 
 def assign_batches(df: DataFrame, time_col: str, order: Sequence[str] = (), keys: Sequence[str] = (),
                    max_rows: int = BATCH_MAX_ROWS, max_seconds: float = BATCH_MAX_SECONDS,
-                   partitions: int | None = None, start: dict | None = None,
+                   partitions: int | None = None, start: DataFrame | None = None,
                    with_closed: bool = False, cached: list | None = None) -> DataFrame:
     """Add ``batch_id`` (from 1 per key), ``batch_rows`` and ``closed_at`` to every row.
 
@@ -421,10 +439,10 @@ def assign_batches(df: DataFrame, time_col: str, order: Sequence[str] = (), keys
     order must identify rows uniquely, so that both passes see the same
     sequence.  ``closed_at`` is the time of the batch's last row.
 
-    To continue an earlier run, ``start`` maps a key (``key_text`` of its
-    values) to ``(clock, closed batches)`` in microseconds (None: the next row
-    starts the clock) and count, and
-    the rows of that key's still-open batch are included in ``df``.  With
+    To continue an earlier run, ``start`` has a row per key: ``_key`` (``key_text`` of its
+    values), ``clock`` in microseconds (null: the next row starts it) and ``closed``, the
+    count of its closed batches.  The rows of its still-open batch are included in ``df``.
+    It is joined to the rows, so keys may be many.  With
     ``with_closed`` a ``closed`` column tells batches closed by the count
     or time rule from those merely ended by the end of the rows.
 
@@ -436,28 +454,35 @@ def assign_batches(df: DataFrame, time_col: str, order: Sequence[str] = (), keys
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(c).asc_nulls_first() for c in (*keys, time_col, *order)]
-    key_col = key_text(keys)
-    start = start or {}
-    ranged = (df.repartitionByRange(n_parts, *sort).sortWithinPartitions(*sort)
-              .withColumns({"_part": F.spark_partition_id(), "_key": key_col,
-                            "_t": F.unix_micros(F.col(time_col))})
+    rows = df.withColumn("_key", key_text(keys))
+    before = []
+    if start is not None:
+        before = ["_clock", "_closed"]
+        rows = rows.join(start.select("_key", F.coalesce("clock", F.lit(NO_CLOCK)).alias("_clock"), F.col("closed").alias("_closed")),
+                         "_key", "left").withColumns({"_clock": F.coalesce("_clock", F.lit(NO_CLOCK)),
+                                                      "_closed": F.coalesce("_closed", F.lit(-1).cast("long"))})
+    ranged = (rows.repartitionByRange(n_parts, *sort).sortWithinPartitions(*sort)
+              .withColumns({"_part": F.spark_partition_id(), "_t": F.unix_micros(F.col(time_col))})
               .persist(StorageLevel.MEMORY_AND_DISK))
     if cached is not None:
         cached.append(ranged)
     max_us = int(round(max_seconds * 1_000_000))
 
     def summarise(batches):
-        summary, first = PartitionSummary(max_rows, max_us, start), None
+        summary, first, edges = PartitionSummary(max_rows, max_us), None, {}
         for pdf in batches:
             if len(pdf):
                 first = int(pdf["_part"].iloc[0])
+                summary.start = _starts(pdf)
                 summary.add(pdf["_t"].to_numpy(dtype=np.int64), pdf["_key"].tolist())
+                edges = {k: v for k, v in (edges | summary.start).items() if k in (summary.keys[0], summary.keys[-1])}
         if first is not None:
             yield pd.DataFrame({"_part": [first], "first_key": [summary.keys[0]],
-                                "last_key": [summary.keys[-1]], "summary": [summary.packed()]})
+                                "last_key": [summary.keys[-1]], "starts": [json.dumps(edges)],
+                                "summary": [summary.packed()]})
 
-    summaries = ranged.select("_part", "_key", "_t").mapInPandas(summarise, SUMMARY)
-    states = partition_states(summaries, n_parts, max_rows, max_us, start)
+    summaries = ranged.select("_part", "_key", "_t", *before).mapInPandas(summarise, SUMMARY)
+    states = partition_states(summaries, n_parts, max_rows, max_us)
 
     schema = T.StructType(list(df.schema.fields) + [
         T.StructField("batch_id", T.LongType(), False),
@@ -469,9 +494,10 @@ def assign_batches(df: DataFrame, time_col: str, order: Sequence[str] = (), keys
     def label(batches):
         labels, held = None, None
         for pdf, final in _with_end(pdf for pdf in batches if len(pdf)):
-            labels = labels or PartitionLabels(states[int(pdf["_part"].iloc[0])], max_rows, max_us, start)
+            labels = labels or PartitionLabels(states[int(pdf["_part"].iloc[0])], max_rows, max_us)
             if held is not None and len(held):
                 pdf = pd.concat([held, pdf], ignore_index=True)
+            labels.start = _starts(pdf)
             ids, sizes, closed, by_rule = labels.label(pdf["_t"].to_numpy(dtype=np.int64), pdf["_key"].tolist(), final)
             held, out = pdf.iloc[len(ids):], pdf[cols].iloc[:len(ids)].copy()
             out["batch_id"] = ids

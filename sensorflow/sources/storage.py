@@ -39,6 +39,7 @@ def write_file(store: fs.FileSystem, path: str, content: bytes) -> None:
 
 
 def remove_own_folder(folder: str) -> None:
-    """Remove a folder that the caller made in this run."""
+    """Remove a folder that the caller made in this run, if it is there."""
     store, path = file_system(folder)
-    store.delete_dir(path)
+    if store.get_file_info(path).type != fs.FileType.NotFound:
+        store.delete_dir(path)

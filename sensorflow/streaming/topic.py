@@ -16,7 +16,9 @@ with the same columns).  For each micro-batch it:
 
 Every table is written to a partition named by the step, so a replayed
 micro-batch rewrites the same rows and batch numbers never change; batch
-files are replaced by name.  Micro-batch ``n`` is step ``2n``.
+files are replaced by name.  Micro-batch ``n`` is step ``2n``.  A step reads the state and
+open rows of the one before it alone, by name, and older ones are removed, so a trigger costs the
+same however many came before.  State is joined to the messages by key and never leaves Spark.
 ``close_open`` closes the open batches when consumption stops, as the last
 batch closes at the end; it is the odd step after the last micro-batch.
 """
@@ -34,18 +36,16 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.batching import assign_batches, key_text
 from ..schema import BATCH_MAX_ROWS, BATCH_MAX_SECONDS, RAW_READING
 from ..sources.batch_files import batch_bodies, write_batch_files
+from ..sources.storage import remove_own_folder
 from ..sources.topic import decode_messages, quarantine_messages
 
 ORDER = ("partition", "offset")
-EPOCH = T.StructField("epoch", T.LongType())
 # Per key: the clock of its open batch (µs) and the batches it has closed.
 STATE = T.StructType([
     T.StructField("_key", T.StringType()),
     T.StructField("clock", T.LongType()),
     T.StructField("closed", T.LongType()),
-    EPOCH,
 ])
-STATE_VALUES = T.StructType(STATE.fields[:-1])
 # Decoded messages of batches still open.
 PENDING = T.StructType([
     T.StructField("partition", T.IntegerType()),
@@ -53,7 +53,6 @@ PENDING = T.StructType([
     T.StructField("timestamp", T.TimestampType()),
     *RAW_READING.fields,
     T.StructField("message", T.StringType()),
-    EPOCH,
 ])
 
 
@@ -65,34 +64,40 @@ class TopicConsumer:
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.max_rows, self.max_seconds = max_rows, max_seconds
+        # Steps of this run whose state is still there.
+        self.steps: list[int] = []
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _read(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame | None:
+    def _kept(self, spark: SparkSession, name: str, step: int, schema: T.StructType) -> DataFrame | None:
+        """A table as a step left it, or None if there was no such step."""
         try:
-            return spark.read.schema(schema).parquet(self.path(name))
+            return spark.read.schema(schema).parquet(self.path(f"{name}/epoch={step}"))
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
             return None
 
-    def _latest(self, spark: SparkSession, step: int | None = None):
-        """The last step before ``step`` (of all, if None), and the state and open rows that it left.
-
-        Every step that saw a key writes the state table; the open rows are
-        taken from that same step (none if it left no batch open).
-        """
-        state = self._read(spark, "state", STATE)
-        if state is None:
-            return None, None, None
-        earlier = state if step is None else state.where(F.col("epoch") < step)
-        last = earlier.agg(F.max("epoch")).first()[0]
-        if last is None:
-            return None, None, None
-        pending = self._read(spark, "pending", PENDING)
-        pending = None if pending is None else pending.where(F.col("epoch") == last).drop("epoch")
-        return last, state.where(F.col("epoch") == last).drop("epoch"), pending
+    def _before(self, spark: SparkSession, step: int) -> tuple[DataFrame | None, DataFrame | None]:
+        """State and open rows from before a step: of the closing step between two micro-batches, if there was one."""
+        for earlier in range(step - 1, step - 2 - (step % 2 == 0), -1):
+            state = self._kept(spark, "state", earlier, STATE) if earlier >= 0 else None
+            if state is not None:
+                return state, self._kept(spark, "pending", earlier, PENDING)
+        return None, None
+
+    def _keep(self, state: DataFrame, pending: DataFrame, step: int) -> None:
+        """Leave state and open rows for the next step; the state comes last, as it tells that a step is complete."""
+        self._write(pending, "pending", step)
+        self._write(state, "state", step)
+        # A step that runs again needs the one before it; of the others, those of this run can go.
+        if step not in self.steps:
+            self.steps.append(step)
+        while len(self.steps) > 2:
+            old = self.steps.pop(0)
+            for name in ("state", "pending"):
+                remove_own_folder(self.path(f"{name}/epoch={old}"))
 
     def _write(self, df: DataFrame, name: str, epoch: int) -> None:
         (df.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite")
@@ -110,20 +115,14 @@ class TopicConsumer:
 
     def _batch(self, spark: SparkSession, decoded: DataFrame | None, step: int) -> None:
         """Batch the open rows and the new ones; without new ones (None), close every batch."""
-        _, state, pending = self._latest(spark, step)
-        # The state has one small row per key; keep it as values, since the
-        # state table is rewritten below.
-        state_rows = state.collect() if state is not None else []
-        start = {r["_key"]: (r["clock"], r["closed"]) for r in state_rows}
-        state = spark.createDataFrame(state_rows, STATE_VALUES) if state_rows else None
+        state, pending = self._before(spark, step)
         rows = pending if decoded is None else decoded if pending is None else decoded.unionByName(pending)
         cached: list = []
         batched = assign_batches(rows, "timestamp", order=ORDER, keys=self.keys, max_rows=self.max_rows,
-                                 max_seconds=self.max_seconds, start=start, with_closed=True, cached=cached)
+                                 max_seconds=self.max_seconds, start=state, with_closed=True, cached=cached)
         if decoded is None:
             batched = batched.withColumn("closed", F.lit(True))
-        # Cut the lineage to the open rows read back from the pending table,
-        # which this micro-batch rewrites, and release the batching cache.
+        # Label the rows once for all tables below, and release the batching cache.
         batched = batched.withColumn("_key", key_text(self.keys)).checkpoint(eager=True)
         for frame in cached:
             frame.unpersist()
@@ -132,11 +131,10 @@ class TopicConsumer:
             write_batch_files(batch_bodies(closed, order=("timestamp", *ORDER), keys=tuple(self.keys)),
                               self.path("batches"))
             self._write(closed.select(*ORDER, "timestamp", *self.keys, "batch_id", "batch_rows", "closed_at"), "assigned", step)
-            self._write(batched.where(~F.col("closed")).select(*rows.columns), "pending", step)
             state = self._next_state(batched, state)
             if decoded is None:  # the next message starts the clock
                 state = state.withColumn("clock", F.lit(None).cast("long"))
-            self._write(state, "state", step)
+            self._keep(state, batched.where(~F.col("closed")).select(*rows.columns), step)
         finally:
             batched.unpersist()
 
@@ -166,8 +164,14 @@ class TopicConsumer:
         resume, and the next message then starts a new batch and its clock.  If it fails,
         call it again before consuming resumes.
         """
-        last, _, pending = self._latest(spark)
-        if pending is not None and last % 2 == 0:
+        try:
+            steps = spark.read.schema("epoch long").option("basePath", self.path("state")).parquet(self.path("state"))
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return
+        last = steps.agg(F.max("epoch")).first()[0]
+        if last is not None and last % 2 == 0 and self._kept(spark, "pending", last, PENDING) is not None:
             self._batch(spark, None, last + 1)
 
     def assignments(self, spark: SparkSession) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from sensorflow.operators import batching
 from sensorflow.operators.batching import OpenBatches, PartitionSummary, assign_batches, batch_bounds
@@ -129,6 +130,24 @@ def test_states_from_a_tree_equal_those_from_one_chain():
         assert got == batching.chain_partitions(parts, max_rows, max_us, start)
 
 
+def test_many_keys_continue_from_a_table_of_states(spark):
+    rnd = random.Random(6)
+    rows, t = [], T0
+    for i in range(600):
+        t = t + dt.timedelta(seconds=rnd.choice([0, 1, 2, 30]))
+        rows.append((i, f"k{rnd.randint(0, 40)}" if i % 3 else "hot", t))
+    df = spark.createDataFrame(rows, "n long, k string, ts timestamp")
+    run = lambda part, **more: assign_batches(part, "ts", order=("n",), keys=("k",), max_rows=5, max_seconds=200, partitions=7, **more)
+    whole = {r["n"]: r["batch_id"] for r in run(df).collect()}
+    first = run(df.where("n < 300"), with_closed=True).withColumn("_key", batching.key_text(["k"]))
+    state = first.groupBy("_key").agg(F.expr("coalesce(max(unix_micros(closed_at)) filter (where closed), min(unix_micros(ts)))").alias("clock"),
+                                      F.expr("coalesce(max(batch_id) filter (where closed), 0)").alias("closed"))
+    left = first.where("not closed").select("n", "k", "ts")
+    got = {r["n"]: r["batch_id"] for r in first.where("closed").collect()}
+    got |= {r["n"]: r["batch_id"] for r in run(df.where("n >= 300").union(left), start=state).collect()}
+    assert got == whole
+
+
 def test_one_partition_in_small_arrow_batches_is_never_held_whole(spark, monkeypatch):
     rnd = random.Random(8)
     rows, t = [], T0
@@ -158,8 +177,6 @@ def test_one_partition_in_small_arrow_batches_is_never_held_whole(spark, monkeyp
 
 
 def test_per_key_batch_files_do_not_collide(spark, tmp_path):
-    from pyspark.sql import functions as F
-
     from sensorflow.sources.batch_files import batch_bodies, read_written_batches, write_batch_files
 
     # Made-up readings for the test: two devices whose batch numbers and close times coincide.
