@@ -2,15 +2,17 @@
 
 Tags open and close elements as in a browser, end tags that HTML lets authors leave out
 included.  Hidden elements give no text.  Blocks start new lines, paragraphs have
-blank lines around them, list items have marks, and the cells of a table are aligned.
+blank lines around them, list items have marks, and the cells of a table are aligned,
+those that span columns or rows included.  Several blank lines in a row become one.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect
+from bisect import bisect, bisect_left
 from collections import defaultdict
 from html import unescape
+from textwrap import dedent
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +22,7 @@ from .tasks import map_rows
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*"[^"]*(?:"|\Z)|=\s*'[^']*(?:'|\Z)|=)*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|([^<]+|<)""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*)"?|'([^']*)'?|([^\s>]+)))?""")
-_USED = re.compile("hidden|style|start", re.I)
+_USED = re.compile("hidden|style|start|span|open", re.I)
 _DECLARATION = re.compile(r"""(?:[^;"'(]|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|\([^)]*(?:\)|\Z))++""")
 #: Elements without content, those whose content is not markup, and those that never show.
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -38,8 +40,10 @@ ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt"
         "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
         **{t: ({"tr", "td", "th", "caption", "thead", "tbody", "tfoot"}, {"table"}) for t in ("thead", "tbody", "tfoot")},
         "body": ({"head"}, set())}
-#: Widest column that is padded; longer cells push their row to the right.
-WIDEST = 40
+#: A table's padding may take so many times its text, and so many characters in any case; beyond that, cells push their row to the right.
+PADDING, LEAST_PADDING = 10, 10_000
+#: Most columns and rows that a cell spans, as in browsers.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
 
 
 def _attributes(raw: str) -> dict[str, str]:
@@ -52,23 +56,70 @@ def _attributes(raw: str) -> dict[str, str]:
     return found
 
 
-def _hides(attributes: dict[str, str]) -> bool:
-    """Whether an element has the attribute ``hidden``, or a style that does not show it."""
-    if "hidden" in attributes:
-        return True
+def _shown(attributes: dict[str, str]) -> tuple[bool, str]:
+    """Whether an element is laid out, and its own visibility if it has one."""
     style: dict[str, tuple[bool, str]] = {}
     for declaration in _DECLARATION.findall(re.sub(r"/\*.*?(?:\*/|\Z)", " ", attributes.get("style", ""), flags=re.S)):
         name, _, value = declaration.lower().partition(":")
         value, mark, _ = value.partition("!")
         if bool(mark) >= style.get(name.strip(), (False, ""))[0]:
             style[name.strip()] = bool(mark), value.strip()
-    return style.get("display", (False, ""))[1] == "none" or style.get("visibility", (False, ""))[1] == "hidden"
+    display = style.get("display", (False, "none" if "hidden" in attributes else ""))[1]
+    return display != "none", style.get("visibility", (False, ""))[1]
+
+
+def _span(attributes: dict[str, str], name: str, most: int) -> int:
+    found = re.match(r"\s*(\d{1,9})", attributes.get(name, ""))
+    return min(int(found[1]), most) if found else 1
+
+
+def table_lines(rows: list[list[Layout]]) -> list[str]:
+    """The rows of a table as lines, with each cell under those above it."""
+    taken: dict[int, int] = {}
+    placed = []
+    for number, row in enumerate(rows):
+        at, cells = 0, []
+        for cell in row:
+            while taken.get(at, 0) > number:
+                at += 1
+            if cell.high > 1:
+                taken.update(dict.fromkeys(range(at, at + cell.wide), number + cell.high))
+            cells.append((at, at + cell.wide, cell.lines))
+            at += cell.wide
+        placed.append(cells)
+    columns = sorted({first for cells in placed for first, _, _ in cells})
+    lengths = [(bisect_left(columns, end) - 1, bisect_left(columns, first), max(map(len, lines)))
+               for cells in placed for first, end, lines in cells if lines]
+    height = sum(max((len(lines) for _, _, lines in cells), default=0) for cells in placed)
+    room = max(LEAST_PADDING, PADDING * sum(len(x) for cells in placed for _, _, lines in cells for x in lines)) // max(1, height)
+    places = [0] * (len(columns) + 1)
+    # From left to right, a column ends where the longest cell that ends in it does.
+    lengths.sort()
+    at = 0
+    for column in range(len(columns)):
+        end = places[column]
+        while at < len(lengths) and lengths[at][0] == column:
+            _, first, length = lengths[at]
+            if places[first] + length + 2 <= room:
+                end = max(end, places[first] + length + 2)
+            at += 1
+        places[column + 1] = end
+    out = []
+    for cells in placed:
+        for i in range(max((len(lines) for _, _, lines in cells), default=0)):
+            line = ""
+            for first, _, lines in cells:
+                if i < len(lines):
+                    line = (line and line + "  ").ljust(places[bisect_left(columns, first)]) + lines[i]
+            out.append(line)
+    return out
 
 
 class Layout:
-    """Lines of text; a table cell has a layout of its own."""
+    """Lines of text; a table cell has a layout of its own, and may span columns and rows."""
 
-    def __init__(self):
+    def __init__(self, wide: int = 1, high: int = 1):
+        self.wide, self.high = wide, high
         self.lines: list[str] = []
         self.parts: list[str] = []
         self.gap = False
@@ -100,18 +151,29 @@ class Page:
     """Builds the layout of one page while its elements open and close."""
 
     def __init__(self):
-        self.open: list[tuple[str, bool]] = []
+        self.open: list[tuple[str, bool, bool]] = []
         self.places: dict[str, list[int]] = defaultdict(list)
         self.hidden = self.kept = 0
+        self.visible = True
         self.lists: list[int | None] = []
         self.layouts = [Layout()]
-        self.tables: list[list[list[str]]] = []
+        self.tables: list[list[list[Layout]]] = []
 
     def _line(self, gap: bool = False) -> None:
         layout = self.layouts[-1]
         layout.end_line(bool(self.kept and layout.parts and layout.parts != [""]), "  " * len(self.lists))
         layout.gap |= gap
 
+    def _break(self) -> None:
+        """End the line; without text it is a blank one."""
+        layout = self.layouts[-1]
+        if self.kept:
+            layout.end_line(kept=True)
+        elif "".join(layout.parts).strip(" "):
+            self._line()
+        else:
+            layout.gap = True
+
     def start(self, tag: str, raw: str) -> None:
         if tag not in HEAD:
             self._end_head()
@@ -120,13 +182,18 @@ class Page:
         if tag in ENDS:
             self._imply(*ENDS[tag])
         if tag in VOID:
-            if not self.hidden and tag in ("br", "hr"):
-                self._line(gap=tag == "hr")
+            if not self.hidden and tag == "br":
+                self._break()
+            elif not self.hidden and tag == "hr":
+                self._line(gap=True)
             return
         attributes = _attributes(raw) if raw else {}
-        unseen = tag in UNSEEN or bool(attributes) and _hides(attributes)
+        shown, visibility = _shown(attributes) if attributes else (True, "")
+        unseen = tag in UNSEEN or not shown or tag == "dialog" and "open" not in attributes
         self.places[tag].append(len(self.open))
-        self.open.append((tag, unseen))
+        self.open.append((tag, unseen, self.visible))
+        if visibility in ("visible", "hidden", "collapse"):
+            self.visible = visibility == "visible"
         self.hidden += unseen
         if self.hidden:
             return
@@ -139,7 +206,8 @@ class Page:
             self.lists.append(int(first[1]) if first else 1 if tag == "ol" else None)
         elif tag == "li":
             number = self.lists[-1] if self.lists else None
-            self.layouts[-1].mark = "  " * (len(self.lists) - 1) + (f"{number}. " if number is not None else "- ")
+            if self.visible:
+                self.layouts[-1].mark = "  " * (len(self.lists) - 1) + (f"{number}. " if number is not None else "- ")
             if number is not None:
                 self.lists[-1] = number + 1
         elif tag == "table":
@@ -147,7 +215,8 @@ class Page:
         elif tag == "tr" and self.tables:
             self.tables[-1].append([])
         elif tag in ("td", "th") and self.tables:
-            self.layouts.append(Layout())
+            self.layouts.append(Layout(max(1, _span(attributes, "colspan", MOST_COLUMNS)),
+                                       _span(attributes, "rowspan", MOST_ROWS) or MOST_ROWS))
 
     def end(self, tag: str) -> None:
         """Close an element and all that are open inside it; an end tag without a start is skipped."""
@@ -177,14 +246,15 @@ class Page:
             self._close()
 
     def _close(self) -> None:
-        tag, unseen = self.open.pop()
+        tag, unseen, self.visible = self.open.pop()
         self.places[tag].pop()
         if self.hidden:
             self.hidden -= unseen
             return
         if tag in ("td", "th") and self.tables:
             self._line()
-            cell = " ".join(x.strip() for x in self.layouts.pop().lines if x)
+            cell = self.layouts.pop()
+            cell.lines = dedent("\n".join(filter(str.strip, cell.lines))).split("\n") if any(map(str.strip, cell.lines)) else []
             rows = self.tables[-1]
             if not rows:
                 rows.append([])
@@ -197,17 +267,15 @@ class Page:
         elif tag in ("ul", "ol"):
             self.lists.pop()
         elif tag == "table" and self.tables:
-            rows = [r for r in self.tables.pop() if r]
-            widths = [min(WIDEST, max(len(r[i]) for r in rows if i < len(r))) for i in range(max(map(len, rows), default=0))]
-            for row in rows:
-                self.layouts[-1].add("  ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip(), kept=True)
+            for line in table_lines(self.tables.pop()):
+                self.layouts[-1].add(line, kept=True)
                 self.layouts[-1].end_line(kept=True, indent="  " * len(self.lists))
             self.layouts[-1].gap = True
 
     def text(self, text: str) -> None:
         if self.hidden and text.strip(" \t\n\r\f"):
             self._end_head()
-        if not self.hidden:
+        if not self.hidden and self.visible:
             self.layouts[-1].add(unescape(text), bool(self.kept))
 
     def finish(self) -> str:
