@@ -56,6 +56,35 @@ def test_wrapped_statements_and_long_paragraphs(spark, data_root):
     assert got == [(0, 3, "GPL"), (1, 4, "GPL"), (2, 3, "CC-BY"), (3, 1, "MIT"), (5, 1, "MIT"), (5, 2, "MIT"), (5, 2, "reserved")]
 
 
+#: Statements of neighbouring families, identifiers and denials; made up for the test.
+FAMILIES = {
+    "SPDX-License-Identifier: GPL-2.0-only": ["GPL"],
+    "// SPDX-License-Identifier: MPL-2.0": ["MPL"],
+    "SPDX-License-Identifier: (MIT OR Apache-2.0)": ["Apache-2.0", "MIT"],
+    "SPDX-License-Identifier: Zlib": [],
+    "License: MIT": ["MIT"],
+    "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU Lesser General Public License": ["LGPL"],
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License": ["AGPL"],
+    "This work is licensed under the GNU Lesser General Public License, version 2.1.": ["LGPL"],
+    "Licensed under CC BY-SA 4.0.": ["CC-BY-SA"],
+    "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": ["CC-BY-ND"],
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL"],
+    "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": ["GPL"],
+    "This project is not licensed under the terms of the MIT license.": [],
+    "You may not use this file except in compliance with the Apache License, Version 2.0.": ["Apache-2.0"],
+    "The river is long. " * 40_000 + "Released under the MIT License.": ["MIT"],
+}
+
+
+def test_families_identifiers_and_denials(spark, data_root):
+    model = licenses.train(read_table(spark, os.path.join(data_root, "sf0.001"), "documents"))
+    frame = spark.createDataFrame(list(enumerate(FAMILIES)), "doc_id long, text string")
+    found = licenses.find_licenses(frame, model).collect()
+    got = [sorted(r.family for r in found if r.doc_id == i) for i in range(len(FAMILIES))]
+    assert dict(zip((t[-90:] for t in FAMILIES), got)) == {t[-90:]: f for t, f in FAMILIES.items()}
+
+
 def test_training_without_documents(spark):
     model = licenses.train(spark.createDataFrame([], "doc_id long, text string"))
-    assert model.predict("Released under the MIT License.")[0] == "MIT"
+    chances = model.chances("Released under the MIT License.")
+    assert max(chances, key=chances.get) == "MIT"
