@@ -40,6 +40,15 @@ def test_quotations_equal_a_full_comparison(spark):
     assert d.quotations(frames[0], frames[1].limit(0)).count() == d.quotations(frames[0].limit(0), frames[1]).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    items = spark.createDataFrame([(1, "Who was Ada?"), (2, "cat"), (3, " "), (4, None)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Say:  who was\nADA? A cat"), (2, "Who was Ad?"), (3, "concatenate"), (4, "scat cat."), (5, None)],
+                                 "doc_id long, text string")
+    got = {tuple(r) for r in d.quotations(docs, items).collect()}
+    assert got == {(1, 1, 0, 17), (1, 2, 0, 23), (4, 2, 0, 8)}
+    assert d.drop_quoting(docs, items).count() == 5
+
+
 def test_items_in_several_blocks(spark, monkeypatch):
     monkeypatch.setattr(d, "BLOCK_CHARS", 50)
     items = spark.createDataFrame([(i, f"{i} " + "some benchmark question " * 3) for i in range(5)], "item_id long, text string")
