@@ -2,8 +2,8 @@
 
 A token's probability mixes the relative frequencies of its n-grams of every order with a uniform
 share for words never seen.  The mixture's weights depend on how often the context occurs.  They are
-learned by expectation-maximisation on the training documents of every tenth chunk, each judged
-by the counts that remain when its own are deleted.
+learned by expectation-maximisation on all training documents, each judged by the counts that
+remain when its own are deleted.
 
 Counts cover the whole corpus and grow with it, so no task holds them all.  Documents are dealt into chunks
 of bounded size.  A chunk asks for the counts of its distinct n-grams, in slices of the space of keys; one
@@ -208,7 +208,7 @@ def score(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFrame:
     uniform = 1 / (seen + 1)
 
     def cases(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        found = [np.empty((0, order + 1), np.int64)]
+        found = [np.empty((0, order + 1), np.int32)]
         for held_out, keys, counts in texts_with_counts(docs, answers, order):
             if held_out:
                 continue
@@ -216,10 +216,11 @@ def score(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFrame:
             left = [c - times[place] for c, (place, times) in zip(counts, own)]
             parts, bucket = frequencies(left, tokens - len(keys[0]), texts - 1)
             steps = [np.where(p > 0, np.rint(STEPS * np.log2(np.maximum(p, 1e-300) / uniform)), NEVER) for p in parts]
-            found.append(np.column_stack([bucket, *steps]).astype(np.int64))
-        rows, n = np.unique(np.concatenate(found), axis=0, return_counts=True)
+            found.append(np.column_stack([bucket, *steps]).astype(np.int32))
+        equal = pd.DataFrame(np.concatenate(found)).value_counts(sort=False)
+        rows = equal.index.to_frame().to_numpy(np.int32)
         return pa.table([pa.array(rows[:, 0], pa.int32()), pa.array(rows[:, 1:].tolist(), pa.list_(pa.int32())),
-                         pa.array(n, pa.int64())], ["bucket", "ratios", "n"])
+                         pa.array(equal.to_numpy(), pa.int64())], ["bucket", "ratios", "n"])
 
     def scores(docs: pa.Table, answers: pa.Table) -> pa.Table:
         rows = []
@@ -233,8 +234,7 @@ def score(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFrame:
         found = [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 5, kinds)]
         return pa.table([docs.column("doc_id"), docs.column("held_out"), *found], ["doc_id", "held_out", *names])
 
-    tenth = F.col("chunk") % 10 == 0
-    weights = learn_weights(_together(docs.where(tenth), answers.where(tenth), cases, "bucket int, ratios array<int>, n long"), order)
+    weights = learn_weights(_together(docs, answers, cases, "bucket int, ratios array<int>, n long"), order)
     return _together(docs, answers, scores, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, "
                      "n_tokens long, n_known long, train_tokens long, base_score double, score double")
 

@@ -88,3 +88,13 @@ def test_whole_table_is_scored(spark, tables):
     assert {r.doc_id: r.n_tokens for r in found} == {i: len(tokens(t)) for i, t in docs.items()}
     held = [r for r in found if r.held_out]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
+
+
+def test_weights_are_learned_from_all_training_documents(spark, monkeypatch):
+    learned, learn = [], language_model.learn_weights
+    monkeypatch.setattr(language_model, "learn_weights", lambda *a: learned.append(learn(*a)) or learned[-1])
+    docs = spark.createDataFrame(made_up_texts(), "doc_id long, text string, out boolean")
+    for chunk in (8_000_000, 5_000):
+        monkeypatch.setattr(language_model, "CHUNK", chunk)
+        language_model.score(docs, F.col("out"))
+    assert np.allclose(*learned)
