@@ -103,3 +103,10 @@ def test_no_rows_and_null_ids(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], COLUMNS)).count() == 0
     got = repeats.remove_repeats(spark.createDataFrame([(None, "q" * 500, None)] * 2, COLUMNS)).collect()
     assert [(r.doc_id, r.n_removed) for r in got] == [(None, 500)] * 2
+
+
+def test_occurrences_of_a_common_passage_in_one_text_share_a_row(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "HOT", 20)
+    passage = "".join(random.Random(7).choices("abcde ", k=600))
+    spans = repeats.repeated_spans(spark.createDataFrame([(1, passage * 40, "x")], COLUMNS)).collect()
+    assert max(len(r.spans) for r in spans) > 30
