@@ -61,3 +61,9 @@ def test_white_space_only_is_not_json_and_padded_objects_decode(spark):
     assert [(r["offset"], r["reason"]) for r in quarantine_messages(df).collect()] == [(0, "not_json")]
     got = {r["offset"]: r["device"] for r in decode_messages(df).collect()}
     assert got == {1: "d9", 2: None}
+
+
+def test_a_message_is_parsed_once_for_all_its_keys(spark):
+    rows = spark.createDataFrame([(0, 1, bytearray(b'{"temp": 1.50}'))], "partition int, offset long, value binary")
+    plan = decode_messages(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 1
