@@ -116,6 +116,9 @@ class TopicConsumer:
     def _batch(self, spark: SparkSession, decoded: DataFrame | None, step: int) -> None:
         """Batch the open rows and the new ones; without new ones (None), close every batch."""
         state, pending = self._before(spark, step)
+        if decoded is None and pending is None:  # the last message closed its batch; only the clocks have to start anew
+            self._keep(state.withColumn("clock", F.lit(None).cast("long")), spark.createDataFrame([], PENDING), step)
+            return
         rows = pending if decoded is None else decoded if pending is None else decoded.unionByName(pending)
         cached: list = []
         batched = assign_batches(rows, "timestamp", order=ORDER, keys=self.keys, max_rows=self.max_rows,
@@ -171,7 +174,7 @@ class TopicConsumer:
                 raise
             return
         last = steps.agg(F.max("epoch")).first()[0]
-        if last is not None and last % 2 == 0 and self._kept(spark, "pending", last, PENDING) is not None:
+        if last is not None and last % 2 == 0:
             self._batch(spark, None, last + 1)
 
     def assignments(self, spark: SparkSession) -> DataFrame:
