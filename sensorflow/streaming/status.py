@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.json import string_member
+from ..functions.json import once, string_member
 from ..functions.text import all_finite, device_name, double_from_text, float32_from_text
 from ..schema import MEASUREMENTS
 from ..sources.storage import file_system, write_file
@@ -28,7 +28,7 @@ STATUS = "device string, ts double, " + ", ".join(f"{c} float" for c in MEASUREM
 def latest_readings(frames: DataFrame) -> DataFrame:
     """The latest valid reading of each device in topic frames: ``device, ts`` and the measurements."""
     rows = decode_messages(frames, keep=ORDER[1:], whole="message").withColumns({
-        "device": device_name(string_member(F.col("message"), "device")), "ts": double_from_text("ts"),
+        "device": once(string_member(F.col("message"), "device"), device_name), "ts": double_from_text("ts"),
         **{c: float32_from_text(c) for c in MEASUREMENTS}})
     valid = rows.where(F.col("device").isNotNull() & F.col("ts").between(0, LAST_SECOND) & all_finite(MEASUREMENTS))
     latest = valid.groupBy("device").agg(F.max(F.struct(*ORDER, *MEASUREMENTS)).alias("last"))
