@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators.batching import assign_batches
 from sensorflow.sources.batch_files import read_batch_folder
+from sensorflow.sources.ordered_files import FILE_COLUMNS, file_rows, list_files
 from sensorflow.sources.results import read_results
 from sensorflow.sources.topic import TOPIC_FRAME, decode_messages
 from sensorflow.streaming.files import reading_rows, start_reading_stream
 from sensorflow.streaming.scoring import read_scores, start_scoring
 from sensorflow.streaming.topic import start_consumer
-from sensorflow.streaming.training import TierTraining, read_ledger, start_training
+from sensorflow.streaming.training import TierTraining, WaitingCounts, read_ledger, start_training
 
 BASE = 1_741_000_000
 
@@ -119,6 +120,23 @@ def test_several_files_per_trigger_are_routed_together(spark, tmp_path):
     assert rows[0]["centers"] == sorted(rows[0]["centers"]) and len(rows[0]["centers"]) == 3
 
 
+def test_waiting_files_are_counted_in_one_job_and_again_if_they_change(spark, tmp_path):
+    root = str(tmp_path)
+    training_files(root)
+    src = os.path.join(root, "batches")
+    counts = WaitingCounts(src)
+
+    def names():
+        return spark.createDataFrame(file_rows(list_files(src)), FILE_COLUMNS).collect()
+
+    files = sorted(names(), key=lambda f: f["path"])
+    assert counts.take(spark, files[:2]) == 9
+    assert sorted(counts.known.values()) == [0, 3, 6, 8, 9]
+    assert counts.take(spark, files[2:3]) == 8 and len(counts.known) == 4
+    write_batch(root, "batch_5.json", batch_body(group(2, 2)), 5)
+    assert counts.take(spark, [f for f in names() if f["path"].endswith("batch_5.json")]) == 2
+
+
 def test_a_micro_batch_that_runs_twice_changes_nothing(spark, tmp_path):
     root = str(tmp_path)
     body = batch_body(group(0, 3) + group(1, 3) + group(2, 3))
