@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from ..operators.routing import route_files
 from ..operators.scoring import predict_for_tier
 from ..session import read_table, spread_small, store_dir
 from ..sources.batch_files import batch_bodies, batch_number, read_batch_folder, write_batch_files
-from ..sources.topic import decode_messages, quarantine_messages
+from ..sources.topic import decode_messages, quarantine_messages, whole_messages
 from .batches import file_counts, fit_tiers, tier_readings
 
 
@@ -44,15 +45,21 @@ def count_or_time_batches_by_device_job(spark: SparkSession, folder: str) -> Dat
     return batched.select("partition", "offset", "device", "batch_id", "batch_rows")
 
 
-def topic_batches(spark: SparkSession, folder: str) -> DataFrame:
+def batch_messages(messages: DataFrame, decode: Callable[..., DataFrame] = whole_messages, **kwargs) -> DataFrame:
+    """Messages that ``decode`` keeps, cut into count-or-time batches; they are decoded once they are in their order."""
+    place = ("partition", "offset", "timestamp")
+    return assign_batches(messages.select(*place, "value"), "timestamp",
+                          prepare=lambda rows, keep: decode(rows, keep=(*place, *keep)), **kwargs)
+
+
+def topic_batches(spark: SparkSession, folder: str, decode: Callable[..., DataFrame] = decode_messages) -> DataFrame:
     """All decodable messages as one sequence, cut into count-or-time batches."""
-    decoded = decode_messages(topic(spark, folder), keep=("partition", "offset", "timestamp"))
-    return assign_batches(decoded, "timestamp", order=("partition", "offset"))
+    return batch_messages(read_table(spark, folder, "topic_messages"), decode, order=("partition", "offset"))
 
 
 def topic_to_batch_files_job(spark: SparkSession, folder: str) -> DataFrame:
     """Batch number and batch size of every decodable message of the topic."""
-    return topic_batches(spark, folder).select("partition", "offset", "batch_id", "batch_rows")
+    return topic_batches(spark, folder, whole_messages).select("partition", "offset", "batch_id", "batch_rows")
 
 
 def topic_tier_training_job(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
@@ -67,10 +74,9 @@ def topic_tier_training_job(spark: SparkSession, folder: str, out_root: str | No
     messages = spread_small(read_table(spark, folder, "topic_backlog"))
     quarantine_messages(messages).write.mode("overwrite").parquet(f"{root}/set_aside")
     order = ("partition", "offset")
-    decoded = decode_messages(messages, keep=(*order, "timestamp"), whole="message")
     written = f"{root}/batches-{uuid.uuid4().hex[:12]}"
     cached: list = []
-    batched = assign_batches(decoded, "timestamp", order=order, cached=cached)
+    batched = batch_messages(messages, order=order, cached=cached)
     write_batch_files(batch_bodies(batched, order=("timestamp", *order)), written)
     for frame in cached:
         frame.unpersist()
@@ -95,10 +101,9 @@ def consumer_group_training_job(spark: SparkSession, folder: str, out_root: str
     root = out_root or store_dir(spark, "group_training")
     messages = spread_small(read_table(spark, folder, "topic_backlog"))
     quarantine_messages(messages).write.mode("overwrite").parquet(f"{root}/set_aside")
-    decoded = decode_messages(messages, keep=("partition", "offset", "timestamp"), whole="message")
     written = f"{root}/batches-{uuid.uuid4().hex[:12]}"
     cached: list = []
-    batched = assign_batches(decoded, "timestamp", order=("offset",), keys=("partition",), cached=cached)
+    batched = batch_messages(messages, order=("offset",), keys=("partition",), cached=cached)
     bodies = batch_bodies(batched, order=("timestamp", "offset"), keys=("partition",))
     write_batch_files(bodies.withColumn("key", F.col("partition").cast("string")), written)
     for frame in cached:
@@ -115,8 +120,8 @@ def consumer_group_training_job(spark: SparkSession, folder: str, out_root: str
 
 def count_or_time_batches_job(spark: SparkSession, folder: str) -> DataFrame:
     """All decodable messages cut into batches, with each batch's size and close time."""
-    return topic_batches(spark, folder).select("partition", "offset", "timestamp", "batch_id", "batch_rows",
-                                               "closed_at")
+    return topic_batches(spark, folder, whole_messages).select("partition", "offset", "timestamp", "batch_id", "batch_rows",
+                                                               "closed_at")
 
 
 # Reference SQL (DuckDB, tables registered as views by name).  Batching is a

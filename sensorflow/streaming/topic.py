@@ -34,10 +34,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.batching import assign_batches, key_text
-from ..schema import BATCH_MAX_ROWS, BATCH_MAX_SECONDS, RAW_READING
+from ..schema import BATCH_MAX_ROWS, BATCH_MAX_SECONDS
 from ..sources.batch_files import batch_bodies, write_batch_files
 from ..sources.storage import remove_own_folder
-from ..sources.topic import decode_messages, quarantine_messages
+from ..sources.topic import decode_messages, quarantine_messages, whole_messages
 
 ORDER = ("partition", "offset")
 # Per key: the clock of its open batch (µs) and the batches it has closed.
@@ -51,7 +51,6 @@ PENDING = T.StructType([
     T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()),
     T.StructField("timestamp", T.TimestampType()),
-    *RAW_READING.fields,
     T.StructField("message", T.StringType()),
 ])
 
@@ -108,22 +107,33 @@ class TopicConsumer:
         msgs = frames.select("partition", "offset", "timestamp", "value").persist()
         try:
             self._write(quarantine_messages(msgs), "quarantine", epoch)
-            decoded = decode_messages(msgs, keep=("partition", "offset", "timestamp"), whole="message")
-            self._batch(spark, decoded, 2 * epoch)
+            self._batch(spark, msgs, 2 * epoch)
         finally:
             msgs.unpersist()
 
-    def _batch(self, spark: SparkSession, decoded: DataFrame | None, step: int) -> None:
-        """Batch the open rows and the new ones; without new ones (None), close every batch."""
+    def _decoded(self, messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Decodable messages: place, time, keys, whole text and the columns ``keep``; other values are not read out."""
+        place = (*ORDER, "timestamp")
+        if set(self.keys) <= set(place):
+            return whole_messages(messages, keep=(*place, *keep))
+        return decode_messages(messages, keep=place, whole="message").select(*place, *self.keys, "message")
+
+    def _batch(self, spark: SparkSession, messages: DataFrame | None, step: int) -> None:
+        """Batch the open rows and the new messages; without new ones (None), close every batch."""
         state, pending = self._before(spark, step)
-        if decoded is None and pending is None:  # the last message closed its batch; only the clocks have to start anew
+        if messages is None and pending is None:  # the last message closed its batch; only the clocks have to start anew
             self._keep(state.withColumn("clock", F.lit(None).cast("long")), spark.createDataFrame([], PENDING), step)
             return
-        rows = pending if decoded is None else decoded if pending is None else decoded.unionByName(pending)
+        if pending is not None:
+            pending = pending.select(*ORDER, "timestamp", F.col("message").cast("binary").alias("value"))
+        rows = pending if messages is None else messages if pending is None else messages.unionByName(pending)
+        prepare = self._decoded
+        if not set(self.keys) <= set(rows.columns):  # keys that are in the readings have to be known first
+            rows, prepare = self._decoded(rows), None
         cached: list = []
         batched = assign_batches(rows, "timestamp", order=ORDER, keys=self.keys, max_rows=self.max_rows,
-                                 max_seconds=self.max_seconds, start=state, with_closed=True, cached=cached)
-        if decoded is None:
+                                 max_seconds=self.max_seconds, start=state, with_closed=True, cached=cached, prepare=prepare)
+        if messages is None:
             batched = batched.withColumn("closed", F.lit(True))
         # Label the rows once for all tables below, and release the batching cache.
         batched = batched.withColumn("_key", key_text(self.keys)).checkpoint(eager=True)
@@ -135,9 +145,9 @@ class TopicConsumer:
                               self.path("batches"))
             self._write(closed.select(*ORDER, "timestamp", *self.keys, "batch_id", "batch_rows", "closed_at"), "assigned", step)
             state = self._next_state(batched, state)
-            if decoded is None:  # the next message starts the clock
+            if messages is None:  # the next message starts the clock
                 state = state.withColumn("clock", F.lit(None).cast("long"))
-            self._keep(state, batched.where(~F.col("closed")).select(*rows.columns), step)
+            self._keep(state, batched.where(~F.col("closed")).select(*PENDING.names), step)
         finally:
             batched.unpersist()
 

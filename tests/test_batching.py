@@ -190,3 +190,21 @@ def test_per_key_batch_files_do_not_collide(spark, tmp_path):
     write_batch_files(batch_bodies(batched, order=("ts", "n"), keys=("device",)), out)
     files = read_written_batches(spark, out).collect()
     assert len(files) == 4 and len({f["path"] for f in files}) == 4
+
+
+def test_rows_are_prepared_once_and_may_be_dropped(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def passed_on(batches):
+        for pdf in batches:
+            seen.add(len(pdf))
+            yield pdf[pdf["n"] % 5 != 0]
+
+    rows = spark.createDataFrame([(i, T0 + dt.timedelta(seconds=i)) for i in range(100)], "n long, ts timestamp")
+    cached = []
+    got = assign_batches(rows, "ts", order=("n",), max_rows=7, cached=cached, prepare=lambda df, keep: df.mapInPandas(
+        passed_on, df.select("n", "ts", *keep).schema)).orderBy("n").collect()
+    cached[0].unpersist()
+    assert seen.value == 100
+    kept = [n for n in range(100) if n % 5]
+    assert [(r["n"], r["batch_id"]) for r in got] == [(n, 1 + i // 7) for i, n in enumerate(kept)]
