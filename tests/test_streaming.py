@@ -9,10 +9,13 @@ import os
 from pyspark.sql import functions as F
 
 from sensorflow.operators.batching import assign_batches
+from sensorflow.operators.clustering import fit_kmeans
 from sensorflow.sources.batch_files import read_batch_folder
+from sensorflow.sources.models import load_models
 from sensorflow.sources.ordered_files import FILE_COLUMNS, file_rows, list_files
 from sensorflow.sources.results import read_results
 from sensorflow.sources.topic import TOPIC_FRAME, decode_messages
+from sensorflow.streaming import training
 from sensorflow.streaming.files import reading_rows, start_reading_stream
 from sensorflow.streaming.scoring import read_scores, start_scoring
 from sensorflow.streaming.topic import start_consumer
@@ -168,6 +171,22 @@ def test_cumulative_training_refits_every_covering_tier(spark, tmp_path):
                      ("batch_5.json", "model_3"), ("batch_6.json", "model_3")]
 
 
+def test_nested_tiers_share_a_fit_and_keep_results_of_their_own(spark, tmp_path, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(training, "fit_kmeans", lambda *args, **kwargs: fitted.append(1) or fit_kmeans(*args, **kwargs))
+    train = TierTraining(str(tmp_path), limits=[9, 1000, 2000], cumulative=True)
+    for n in range(5):
+        body = batch_body(group(0, 3) + group(1, 3) + group(2, 3))
+        train(spark.createDataFrame([(f"batch_{n}.json", dt.datetime(2025, 3, 3, n), body)], "path string, modified_at timestamp, body string"), n)
+    assert len(fitted) == 5
+    # The first tier is full after one file; its results outlive those that replace the other tiers' results.
+    sizes = {r["tier"]: r["count"] for r in read_results(spark, train.results_dir).groupBy("tier").count().collect()}
+    assert sizes == {"model_1": 9, "model_2": 45, "model_3": 45}
+    models = {r["tier"]: (r["version"], r["uid"]) for r in load_models(spark, train.models_dir).collect()}
+    assert {tier: version for tier, (version, _) in models.items()} == {"model_1": 1, "model_2": 5, "model_3": 5}
+    assert len({uid for _, uid in models.values()}) == 3
+
+
 def test_live_scoring_uses_each_tiers_latest_model_and_resumes(spark, tmp_path):
     root = str(tmp_path)
     models = os.path.join(root, "models.parquet")
